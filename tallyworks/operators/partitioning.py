@@ -1,0 +1,18 @@
+"""Partition-count helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer partitions than cores.
+
+    Large inputs already arrive in many splits and are returned unchanged, so no
+    shuffle is added at scale; a tiny input stored in one or two row groups is
+    round-robin repartitioned so that CPU-heavy parsing does not run in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
