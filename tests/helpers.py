@@ -33,7 +33,7 @@ def norm_value(value):
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value
     if isinstance(value, dict):
-        return tuple(sorted((k, norm_value(v)) for k, v in value.items()))
+        return tuple(norm_value(v) for v in value.values())
     if hasattr(value, "asDict"):
         return tuple(norm_value(v) for v in value)
     if isinstance(value, (list, tuple)):
