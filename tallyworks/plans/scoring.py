@@ -225,7 +225,7 @@ def interest_scores_daily_upsert(
 
 # Current order status ------------------------------------------------------------------
 
-STATUS_BUCKETS = 64
+STATUS_BUCKETS = 16
 STATUS_TABLE_SCHEMA = "ord_id BIGINT, ord_status INT, updated_at TIMESTAMP, bucket INT"
 
 
@@ -260,7 +260,8 @@ def merge_status_batch(spark: SparkSession, table_dir: str, batch: DataFrame, bu
         touched = [r[0] for r in keyed.select("bucket").distinct().collect()]
         combined = current.where(F.col("bucket").isin(touched)).unionByName(keyed)
     merged = latest_status(combined).withColumn("bucket", F.pmod(F.xxhash64("ord_id"), F.lit(buckets)).cast("int"))
-    replace_partitions(merged, table_dir, ["bucket"])
+    # One task per bucket writes one file per bucket folder.
+    replace_partitions(merged.repartition("bucket"), table_dir, ["bucket"])
 
 
 def read_status_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -269,17 +270,21 @@ def read_status_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return table.select("ord_id", "ord_status", "updated_at")
 
 
-def merge_order_status(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
-    """Merge the status records into a current-status table day by day, replaying two days.
+def merge_order_status(
+    spark: SparkSession, root: str, table_dir: str | None = None, batch_days: int = 7
+) -> DataFrame:
+    """Merge the status records into a current-status table in periods of ``batch_days``.
 
-    Batches are the records of each UTC day of ``updated_at``, merged newest day
-    first (order does not matter); the first two batches are then merged again.
+    Each batch holds the records whose ``updated_at`` falls in one period of
+    ``batch_days`` UTC days; batches are merged newest first (order does not
+    matter) and the newest batch is then merged again, which changes nothing.
     """
     table_dir = table_dir or new_run_dir(spark, "order_status")
-    details = read_table(spark, root, "order_details").withColumn("_day", utc_day_text(F.col("updated_at")))
-    days = sorted((r[0] for r in details.select("_day").distinct().collect()), reverse=True)
-    for day in [*days, *days[:2]]:
-        merge_status_batch(spark, table_dir, details.where(F.col("_day") == F.lit(day)))
+    period = F.floor(F.unix_seconds("updated_at") / F.lit(86400 * batch_days))
+    details = read_table(spark, root, "order_details").withColumn("_period", period)
+    periods = sorted((r[0] for r in details.select("_period").distinct().collect()), reverse=True)
+    for p in [*periods, *periods[:1]]:
+        merge_status_batch(spark, table_dir, details.where(F.col("_period") == F.lit(p)))
     return read_status_table(spark, table_dir)
 
 

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyworks.functions.text import strict_int
-from tallyworks.operators.partitioning import spread_input
 
 # The fields the web server writes on every access-log line, in line order.
 LOG_FIELDS = (
@@ -153,7 +152,7 @@ def good_lines(
     into the de-duplicating shuffle, which keeps it narrow.
     """
     fields = list(fields)
-    parsed = parse_lines(spread_input(completed_lines(lines, day)), fields)
+    parsed = parse_lines(completed_lines(lines, day), fields)
     cols = list(dict.fromkeys(["file_name", "line_no", *keep, *fields]))
     # Copies of a line are identical, so grouping on every carried column is a
     # de-duplication by position that stays a hash aggregate.
@@ -162,7 +161,7 @@ def good_lines(
 
 def bad_lines(lines: DataFrame, day: str | None = None) -> DataFrame:
     """Lines of completed files that cannot be used, one per position, with the reason."""
-    parsed = parse_lines(spread_input(completed_lines(lines, day)), ())
+    parsed = parse_lines(completed_lines(lines, day), ())
     return parsed.where(F.col("reason").isNotNull()).select("log_day", "file_name", "line_no", "line", "reason").distinct()
 
 
