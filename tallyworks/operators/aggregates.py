@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.session import ship_code_by_value
+
 
 def average(col: Column) -> Column:
     """Mean of the non-NULL values as a double; NULL when there are none."""
@@ -50,6 +52,7 @@ class MergeableAggregate:
 
 def run_aggregate(df: DataFrame, agg: MergeableAggregate, fan_in: int = 64) -> DataFrame:
     """Apply ``agg`` to all rows of ``df``; one result row."""
+    ship_code_by_value()
     zero, reduce_, merge, finish = agg.zero, agg.reduce, agg.merge, agg.finish
     buffer_cols = [part.strip().split()[0] for part in agg.buffer_schema.split(",")]
 

@@ -38,3 +38,16 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 def unique_name(prefix: str) -> str:
     """A catalog-safe unique table or view name."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def ship_code_by_value() -> None:
+    """Send this library's functions to Python workers inside the task, by value.
+
+    Workers then need no installed copy of the package, whatever their working
+    directory; pandas, numpy and pyarrow are still imported on the workers.
+    """
+    from pyspark import cloudpickle
+
+    import tallyworks
+
+    cloudpickle.register_pickle_by_value(tallyworks)
