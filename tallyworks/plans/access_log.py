@@ -323,3 +323,30 @@ def request_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"), quantiles.alias("_q"))
         .select("log_day", "request_uri", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
     )
+
+
+# Collector health ------------------------------------------------------------------------
+
+
+def bad_line_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Unusable lines per landing day and reason, with the number of files they came from."""
+    bad = logs.bad_lines(_lines(spark, root))
+    return bad.groupBy("log_day", "reason").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("file_name").alias("files"),
+    )
+
+
+def redelivery_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing day: rows landed in completed files, distinct lines, and re-delivered copies.
+
+    One aggregation per (file, line number) position, then one per day; only
+    three narrow columns are shuffled.
+    """
+    landed = logs.completed_lines(_lines(spark, root)).select("log_day", "file_name", "line_no")
+    per_line = landed.groupBy("log_day", "file_name", "line_no").agg(F.count(F.lit(1)).alias("copies"))
+    return per_line.groupBy("log_day").agg(
+        F.sum("copies").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).alias("lines"),
+        (F.sum("copies") - F.count(F.lit(1))).cast("bigint").alias("redelivered"),
+    )

@@ -168,3 +168,14 @@ SELECT timezone('UTC', date_trunc('hour', timezone('UTC', ts))) AS hour,
 FROM (SELECT status, try_strptime(time_local, '%d/%b/%Y:%H:%M:%S %z') AS ts FROM good)
 WHERE ts IS NOT NULL GROUP BY ALL
 """
+
+BAD_LINE_SUMMARY = f"""
+SELECT log_day, reason, CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT file_name) AS BIGINT) AS files
+FROM ({BAD_LINES}) GROUP BY log_day, reason
+"""
+
+REDELIVERY_REPORT = """
+SELECT log_day, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT (file_name, line_no)) AS BIGINT) AS lines,
+    CAST(count(*) - count(DISTINCT (file_name, line_no)) AS BIGINT) AS redelivered
+FROM access_lines WHERE file_name LIKE '%.log' GROUP BY log_day
+"""

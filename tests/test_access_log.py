@@ -26,6 +26,8 @@ EXACT = [
     ("hourly_request_counts", Q.HOURLY_REQUEST_COUNTS, False),
     ("normalize_access_log", Q.NORMALIZED_DAY, False),
     ("compact_logs_to_table", Q.COMPACTED_TABLE, False),
+    ("bad_line_summary", Q.BAD_LINE_SUMMARY, False),
+    ("redelivery_report", Q.REDELIVERY_REPORT, False),
 ]
 
 
