@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyworks.functions.text import strict_int
+from tallyworks.operators.partitioning import spread_input
 
 # The fields the web server writes on every access-log line, in line order.
 LOG_FIELDS = (
@@ -92,12 +93,14 @@ def completed_lines(lines: DataFrame, day: str | None = None) -> DataFrame:
     """Rows of completed ``.log`` files, optionally of one landing day.
 
     Both predicates reach the Parquet scan as pushed filters, so row groups of
-    other days and of still-open files are skipped.
+    other days and of still-open files are skipped. A whole-history selection
+    read in fewer partitions than there are cores is spread over the cores
+    before the CPU-heavy parsing; a one-day selection is parsed where it is read.
     """
     selected = lines.where(F.col("file_name").endswith(COMPLETED_SUFFIX))
     if day is not None:
-        selected = selected.where(F.col("log_day") == F.lit(day))
-    return selected
+        return selected.where(F.col("log_day") == F.lit(day))
+    return spread_input(selected)
 
 
 def parse_lines(lines: DataFrame, fields: Iterable[str] = LOG_FIELDS, line_col: str = "line") -> DataFrame:
