@@ -79,9 +79,15 @@ def write_partitioned_bucketed_views(
     return spark.table(table).select("cust_id", "free_prd_id", "dt", "view_time")
 
 
-def write_views_by_day(views: DataFrame, root: str) -> None:
-    """Write page views in one ``dt=<day>`` folder per day; fails if ``root`` exists."""
-    views.repartition("dt").write.partitionBy("dt").mode("errorifexists").parquet(root)
+def write_views_by_day(views: DataFrame, root: str, files_per_day: int = 8) -> None:
+    """Write page views in one ``dt=<day>`` folder per day; fails if ``root`` exists.
+
+    Rows are spread over ``files_per_day`` tasks per day by a hash of the whole
+    row (deterministic, so a retried task writes the same rows), which keeps a
+    large day from landing in one task while bounding the files per folder.
+    """
+    spread = F.pmod(F.xxhash64(*views.columns), F.lit(files_per_day))
+    views.repartition("dt", spread).write.partitionBy("dt").mode("errorifexists").parquet(root)
 
 
 def write_partitioned_views(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
