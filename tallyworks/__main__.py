@@ -2,8 +2,8 @@
 
 Runs one job over the tables stored in ROOT and prints its result. Without a
 job name the word ranking (``top_words``) runs. Integer parameter values are
-passed as integers. Submit with ``spark-submit -m tallyworks`` style launchers or
-run locally; the session comes from the environment's Spark configuration.
+passed as integers. The session takes its settings from the environment, so the
+same command runs locally or under ``spark-submit``.
 """
 
 from __future__ import annotations

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.timefmt import parse_access_time, utc_day_text, utc_hour
+from tallyworks.operators.aggregates import hit_rate
 from tallyworks.operators.ranking import count_by, ranked_json, top_k, top_k_frequent
 from tallyworks.operators.sketches import LG_K_GROUPED, approx_distinct, approx_quantiles
 from tallyworks.session import new_run_dir
@@ -183,8 +184,7 @@ def quarantine_bad_log_lines(spark: SparkSession, root: str) -> DataFrame:
 def share_404(spark: SparkSession, root: str, status: int = NOT_FOUND, scale: float = 1.0) -> DataFrame:
     """``scale`` times the share of good lines answered ``status``; NULL without good lines."""
     good = logs.good_lines(_lines(spark, root), ["status"], keep=())
-    hits = F.count_if(logs.status_is(status))
-    return good.agg((F.lit(scale) * F.try_divide(hits, F.count(F.lit(1)))).cast("double").alias("share"))
+    return good.agg(hit_rate(logs.status_is(status), scale).alias("share"))
 
 
 def sampled_share_404(
@@ -205,12 +205,7 @@ def sampled_share_404(
     lines = logs.completed_lines(_lines(spark, root))
     draw = F.abs(F.xxhash64(F.col("file_name"), F.col("line_no"), F.lit(seed)) % F.lit(1 << 40)) / F.lit(float(1 << 40))
     sampled = logs.good_lines(lines.where(draw < F.lit(fraction)), ["status"], keep=())
-    hits = F.count_if(logs.status_is(status))
-    n = F.count(F.lit(1))
-    return sampled.agg(
-        n.alias("sampled"),
-        (F.lit(scale) * F.try_divide(hits, n)).cast("double").alias("share"),
-    )
+    return sampled.agg(F.count(F.lit(1)).alias("sampled"), hit_rate(logs.status_is(status), scale).alias("share"))
 
 
 def daily_status_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -23,6 +23,16 @@ def access_line_stream(spark: SparkSession, incoming_dir: str, max_files_per_tri
     return reader.parquet(f"{incoming_dir.rstrip('/')}/*")
 
 
+def raw_line_stream(spark: SparkSession, log_dir: str, pattern: str = "*.log") -> DataFrame:
+    """Lines of rotated access-log files as a stream: ``file_name``, ``line``.
+
+    Spark takes each new file once, when it appears, so only rotated (complete,
+    no longer appended) files should match ``pattern``.
+    """
+    text = spark.readStream.text(f"{log_dir.rstrip('/')}/{pattern}")
+    return text.select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"), F.col("value").alias("line"))
+
+
 def without_redeliveries(stream: DataFrame) -> DataFrame:
     """Drop re-delivered copies of a line (same file, line number and arrival time).
 

@@ -109,3 +109,29 @@ def test_restart_without_new_files_adds_nothing(spark, tmp_path, restarts):
     for _ in range(restarts):
         run_to_end(counts.count_uris(access_line_stream(spark, str(tmp_path / "incoming")), table, cp))
     assert sorted(map(tuple, counts.read_uri_counts(spark, table).collect())) == before
+
+
+def test_raw_line_stream_reads_rotated_files_once(spark, tmp_path):
+    from tallyworks.streaming.sources import raw_line_stream
+
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    (logs / "a.log").write_text("l1\nl2\n")
+    (logs / "b.log.tmp").write_text("open\n")
+    out = str(tmp_path / "out")
+
+    def run():
+        q = (
+            raw_line_stream(spark, str(logs))
+            .writeStream.format("parquet")
+            .option("checkpointLocation", str(tmp_path / "cp"))
+            .trigger(availableNow=True)
+            .start(out)
+        )
+        run_to_end(q)
+
+    run()
+    (logs / "c.log").write_text("l3\n")
+    run()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert got == [("a.log", "l1"), ("a.log", "l2"), ("c.log", "l3")]
