@@ -199,7 +199,7 @@ def read_landed_folder(spark: SparkSession, root: str, day: str) -> DataFrame:
     text = spark.read.text(f"{root.rstrip('/')}/{day}/*.log")
     return text.select(
         F.lit(day).alias("log_day"),
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
+        F.col("_metadata.file_name").alias("file_name"),
         F.lit(None).cast("bigint").alias("line_no"),
         F.lit(None).cast("timestamp").alias("arrived_at"),
         F.col("value").alias("line"),

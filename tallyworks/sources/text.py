@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of the text files at ``path`` (a file, folder or glob): ``file_name``, ``line``."""
-    return spark.read.text(path).select(F.input_file_name().alias("file_name"), F.col("value").alias("line"))
+    return spark.read.text(path).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:

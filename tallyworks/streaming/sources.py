@@ -30,7 +30,7 @@ def raw_line_stream(spark: SparkSession, log_dir: str, pattern: str = "*.log") -
     no longer appended) files should match ``pattern``.
     """
     text = spark.readStream.text(f"{log_dir.rstrip('/')}/{pattern}")
-    return text.select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"), F.col("value").alias("line"))
+    return text.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
 
 
 def without_redeliveries(stream: DataFrame) -> DataFrame:

@@ -77,3 +77,20 @@ def test_merged_schema(spark, sf001, tmp_path):
     orders.where(early).select("ord_id", "cust_id").write.parquet(str(tmp_path / "m" / "batch=1"))
     orders.where(~early).select("ord_id", "free_prd_id").write.parquet(str(tmp_path / "m" / "batch=2"))
     assert_same_rows(L.merged_schema_read(spark, str(tmp_path / "m")), sf001, LQ.MERGED_ORDER_BATCHES)
+
+
+def test_landed_folder_reads_completed_files_of_the_day(spark, tmp_path):
+    from tallyworks.sources.access_logs import read_landed_folder
+    from tallyworks.sources.text import read_text_lines
+
+    day = tmp_path / "landing" / "20240306"
+    day.mkdir(parents=True)
+    (day / "2024-03-06-10.1.log").write_text('{"request_uri": "/a"}\n\n')
+    (day / "2024-03-06-11.2.log.tmp").write_text('{"request_uri": "/open"}\n')
+    (tmp_path / "landing" / "20240307").mkdir()
+    (tmp_path / "landing" / "20240307" / "x.log").write_text('{"request_uri": "/b"}\n')
+    got = sorted((r["file_name"], r["line"]) for r in read_landed_folder(spark, str(tmp_path / "landing"), "20240306").collect())
+    assert got == [("2024-03-06-10.1.log", ""), ("2024-03-06-10.1.log", '{"request_uri": "/a"}')]
+    assert read_text_lines(spark, str(day / "*.log")).count() == 2
+    with pytest.raises(Exception):
+        read_landed_folder(spark, str(tmp_path / "landing"), "20240308").collect()
