@@ -18,18 +18,43 @@ DEFAULT_DAY = "20240306"
 VIEW_SCHEMA = "cust_id BIGINT, free_prd_id BIGINT, view_time TIMESTAMP, dt STRING"
 
 
+def bucket_writers(df: DataFrame, buckets: int, bucket_col: str, files_per_bucket: int | None = None) -> DataFrame:
+    """Arrange rows so that each bucket is written by at most ``files_per_bucket`` tasks.
+
+    Rows go to a writer chosen by (bucket id, salt), where the bucket id is the
+    one Spark's bucketed writer computes and the salt is a hash of the whole row.
+    A bucket therefore becomes a bounded number of files, and a customer with a
+    third of all rows is still spread over ``files_per_bucket`` tasks. The salt is
+    deterministic, so a retried task writes the same rows.
+    """
+    if files_per_bucket is None:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        files_per_bucket = max(1, -(-cores // buckets))
+    bucket_id = F.pmod(F.hash(F.col(bucket_col)), F.lit(buckets))
+    salt = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_bucket))
+    writer = bucket_id * F.lit(files_per_bucket) + salt
+    return df.repartition(buckets * files_per_bucket, writer)
+
+
 def write_bucketed(
-    df: DataFrame, table: str, location: str, buckets: int, bucket_col: str, sort_col: str
+    df: DataFrame,
+    table: str,
+    location: str,
+    buckets: int,
+    bucket_col: str,
+    sort_col: str,
+    files_per_bucket: int | None = None,
 ) -> None:
     """Replace ``table`` with ``df`` hashed into ``buckets`` by ``bucket_col``, sorted by ``sort_col``.
 
-    Repartitioning on the bucket column first sends each bucket to one task, so
-    every bucket is written as one sorted file instead of one file per input task.
+    Each bucket is written by a bounded number of tasks (see :func:`bucket_writers`),
+    so the table has a bounded number of sorted files per bucket rather than one
+    file per bucket per input task.
     """
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     (
-        df.repartition(buckets, bucket_col)
+        bucket_writers(df, buckets, bucket_col, files_per_bucket)
         .write.bucketBy(buckets, bucket_col)
         .sortBy(sort_col)
         .option("path", location)
@@ -63,14 +88,16 @@ def write_partitioned_bucketed_views(
 ) -> DataFrame:
     """Store page views with one folder per day and hash buckets by customer inside each; read back.
 
-    Repartitioning on (day, customer) puts each (day, bucket) pair in one task, so
-    each partition folder holds one file per bucket.
+    Rows are arranged by (day, bucket, salt), so each day folder holds a bounded
+    number of files per bucket and a hot customer is spread over several tasks.
     """
     table = table or unique_name("views_bucketed")
     views = read_table(spark, root, "detail_page_views")
     spark.sql(f"DROP TABLE IF EXISTS {table}")
+    bucket_id = F.pmod(F.hash(F.col(bucket_col)), F.lit(buckets))
+    salt = F.pmod(F.xxhash64(*views.columns), F.lit(4))
     (
-        views.repartition(partition_col, bucket_col)
+        views.repartition(partition_col, bucket_id, salt)
         .write.partitionBy(partition_col)
         .bucketBy(buckets, bucket_col)
         .option("path", new_run_dir(spark, table))

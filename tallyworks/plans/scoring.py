@@ -42,8 +42,12 @@ SCORING_TABLES = ("free_orders", "order_details", "detail_page_views", "product_
 
 
 def completed_orders(orders: DataFrame, details: DataFrame) -> DataFrame:
-    """Orders with at least one completed status record (a semi join on ``ord_id``)."""
-    done = details.where(F.col("ord_status") == F.lit(COMPLETED)).select("ord_id")
+    """Orders with at least one completed status record (a semi join on ``ord_id``).
+
+    The completed order ids are de-duplicated first (combined inside each task), so
+    an order with very many status records is one row on the join's build side.
+    """
+    done = details.where(F.col("ord_status") == F.lit(COMPLETED)).select("ord_id").distinct()
     return orders.join(done, "ord_id", "left_semi")
 
 

@@ -94,3 +94,17 @@ def test_landed_folder_reads_completed_files_of_the_day(spark, tmp_path):
     assert read_text_lines(spark, str(day / "*.log")).count() == 2
     with pytest.raises(Exception):
         read_landed_folder(spark, str(tmp_path / "landing"), "20240308").collect()
+
+
+def test_hot_customer_spread_over_writers(spark, tmp_path):
+    # Made-up orders for the test: one customer holds a third of the rows.
+    rows = [(i, 7 if i % 3 == 0 else i, i % 11, None) for i in range(3000)]
+    orders = spark.createDataFrame(rows, "ord_id long, cust_id long, free_prd_id long, ord_time timestamp")
+    arranged = L.bucket_writers(orders, 42, "cust_id", files_per_bucket=4)
+    sizes = arranged.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert max(r["count"] for r in sizes) < 1000
+    L.write_bucketed(orders, "hot_orders", str(tmp_path / "hot"), 42, "cust_id", "ord_id", files_per_bucket=4)
+    assert spark.table("hot_orders").count() == 3000
+    hot_bucket = spark.createDataFrame([(7,)], "c long").select(F.pmod(F.hash("c"), F.lit(42))).first()[0]
+    files = [f for f in os.listdir(tmp_path / "hot") if f.endswith(".parquet") and f"_{hot_bucket:05d}." in f]
+    assert 1 < len(files) <= 4
