@@ -29,10 +29,14 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "access_lines")
 
 
-def _set_aside(lines: DataFrame, day: str | None, quarantine_dir: str | None) -> None:
-    """Write the unusable lines of the day (or all days) with their reason."""
-    if quarantine_dir is not None:
-        write_parquet_new(logs.bad_lines(lines, day), quarantine_dir)
+def _set_aside(spark: SparkSession, lines: DataFrame, day: str | None, quarantine_dir: str | None) -> str:
+    """Write the unusable lines of the day (or all days) with file, line number and reason.
+
+    Without ``quarantine_dir`` they go to a fresh folder under the shared work folder.
+    """
+    quarantine_dir = quarantine_dir or new_run_dir(spark, f"access_log_bad_{day or 'all'}")
+    write_parquet_new(logs.bad_lines(lines, day), quarantine_dir)
+    return quarantine_dir
 
 
 # Rankings of one day -------------------------------------------------------------
@@ -48,11 +52,12 @@ def top_uris(
     """The k most requested URIs of one landing day: ``total``, ``request_uri``.
 
     The URI is taken exactly as written (case, query string, percent-encoding).
-    Fails when nothing was landed for the day.
+    Fails when nothing was landed for the day. Unusable lines of the day are
+    written to ``quarantine_dir`` (a fresh folder by default).
     """
     lines = _lines(spark, root)
     logs.require_day(lines, day)
-    _set_aside(lines, day, quarantine_dir)
+    _set_aside(spark, lines, day, quarantine_dir)
     good = logs.good_lines(lines, ["request_uri"], day, keep=())
     return top_k_frequent(good, "request_uri", k)
 
@@ -67,11 +72,12 @@ def top_404_uris(
 ) -> DataFrame:
     """The k URIs most often answered with ``status`` on one landing day.
 
-    The status matches whether written as a number or as digit text.
+    The status matches whether written as a number or as digit text. Unusable
+    lines of the day are written to ``quarantine_dir`` (a fresh folder by default).
     """
     lines = _lines(spark, root)
     logs.require_day(lines, day)
-    _set_aside(lines, day, quarantine_dir)
+    _set_aside(spark, lines, day, quarantine_dir)
     good = logs.good_lines(lines, ["request_uri", "status"], day, keep=())
     return top_k_frequent(good.where(logs.status_is(status)), "request_uri", k)
 
@@ -117,9 +123,8 @@ def normalize_access_log(
     """
     lines = _lines(spark, root)
     out_dir = out_dir or new_run_dir(spark, f"access_log_{day}")
-    quarantine_dir = quarantine_dir or new_run_dir(spark, f"access_log_bad_{day}")
     write_parquet_new(typed_log_table(lines, day).drop("log_day"), out_dir)
-    _set_aside(lines, day, quarantine_dir)
+    _set_aside(spark, lines, day, quarantine_dir)
     return spark.read.parquet(out_dir)
 
 

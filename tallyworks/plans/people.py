@@ -15,7 +15,7 @@ from tallyworks.functions.text import null_as_text
 from tallyworks.session import new_run_dir, unique_name
 from tallyworks.sinks import write_parquet_new
 from tallyworks.sources.delimited import bad_person_lines, named_text_fields, person_records
-from tallyworks.sources.people_json import readable_people
+from tallyworks.sources.people_json import parse_people, readable_people
 from tallyworks.sources.tables import read_table
 
 # JSON Lines people ----------------------------------------------------------------
@@ -25,9 +25,16 @@ def _people(spark: SparkSession, root: str) -> DataFrame:
     return readable_people(read_table(spark, root, "people_json"))
 
 
-def parse_people_json(spark: SparkSession, root: str) -> DataFrame:
-    """Readable JSON person lines as ``name``, ``age``, ``address`` (city, state)."""
-    return _people(spark, root)
+def parse_people_json(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Readable JSON person lines as ``name``, ``age``, ``address`` (city, state).
+
+    Unreadable lines (empty, cut off, not one JSON object) are written to
+    ``quarantine_dir`` (a fresh folder by default).
+    """
+    lines = read_table(spark, root, "people_json")
+    bad = parse_people(lines).where(F.col("bad")).select("line")
+    write_parquet_new(bad, quarantine_dir or new_run_dir(spark, "people_json_bad"))
+    return readable_people(lines)
 
 
 def people_age_plus_one(spark: SparkSession, root: str) -> DataFrame:
@@ -70,9 +77,18 @@ def _person_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "person_lines")
 
 
-def parse_person_records(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
-    """Good person lines as typed records; ``strict`` fails on the first bad line instead."""
-    return person_records(_person_lines(spark, root), strict)
+def parse_person_records(
+    spark: SparkSession, root: str, strict: bool = False, quarantine_dir: str | None = None
+) -> DataFrame:
+    """Good person lines as typed records.
+
+    In set-aside mode (the default) unusable lines are written with their reason
+    to ``quarantine_dir``; with ``strict`` the job fails on the first bad line.
+    """
+    lines = _person_lines(spark, root)
+    if not strict:
+        set_aside_person_lines(spark, lines, quarantine_dir)
+    return person_records(lines, strict)
 
 
 def quarantine_person_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -80,10 +96,24 @@ def quarantine_person_lines(spark: SparkSession, root: str) -> DataFrame:
     return bad_person_lines(_person_lines(spark, root))
 
 
-def people_in_age_range(spark: SparkSession, root: str, lo: int = 25, hi: int = 35) -> DataFrame:
-    """Names of people aged ``lo`` to ``hi`` inclusive, queried in SQL over a named view."""
+def set_aside_person_lines(spark: SparkSession, lines: DataFrame, quarantine_dir: str | None = None) -> str:
+    """Write the unusable person lines with their reason (to a fresh folder by default)."""
+    quarantine_dir = quarantine_dir or new_run_dir(spark, "person_lines_bad")
+    write_parquet_new(bad_person_lines(lines), quarantine_dir)
+    return quarantine_dir
+
+
+def people_in_age_range(
+    spark: SparkSession, root: str, lo: int = 25, hi: int = 35, quarantine_dir: str | None = None
+) -> DataFrame:
+    """Names of people aged ``lo`` to ``hi`` inclusive, queried in SQL over a named view.
+
+    Unusable lines are set aside in ``quarantine_dir`` with their reason.
+    """
     view = unique_name("person")
-    person_records(_person_lines(spark, root)).createOrReplaceTempView(view)
+    lines = _person_lines(spark, root)
+    set_aside_person_lines(spark, lines, quarantine_dir)
+    person_records(lines).createOrReplaceTempView(view)
     return spark.sql(f"SELECT name FROM {view} WHERE age BETWEEN :lo AND :hi", args={"lo": lo, "hi": hi})
 
 

@@ -33,12 +33,38 @@ def uri_counts_log(table_dir: str) -> UpsertLog:
     return UpsertLog(table_dir, ["request_uri"], ["total"])
 
 
-def count_uris(stream: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Start the running request count per URI (good lines of completed files, once each)."""
+def set_aside_bad_lines(
+    stream: DataFrame, quarantine_dir: str, checkpoint_dir: str, available_now: bool = True
+) -> StreamingQuery:
+    """Start writing the unusable lines of completed files, once each, with their reason."""
+    completed = stream.where(F.col("file_name").endswith(COMPLETED_SUFFIX))
+    bad = parse_lines(completed, ()).where(F.col("reason").isNotNull())
+    unique = without_redeliveries(bad).select("log_day", "file_name", "line_no", "arrived_at", "line", "reason")
+    writer = unique.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).outputMode("append")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start(quarantine_dir)
+
+
+def count_uris(
+    stream: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    quarantine_dir: str | None = None,
+) -> list[StreamingQuery]:
+    """Start the running request count per URI (good lines of completed files, once each).
+
+    A second query sets the unusable lines aside in ``quarantine_dir`` (by default
+    next to the table), with its own checkpoint. Returns both queries.
+    """
     completed = stream.where(F.col("file_name").endswith(COMPLETED_SUFFIX))
     good = parse_lines(completed, ["request_uri"]).where(F.col("reason").isNull())
     counts = without_redeliveries(good).groupBy("request_uri").agg(F.count(F.lit(1)).alias("total"))
-    return _start(counts, uri_counts_log(table_dir), checkpoint_dir, available_now)
+    quarantine_dir = quarantine_dir or f"{table_dir.rstrip('/')}_bad"
+    return [
+        _start(counts, uri_counts_log(table_dir), checkpoint_dir, available_now),
+        set_aside_bad_lines(stream, quarantine_dir, f"{checkpoint_dir.rstrip('/')}_bad", available_now),
+    ]
 
 
 def read_uri_counts(spark: SparkSession, table_dir: str) -> DataFrame:

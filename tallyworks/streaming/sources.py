@@ -44,11 +44,12 @@ def without_redeliveries(stream: DataFrame) -> DataFrame:
     )
 
 
-def run_to_end(query: StreamingQuery) -> StreamingQuery:
-    """Wait for an ``availableNow`` query to take everything available and stop."""
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def run_to_end(query: StreamingQuery | list[StreamingQuery]) -> StreamingQuery | list[StreamingQuery]:
+    """Wait for ``availableNow`` queries to take everything available and stop."""
+    for q in query if isinstance(query, list) else [query]:
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise q.exception()
     return query
 
 

@@ -89,3 +89,14 @@ def test_teenager_label_of_null_name(spark):
 
     label = parse_people(df).select(F.concat(F.lit("Name: "), null_as_text(F.col("name")))).first()[0]
     assert label == "Name: null"
+
+
+def test_bad_lines_set_aside_with_reason(spark, sf001, tmp_path):
+    q = str(tmp_path / "bad")
+    good = P.parse_person_records(spark, sf001, quarantine_dir=q)
+    bad = spark.read.parquet(q)
+    assert bad.columns == ["file_name", "line_no", "line", "reason"]
+    assert good.count() + bad.count() == spark.read.parquet(f"{sf001}/person_lines.parquet").count()
+    jq = str(tmp_path / "bad_json")
+    P.parse_people_json(spark, sf001, quarantine_dir=jq).collect()
+    assert spark.read.parquet(jq).count() >= 1

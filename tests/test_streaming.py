@@ -91,6 +91,8 @@ def test_uri_counts_equal_batch_count(spark, tmp_path):
     run_twice(spark, tmp_path, lambda s: counts.count_uris(s, table, cp))
     got = {r[0]: r[1] for r in counts.read_uri_counts(spark, table).collect()}
     assert got == {"/x": 3, "/y": 2, "/z": 1}
+    bad = sorted((r["file_name"], r["line_no"], r["reason"]) for r in spark.read.parquet(f"{table}_bad").collect())
+    assert bad == [("a.log", 3, "not_json"), ("a.log", 4, "empty")]
 
 
 def test_not_found_by_hour_drops_only_too_late_lines(spark, tmp_path):
