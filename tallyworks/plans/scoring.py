@@ -231,7 +231,7 @@ def interest_scores_daily_upsert(
 
 # Hash buckets of the current-status table; choose so that one bucket holds
 # roughly one task's worth of rows (about 1 GB) at the table's size.
-STATUS_BUCKETS = 64
+STATUS_BUCKETS = 16
 STATUS_TABLE_SCHEMA = "ord_id BIGINT, ord_status INT, updated_at TIMESTAMP, bucket INT"
 
 
