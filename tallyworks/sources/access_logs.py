@@ -157,15 +157,16 @@ def good_lines(
     fields = list(fields)
     parsed = parse_lines(completed_lines(lines, day), fields)
     cols = list(dict.fromkeys(["file_name", "line_no", *keep, *fields]))
-    # Copies of a line are identical, so grouping on every carried column is a
-    # de-duplication by position that stays a hash aggregate.
-    return parsed.where(F.col("reason").isNull()).select(*cols).distinct()
+    # One row per position: the shuffle is keyed on (file_name, line_no) only,
+    # and copies are combined inside each task before it.
+    return parsed.where(F.col("reason").isNull()).select(*cols).dropDuplicates(["file_name", "line_no"])
 
 
 def bad_lines(lines: DataFrame, day: str | None = None) -> DataFrame:
     """Lines of completed files that cannot be used, one per position, with the reason."""
     parsed = parse_lines(completed_lines(lines, day), ())
-    return parsed.where(F.col("reason").isNotNull()).select("log_day", "file_name", "line_no", "line", "reason").distinct()
+    bad = parsed.where(F.col("reason").isNotNull()).select("log_day", "file_name", "line_no", "line", "reason")
+    return bad.dropDuplicates(["file_name", "line_no"])
 
 
 def status_is(code: int) -> Column:
