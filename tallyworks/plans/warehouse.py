@@ -7,6 +7,7 @@ file (``key<U+0001>value``) and appends one row per line.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from tallyworks.session import new_run_dir, unique_name
 from tallyworks.sources.files import parse_kv_lines
 from tallyworks.sources.tables import read_table
 
+LOG = logging.getLogger(__name__)
+
 # The generated records joined with the table: keys 1 to 99.
 FIRST_RECORD_KEY = 1
 LAST_RECORD_KEY = 99
@@ -69,11 +72,15 @@ def load_warehouse(spark: SparkSession, root: str, table: str | None = None, loc
     return Warehouse(spark, table)
 
 
-def warehouse_lookup(spark: SparkSession, root: str) -> DataFrame:
-    """Create and load the table, count it, label low keys, and join it with records keyed 1 to 99."""
+def warehouse_lookup(spark: SparkSession, root: str, label_limit: int = 10) -> DataFrame:
+    """Create and load the table, count it, label low keys, and join it with records keyed 1 to 99.
+
+    The row count and the number of labelled rows are logged; the join is returned.
+    """
     warehouse = load_warehouse(spark, root)
-    warehouse.row_count().collect()
-    warehouse.low_key_labels().collect()
+    rows = warehouse.row_count().first()[0]
+    labelled = warehouse.low_key_labels(label_limit).count()
+    LOG.info("table %s holds %d rows, %d with a key below %d", warehouse.table, rows, labelled, label_limit)
     return warehouse.join_records()
 
 

@@ -130,3 +130,17 @@ def test_compaction_rerun_is_idempotent(spark, sf001, tmp_path):
     before = sorted(map(tuple, once.collect()))
     again = A.compact_logs_to_table(spark, sf001, days=["20240301", "20240306"], table_dir=table)
     assert sorted(map(tuple, again.collect())) == before
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kolkata"])
+def test_time_jobs_do_not_depend_on_session_zone(spark, sf001, zone):
+    from tallyworks.plans import scoring
+
+    jobs = [A.hourly_request_counts, A.landing_delay_report, scoring.late_page_views]
+    in_utc = [sorted(map(tuple, job(spark, sf001).collect())) for job in jobs]
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        elsewhere = [sorted(map(tuple, job(spark, sf001).collect())) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert elsewhere == in_utc
