@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.functions.timefmt import parse_access_time
 from tallyworks.sources.access_logs import COMPLETED_SUFFIX, parse_lines, status_is
-from tallyworks.streaming.sources import UpsertLog, without_redeliveries
+from tallyworks.streaming.sources import UpsertLog, start_with_state_partitions, without_redeliveries
 
 NOT_FOUND = 404
 # Lines arriving more than this long after their request are not counted, and
@@ -21,12 +21,14 @@ NOT_FOUND = 404
 LATENESS_LIMIT_HOURS = 48
 
 
-def _start(frame: DataFrame, log: UpsertLog, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+def _start(
+    frame: DataFrame, log: UpsertLog, checkpoint_dir: str, available_now: bool, state_partitions: int | None
+) -> StreamingQuery:
     writer = frame.writeStream.outputMode("update").foreachBatch(log.write_batch).option(
         "checkpointLocation", checkpoint_dir
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_with_state_partitions(frame.sparkSession, writer.start, state_partitions)
 
 
 def uri_counts_log(table_dir: str) -> UpsertLog:
@@ -34,7 +36,11 @@ def uri_counts_log(table_dir: str) -> UpsertLog:
 
 
 def set_aside_bad_lines(
-    stream: DataFrame, quarantine_dir: str, checkpoint_dir: str, available_now: bool = True
+    stream: DataFrame,
+    quarantine_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start writing the unusable lines of completed files, once each, with their reason."""
     completed = stream.where(F.col("file_name").endswith(COMPLETED_SUFFIX))
@@ -42,7 +48,7 @@ def set_aside_bad_lines(
     unique = without_redeliveries(bad).select("log_day", "file_name", "line_no", "arrived_at", "line", "reason")
     writer = unique.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(quarantine_dir)
+    return start_with_state_partitions(stream.sparkSession, lambda: writer.start(quarantine_dir), state_partitions)
 
 
 def count_uris(
@@ -51,6 +57,7 @@ def count_uris(
     checkpoint_dir: str,
     available_now: bool = True,
     quarantine_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the running request count per URI (good lines of completed files, once each).
 
@@ -62,8 +69,10 @@ def count_uris(
     counts = without_redeliveries(good).groupBy("request_uri").agg(F.count(F.lit(1)).alias("total"))
     quarantine_dir = quarantine_dir or f"{table_dir.rstrip('/')}_bad"
     return [
-        _start(counts, uri_counts_log(table_dir), checkpoint_dir, available_now),
-        set_aside_bad_lines(stream, quarantine_dir, f"{checkpoint_dir.rstrip('/')}_bad", available_now),
+        _start(counts, uri_counts_log(table_dir), checkpoint_dir, available_now, state_partitions),
+        set_aside_bad_lines(
+            stream, quarantine_dir, f"{checkpoint_dir.rstrip('/')}_bad", available_now, state_partitions
+        ),
     ]
 
 
@@ -76,7 +85,11 @@ def not_found_log(table_dir: str) -> UpsertLog:
 
 
 def count_not_found_by_hour(
-    stream: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True
+    stream: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the running count of 404 answers per UTC request hour.
 
@@ -96,7 +109,8 @@ def count_not_found_by_hour(
         ["file_name", "line_no"]
     )
     hourly = unique.groupBy(F.window("requested_at", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("not_found"))
-    return _start(hourly.select(F.col("w.start").alias("hour"), "not_found"), not_found_log(table_dir), checkpoint_dir, available_now)
+    result = hourly.select(F.col("w.start").alias("hour"), "not_found")
+    return _start(result, not_found_log(table_dir), checkpoint_dir, available_now, state_partitions)
 
 
 def read_not_found_by_hour(spark: SparkSession, table_dir: str) -> DataFrame:

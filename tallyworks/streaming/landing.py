@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.functions.timefmt import utc_day_text, utc_hour_text
-from tallyworks.streaming.sources import without_redeliveries
+from tallyworks.streaming.sources import start_with_state_partitions, without_redeliveries
 
 OPEN_FILE_SUFFIX = ".log.tmp"
 MAX_LINES_PER_FILE = 10_000
@@ -38,8 +38,13 @@ def land_access_lines(
     available_now: bool = True,
     processing_time: str = "1 minute",
     max_lines_per_file: int = MAX_LINES_PER_FILE,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start landing the stream under ``out_dir``; returns the running query."""
+    """Start landing the stream under ``out_dir``; returns the running query.
+
+    ``state_partitions`` sets the partitions of the de-duplication state (by
+    default the number of cores); it is fixed by the first start of a checkpoint.
+    """
     writer = (
         landing_rows(stream)
         .writeStream.format("text")
@@ -49,7 +54,7 @@ def land_access_lines(
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start(out_dir)
+    return start_with_state_partitions(stream.sparkSession, lambda: writer.start(out_dir), state_partitions)
 
 
 def read_landed(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +44,27 @@ def without_redeliveries(stream: DataFrame) -> DataFrame:
     )
 
 
+def start_with_state_partitions(
+    spark: SparkSession, start: Callable[[], StreamingQuery], state_partitions: int | None = None
+) -> StreamingQuery:
+    """Start a query whose stateful operators use ``state_partitions`` partitions.
+
+    A streaming query fixes the partition count of its state when it first
+    starts (and keeps it in the checkpoint), taking it from
+    ``spark.sql.shuffle.partitions``. That setting is applied only while the
+    query starts; by default it is the number of cores, so state partitions
+    follow the cluster rather than a batch-job default.
+    """
+    key = "spark.sql.shuffle.partitions"
+    wanted = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(wanted))
+    try:
+        return start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def run_to_end(query: StreamingQuery | list[StreamingQuery]) -> StreamingQuery | list[StreamingQuery]:
     """Wait for ``availableNow`` queries to take everything available and stop."""
     for q in query if isinstance(query, list) else [query]:
