@@ -88,16 +88,18 @@ def write_partitioned_bucketed_views(
 ) -> DataFrame:
     """Store page views with one folder per day and hash buckets by customer inside each; read back.
 
-    Rows are arranged by (day, bucket, salt), so each day folder holds a bounded
-    number of files per bucket and a hot customer is spread over several tasks.
+    Rows are arranged by (day, bucket, salt) with as many writers per bucket as
+    the cluster has cores per bucket, so each day folder holds a bounded number of
+    files per bucket and a hot customer is spread over several tasks.
     """
     table = table or unique_name("views_bucketed")
     views = read_table(spark, root, "detail_page_views")
     spark.sql(f"DROP TABLE IF EXISTS {table}")
+    writers = max(1, -(-spark.sparkContext.defaultParallelism // buckets))
     bucket_id = F.pmod(F.hash(F.col(bucket_col)), F.lit(buckets))
-    salt = F.pmod(F.xxhash64(*views.columns), F.lit(4))
+    salt = F.pmod(F.xxhash64(*views.columns), F.lit(writers))
     (
-        views.repartition(partition_col, bucket_id, salt)
+        views.repartition(buckets * writers, partition_col, bucket_id * F.lit(writers) + salt)
         .write.partitionBy(partition_col)
         .bucketBy(buckets, bucket_col)
         .option("path", new_run_dir(spark, table))
