@@ -311,13 +311,13 @@ def request_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 95th percentile of request time per landing day and URI.
 
     Each percentile is an actual request time of the group, with a rank error of
-    about n/10000.
+    at most n/1000; the per-group summary stays small even for very busy URIs.
     """
     good = logs.good_lines(_lines(spark, root), ["request_uri", "request_time"])
     timed = good.where(F.col("request_time").rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$")).withColumn(
         "seconds", F.col("request_time").cast("double")
     )
-    quantiles = approx_quantiles(F.col("seconds"), [0.5, 0.95])
+    quantiles = approx_quantiles(F.col("seconds"), [0.5, 0.95], accuracy=1000)
     return (
         timed.groupBy("log_day", "request_uri")
         .agg(F.count(F.lit(1)).alias("n"), quantiles.alias("_q"))
