@@ -70,6 +70,10 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         "product_funnel": scoring.product_funnel,
         "product_status_conflicts": scoring.product_status_conflicts,
         "recommend_free_products": recommend.recommend_free_products,
+        "orders_without_status": scoring.orders_without_status,
+        "orphan_status_records": scoring.orphan_status_records,
+        "orders_for_unlisted_products": scoring.orders_for_unlisted_products,
+        "word_document_frequency": words.word_document_frequency,
         "warehouse_lookup": warehouse.warehouse_lookup,
         "warehouse_row_count": warehouse.warehouse_row_count,
         "low_key_labels": warehouse.low_key_labels,

@@ -344,3 +344,28 @@ def product_status_conflicts(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct("status").alias("statuses"),
     )
     return per_product.where(F.col("rows") > 1)
+
+
+# Data quality --------------------------------------------------------------------------
+
+
+def orders_without_status(spark: SparkSession, root: str) -> DataFrame:
+    """Free-product orders that have no status record at all (one row per order)."""
+    orders = read_table(spark, root, "free_orders").dropDuplicates(["ord_id"])
+    details = read_table(spark, root, "order_details").select("ord_id").distinct()
+    return orders.join(details, "ord_id", "left_anti").select("ord_id", "cust_id", "free_prd_id", "ord_time")
+
+
+def orphan_status_records(spark: SparkSession, root: str) -> DataFrame:
+    """Status records naming an order that the order table lacks (every such record)."""
+    details = read_table(spark, root, "order_details")
+    orders = read_table(spark, root, "free_orders").select("ord_id").distinct()
+    return details.join(orders, "ord_id", "left_anti").select("ord_id", "ord_status", "updated_at")
+
+
+def orders_for_unlisted_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products ordered but absent from the status catalog, with their number of distinct orders."""
+    orders = read_table(spark, root, "free_orders").where(F.col("free_prd_id").isNotNull())
+    catalog = broadcast_if_small(read_table(spark, root, "product_status").select("free_prd_id").distinct())
+    unlisted = orders.join(catalog, "free_prd_id", "left_anti")
+    return unlisted.groupBy("free_prd_id").agg(F.count_distinct("ord_id").alias("orders"))

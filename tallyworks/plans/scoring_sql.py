@@ -62,3 +62,19 @@ CURRENT_ORDER_STATUS = """
 SELECT ord_id, arg_max(ord_status, (updated_at, ord_status)) AS ord_status, max(updated_at) AS updated_at
 FROM order_details WHERE ord_status IS NOT NULL GROUP BY ord_id
 """
+
+ORDERS_WITHOUT_STATUS = """
+SELECT DISTINCT ord_id, cust_id, free_prd_id, ord_time FROM free_orders o
+WHERE NOT EXISTS (SELECT 1 FROM order_details d WHERE d.ord_id = o.ord_id)
+"""
+
+ORPHAN_STATUS_RECORDS = """
+SELECT ord_id, ord_status, updated_at FROM order_details d
+WHERE NOT EXISTS (SELECT 1 FROM free_orders o WHERE o.ord_id = d.ord_id)
+"""
+
+ORDERS_FOR_UNLISTED_PRODUCTS = """
+SELECT free_prd_id, CAST(count(DISTINCT ord_id) AS BIGINT) AS orders FROM free_orders o
+WHERE free_prd_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM product_status p WHERE p.free_prd_id = o.free_prd_id)
+GROUP BY free_prd_id
+"""

@@ -98,3 +98,12 @@ def approx_distinct_words(spark: SparkSession, root: str) -> DataFrame:
         F.explode(split_tokens(F.col("line"))).alias("word")
     )
     return words.agg(approx_distinct(F.col("word"), LG_K_GLOBAL).alias("words_est"))
+
+
+def word_document_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """For every word, the number of text files that contain it and its total occurrences."""
+    tokens = explode_lines(read_table(spark, root, "text_lines")).select("file_name", F.col("token").alias("word"))
+    per_file = count_by(tokens, ["word", "file_name"])
+    return per_file.groupBy("word").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("total").cast("bigint").alias("total")
+    )

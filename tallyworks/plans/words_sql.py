@@ -33,3 +33,8 @@ SELECT file_name, CAST(rank AS INTEGER) AS rank, word, total FROM (
     FROM ({TOKENS}) GROUP BY file_name, token
 ) WHERE rank <= 3
 """
+
+WORD_DOCUMENT_FREQUENCY = f"""
+SELECT token AS word, CAST(count(DISTINCT file_name) AS BIGINT) AS files, CAST(count(*) AS BIGINT) AS total
+FROM ({TOKENS}) GROUP BY token
+"""

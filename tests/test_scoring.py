@@ -18,6 +18,9 @@ CASES = [
     ("product_funnel", Q.PRODUCT_FUNNEL),
     ("product_status_conflicts", Q.PRODUCT_STATUS_CONFLICTS),
     ("merge_order_status", Q.CURRENT_ORDER_STATUS),
+    ("orders_without_status", Q.ORDERS_WITHOUT_STATUS),
+    ("orphan_status_records", Q.ORPHAN_STATUS_RECORDS),
+    ("orders_for_unlisted_products", Q.ORDERS_FOR_UNLISTED_PRODUCTS),
 ]
 
 
