@@ -51,3 +51,31 @@ def ship_code_by_value() -> None:
     import tallyworks
 
     cloudpickle.register_pickle_by_value(tallyworks)
+
+
+# Session settings for large inputs. Adaptive execution re-plans every stage from
+# measured sizes: it merges small shuffle partitions up to the advisory size,
+# splits skewed join partitions, and turns a join into a broadcast only when the
+# measured side is small. The generous initial shuffle partition count is merged
+# down at run time, so it costs little on small stages and leaves room on large
+# ones. Scan partitions are sized to about one HDFS/object-store block.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def with_scale_settings(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Apply :data:`SCALE_SETTINGS` to a session builder (before the session starts)."""
+    for key, value in SCALE_SETTINGS.items():
+        builder = builder.config(key, value)
+    return builder
