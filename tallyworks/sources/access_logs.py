@@ -194,14 +194,15 @@ def read_landed_folder(spark: SparkSession, root: str, day: str) -> DataFrame:
     """Landed lines of one day read from a folder tree ``root/<day>/*.log``.
 
     Only completed ``.log`` files match the glob; files still open (``.log.tmp``)
-    are not read. Landed files are immutable, so each physical line is one row;
-    the line number is not known from the file and is left NULL.
+    are not read. Every physical line is its own line: ``line_no`` is a position
+    id unique within the read (increasing in file order within each split), so
+    the per-position de-duplication of the reports keeps every line.
     """
     text = spark.read.text(f"{root.rstrip('/')}/{day}/*.log")
     return text.select(
         F.lit(day).alias("log_day"),
         F.col("_metadata.file_name").alias("file_name"),
-        F.lit(None).cast("bigint").alias("line_no"),
+        F.monotonically_increasing_id().alias("line_no"),
         F.lit(None).cast("timestamp").alias("arrived_at"),
         F.col("value").alias("line"),
     )

@@ -89,8 +89,13 @@ def test_landed_folder_reads_completed_files_of_the_day(spark, tmp_path):
     (day / "2024-03-06-11.2.log.tmp").write_text('{"request_uri": "/open"}\n')
     (tmp_path / "landing" / "20240307").mkdir()
     (tmp_path / "landing" / "20240307" / "x.log").write_text('{"request_uri": "/b"}\n')
-    got = sorted((r["file_name"], r["line"]) for r in read_landed_folder(spark, str(tmp_path / "landing"), "20240306").collect())
+    landed = read_landed_folder(spark, str(tmp_path / "landing"), "20240306")
+    got = sorted((r["file_name"], r["line"]) for r in landed.collect())
     assert got == [("2024-03-06-10.1.log", ""), ("2024-03-06-10.1.log", '{"request_uri": "/a"}')]
+    from tallyworks.sources.access_logs import bad_lines, good_lines
+
+    assert [r["request_uri"] for r in good_lines(landed, ["request_uri"]).collect()] == ["/a"]
+    assert [r["reason"] for r in bad_lines(landed).collect()] == ["empty"]
     assert read_text_lines(spark, str(day / "*.log")).count() == 2
     with pytest.raises(Exception):
         read_landed_folder(spark, str(tmp_path / "landing"), "20240308").collect()
