@@ -2,8 +2,10 @@
 
 Every report reads only completed ``.log`` files (the day filter and the file
 suffix reach the Parquet scan as pushed filters), parses each line once with a
-declared schema, counts a re-delivered line once by its (file, line number)
-position, and leaves unusable lines to :func:`quarantine_bad_log_lines`.
+declared schema, and counts a re-delivered line once by its (file, line number)
+position. Unusable lines are left out of every report; the rankings of a day and
+the typed tables also write them, with their reason, to a quarantine folder, and
+:func:`quarantine_bad_log_lines` lists them for all days.
 """
 
 from __future__ import annotations
@@ -138,8 +140,8 @@ def access_log_report(
 ) -> DataFrame:
     """One day's report: the typed table is written out, the top k URIs come back as one JSON array.
 
-    The ranking is computed from the written typed table, so the lines are parsed
-    once for both outputs.
+    The ranking is computed from the written typed table rather than by parsing
+    the day's lines again.
     """
     typed = normalize_access_log(spark, root, day, out_dir, quarantine_dir)
     ranking = top_k_frequent(typed.select(F.col("requestUri").alias("request_uri")), "request_uri", k)
