@@ -11,7 +11,7 @@ the typed tables also write them, with their reason, to a quarantine folder, and
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.timefmt import parse_access_time, utc_day_text, utc_hour
@@ -41,6 +41,20 @@ def _set_aside(spark: SparkSession, lines: DataFrame, day: str | None, quarantin
     return quarantine_dir
 
 
+def _set_aside_day(spark: SparkSession, lines: DataFrame, day: str, quarantine_dir: str | None) -> None:
+    """Set the day's unusable lines aside, failing when nothing was landed for the day.
+
+    The day's rows are counted while the quarantine is written (an observed
+    metric of the same job), so checking for a missing day costs no extra scan.
+    """
+    landed = Observation(f"landed_{day}")
+    day_lines = lines.where(F.col("log_day") == F.lit(day)).observe(landed, F.count(F.lit(1)).alias("rows"))
+    quarantine_dir = quarantine_dir or new_run_dir(spark, f"access_log_bad_{day}")
+    write_parquet_new(logs.bad_lines(day_lines, day), quarantine_dir)
+    if landed.get["rows"] == 0:
+        raise FileNotFoundError(f"no landed access-log folder for day {day}")
+
+
 # Rankings of one day -------------------------------------------------------------
 
 
@@ -58,8 +72,7 @@ def top_uris(
     written to ``quarantine_dir`` (a fresh folder by default).
     """
     lines = _lines(spark, root)
-    logs.require_day(lines, day)
-    _set_aside(spark, lines, day, quarantine_dir)
+    _set_aside_day(spark, lines, day, quarantine_dir)
     good = logs.good_lines(lines, ["request_uri"], day, keep=())
     return top_k_frequent(good, "request_uri", k)
 
@@ -78,8 +91,7 @@ def top_404_uris(
     lines of the day are written to ``quarantine_dir`` (a fresh folder by default).
     """
     lines = _lines(spark, root)
-    logs.require_day(lines, day)
-    _set_aside(spark, lines, day, quarantine_dir)
+    _set_aside_day(spark, lines, day, quarantine_dir)
     good = logs.good_lines(lines, ["request_uri", "status"], day, keep=())
     return top_k_frequent(good.where(logs.status_is(status)), "request_uri", k)
 
