@@ -70,12 +70,11 @@ def test_every_line_is_good_or_quarantined(spark, sf001):
 
 def test_approx_distinct_clients_within_bound(spark, sf001):
     est = {r[0]: r[1] for r in A.approx_distinct_clients_per_uri(spark, sf001).collect()}
-    _, exact = duckdb_rows(sf001, Q.URI_DAILY_TRAFFIC.replace(
-        "SELECT log_day, request_uri,", "SELECT request_uri, count(DISTINCT remote_addr) AS c, ").split("FROM good GROUP BY")[0]
-        + "FROM good GROUP BY request_uri")
+    _, exact = duckdb_rows(sf001, Q.GOOD_LINES + "SELECT request_uri, count(DISTINCT remote_addr) FROM good GROUP BY 1")
     assert len(est) == len(exact)
-    for uri, c, *_ in exact:
-        assert abs(est[uri] - c) <= 0.05 * c
+    for uri, clients in exact:
+        assert abs(est[uri] - clients) <= 0.05 * clients
+        assert (est[uri] == 0) == (clients == 0)
 
 
 def test_approx_top_uris_bounds(spark, sf001):
