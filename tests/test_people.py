@@ -100,3 +100,10 @@ def test_bad_lines_set_aside_with_reason(spark, sf001, tmp_path):
     jq = str(tmp_path / "bad_json")
     P.parse_people_json(spark, sf001, quarantine_dir=jq).collect()
     assert spark.read.parquet(jq).count() >= 1
+
+
+def test_global_view_is_replaced(spark, sf001, odd):
+    first = P.people_global_view(spark, odd, view="people_twice").count()
+    second = P.people_global_view(spark, sf001, view="people_twice")
+    assert second.count() == spark.newSession().table("global_temp.people_twice").count()
+    assert first != second.count() or first > 0

@@ -48,3 +48,14 @@ def test_conform_fails_on_missing_or_bad_column(spark):
 def test_conform_matches_by_name_not_position(spark):
     df = spark.createDataFrame([(10, "b")], "salary long, name string")
     assert tuple(S.conform(df, S.EMPLOYEE).first()) == ("b", 10)
+
+
+def test_average_of_no_rows_is_null(spark):
+    from pyspark.sql import functions as F
+
+    from tallyworks.operators.aggregates import average
+
+    empty = spark.createDataFrame([], "salary long")
+    assert empty.agg(average(F.col("salary"))).first()[0] is None
+    nulls = spark.createDataFrame([(None,), (None,)], "salary long")
+    assert nulls.agg(average(F.col("salary"))).first()[0] is None
