@@ -10,6 +10,9 @@ from tallyworks.operators.aggregates import AVERAGE_OF_LONGS, average, run_aggre
 from tallyworks.session import new_run_dir
 from tallyworks.sources.tables import read_table, table_path
 
+# Text that never occurs in a field, so that only unquoted empty fields read as NULL.
+NO_NULL_TEXT = "\u0000"
+
 # The declared salary record: both fields nullable, in this order.
 EMPLOYEE = T.StructType([T.StructField("name", T.StringType()), T.StructField("salary", T.LongType())])
 
@@ -42,12 +45,22 @@ def csv_round_trip(spark: SparkSession, root: str, out_dir: str | None = None) -
     """Write salary records as ``;``-separated CSV with a header line and read them back typed.
 
     The header names the columns on reading; the declared record type gives the
-    types, so there is no inference pass over the files.
+    types, so there is no inference pass over the files. NULL is written as an
+    empty field and an empty text as ``""``; reading keeps the two apart.
     """
     out_dir = out_dir or new_run_dir(spark, "employees_csv")
     employees = conform(read_table(spark, root, "employees"), EMPLOYEE)
     employees.write.mode("errorifexists").csv(out_dir, sep=";", header=True)
-    return spark.read.csv(out_dir, sep=";", header=True, schema=EMPLOYEE, enforceSchema=False)
+    return spark.read.csv(
+        out_dir,
+        sep=";",
+        header=True,
+        schema=EMPLOYEE,
+        enforceSchema=False,
+        # An unquoted empty field is NULL; a quoted empty field ("") is empty text.
+        nullValue=NO_NULL_TEXT,
+        emptyValue="",
+    )
 
 
 def sql_on_files(spark: SparkSession, root: str, min_salary: int = 5000) -> DataFrame:

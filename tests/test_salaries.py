@@ -59,3 +59,14 @@ def test_average_of_no_rows_is_null(spark):
     assert empty.agg(average(F.col("salary"))).first()[0] is None
     nulls = spark.createDataFrame([(None,), (None,)], "salary long")
     assert nulls.agg(average(F.col("salary"))).first()[0] is None
+
+
+def test_csv_round_trip_keeps_odd_names(spark, tmp_path):
+    # Made-up salary rows for the test, with separators, quotes, an empty name and NULLs.
+    rows = [("a;b", 1), ('say "hi"', 2), ("", 3), (None, 4), ("plain", None), ("ünï", 5)]
+    root = tmp_path / "emp"
+    spark.createDataFrame(rows, "name string, salary long").write.parquet(str(root / "employees.parquet"))
+    back = S.csv_round_trip(spark, str(root), out_dir=str(tmp_path / "csv"))
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+    header = next(p for p in (tmp_path / "csv").iterdir() if p.name.startswith("part-")).read_text().splitlines()[0]
+    assert header == "name;salary"
