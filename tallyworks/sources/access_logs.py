@@ -198,7 +198,7 @@ def read_landed_folder(spark: SparkSession, root: str, day: str) -> DataFrame:
     id unique within the read (increasing in file order within each split), so
     the per-position de-duplication of the reports keeps every line.
     """
-    text = spark.read.text(f"{root.rstrip('/')}/{day}/*.log")
+    text = spark.read.option("lineSep", "\n").text(f"{root.rstrip('/')}/{day}/*.log")
     return text.select(
         F.lit(day).alias("log_day"),
         F.col("_metadata.file_name").alias("file_name"),

@@ -60,7 +60,9 @@ def land_access_lines(
 def read_landed(spark: SparkSession, out_dir: str) -> DataFrame:
     """The landed lines with their folders: ``dt``, ``hr`` (both text) and ``line``.
 
-    Only files the sink committed are read, through the sink's own log.
+    Only files the sink committed are read, through the sink's own log. Lines are
+    split on line feeds only, as the sink writes them, so a carriage return inside
+    a line stays part of it.
     """
-    landed = spark.read.schema("value STRING, dt STRING, hr STRING").text(out_dir)
+    landed = spark.read.schema("value STRING, dt STRING, hr STRING").option("lineSep", "\n").text(out_dir)
     return landed.select("dt", "hr", F.col("value").alias("line"))

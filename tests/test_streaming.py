@@ -137,3 +137,12 @@ def test_raw_line_stream_reads_rotated_files_once(spark, tmp_path):
     run()
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     assert got == [("a.log", "l1"), ("a.log", "l2"), ("c.log", "l3")]
+
+
+def test_landing_keeps_carriage_returns_inside_lines(spark, tmp_path):
+    rows = [("20240301", "a.log", 1, T0, "x\ry"), ("20240301", "a.log", 2, T0, "z")]
+    incoming = str(tmp_path / "in")
+    spark.createDataFrame(rows, LANDED_SCHEMA).coalesce(1).write.parquet(f"{incoming}/batch-0")
+    out = str(tmp_path / "out")
+    run_to_end(landing.land_access_lines(access_line_stream(spark, incoming), out, str(tmp_path / "cp")))
+    assert sorted(r["line"] for r in landing.read_landed(spark, out).collect()) == ["x\ry", "z"]

@@ -94,3 +94,15 @@ def test_approx_distinct_words_within_two_percent(spark, sf001):
     est = W.approx_distinct_words(spark, sf001).first()[0]
     _, exact = duckdb_rows(sf001, f"SELECT count(DISTINCT token) FROM ({Q.TOKENS})")
     assert abs(est - exact[0][0]) <= 0.02 * exact[0][0]
+
+
+def test_ranking_file_lines_keep_carriage_returns(spark, tmp_path):
+    from tallyworks.sources.text import read_text_lines
+
+    root = tmp_path / "t"
+    rows = [("f", 1, "zovo\r zovo\r a"), ("f", 2, "zovo\r b")]
+    spark.createDataFrame(rows, "file_name string, line_no long, line string").write.parquet(str(root / "text_lines.parquet"))
+    run_time = dt.datetime(2024, 1, 2, 3, 4, 5)
+    W.top_words(spark, str(root), k=2, run_time=run_time, out_root=str(tmp_path / "out"))
+    lines = [r["line"] for r in read_text_lines(spark, str(tmp_path / "out" / "20240102_030405"), line_sep="\n").collect()]
+    assert lines == ["(3,zovo\r)", "(1,a)"]
