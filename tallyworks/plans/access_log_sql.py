@@ -179,3 +179,41 @@ SELECT log_day, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT (file_name
     CAST(count(*) - count(DISTINCT (file_name, line_no)) AS BIGINT) AS redelivered
 FROM access_lines WHERE file_name LIKE '%.log' GROUP BY log_day
 """
+
+# Lines of completed files, once per position, with their arrival time.
+LANDED_ONCE = """
+WITH landed AS (
+    SELECT file_name, line_no, any_value(arrived_at) AS arrived_at, any_value(line) AS line
+    FROM access_lines WHERE NOT file_name LIKE '%.log.tmp'
+    GROUP BY file_name, line_no
+)
+"""
+
+LANDED_BY_ARRIVAL_HOUR = LANDED_ONCE + """
+SELECT strftime(timezone('UTC', arrived_at), '%Y%m%d') AS dt, strftime(timezone('UTC', arrived_at), '%H') AS hr, line
+FROM landed
+"""
+
+URI_TOTALS = GOOD_LINES + "SELECT request_uri, CAST(count(*) AS BIGINT) AS total FROM good GROUP BY request_uri"
+
+NOT_FOUND_BY_HOUR_WITHIN_48H = """
+WITH landed AS (
+    SELECT file_name, line_no, any_value(arrived_at) AS arrived_at, any_value(line) AS line
+    FROM access_lines WHERE file_name LIKE '%.log'
+    GROUP BY file_name, line_no
+),
+good AS (
+    SELECT arrived_at, try_strptime(line ->> '$.time_local', '%d/%b/%Y:%H:%M:%S %z') AS ts,
+        CASE
+            WHEN json_type(line -> '$.status') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(line ->> '$.status' AS BIGINT)
+            WHEN json_type(line -> '$.status') = 'VARCHAR' AND regexp_full_match(line ->> '$.status', '[+-]?[0-9]+')
+                THEN TRY_CAST(line ->> '$.status' AS BIGINT)
+        END AS status
+    FROM landed
+    WHERE json_valid(line) AND json_type(line) = 'OBJECT' AND json_type(line -> '$.request_uri') = 'VARCHAR'
+)
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', ts))) AS hour, CAST(count(*) AS BIGINT) AS not_found
+FROM good
+WHERE ts IS NOT NULL AND status = 404 AND arrived_at <= ts + INTERVAL 48 HOUR
+GROUP BY ALL
+"""

@@ -66,3 +66,7 @@ BAD_PERSON_LINES = PERSON_LINES + "SELECT file_name, line_no, line, reason FROM
 PEOPLE_AGED_25_TO_35 = PERSON_LINES + "SELECT f2 AS name FROM checked WHERE reason IS NULL AND age BETWEEN 25 AND 35"
 PERSON_FIELDS_AS_TEXT = PERSON_LINES + "SELECT f1 AS id, f2 AS name, f3 AS age FROM checked WHERE n >= 3"
 PEOPLE_VIEW = PERSON_LINES + "SELECT id, f2 AS name, age FROM checked WHERE reason IS NULL"
+
+PERSON_NAMES = PERSON_LINES + "SELECT f2 AS name FROM checked WHERE reason IS NULL"
+# Names stored in a CHAR(40) column come back right-padded with spaces.
+PEOPLE_WITH_CHAR_NAMES = PERSON_LINES + "SELECT id, rpad(f2, 40, ' ') AS name, age FROM checked WHERE reason IS NULL"

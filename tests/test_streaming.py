@@ -146,3 +146,32 @@ def test_landing_keeps_carriage_returns_inside_lines(spark, tmp_path):
     out = str(tmp_path / "out")
     run_to_end(landing.land_access_lines(access_line_stream(spark, incoming), out, str(tmp_path / "cp")))
     assert sorted(r["line"] for r in landing.read_landed(spark, out).collect()) == ["x\ry", "z"]
+
+
+@pytest.mark.parametrize(
+    "start,read,sql",
+    [
+        ("land", "landed", "LANDED_BY_ARRIVAL_HOUR"),
+        ("uris", "uri_counts", "URI_TOTALS"),
+        ("not_found", "not_found", "NOT_FOUND_BY_HOUR_WITHIN_48H"),
+    ],
+)
+def test_streams_over_whole_table_equal_batch_statement(spark, odd, tmp_path, start, read, sql):
+    from tallyworks.plans import access_log_sql as Q
+    from tests.helpers import assert_same_rows
+
+    incoming = str(tmp_path / "in")
+    lines = spark.read.parquet(f"{odd}/access_lines.parquet")
+    lines.write.parquet(f"{incoming}/batch-0")
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    stream = access_line_stream(spark, incoming)
+    if start == "land":
+        run_to_end(landing.land_access_lines(stream, out, cp))
+        result = landing.read_landed(spark, out)
+    elif start == "uris":
+        run_to_end(counts.count_uris(stream, out, cp))
+        result = counts.read_uri_counts(spark, out)
+    else:
+        run_to_end(counts.count_not_found_by_hour(stream, out, cp))
+        result = counts.read_not_found_by_hour(spark, out)
+    assert_same_rows(result, odd, getattr(Q, sql))
