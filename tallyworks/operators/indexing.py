@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.session import checkpoint_ready
+
 # monotonically_increasing_id puts the partition number in the upper 31 bits and
 # the row position inside the partition in the lower 33 bits.
 _ROW_BITS = 33
@@ -17,6 +19,7 @@ def dense_index(df: DataFrame, col: str, index_col: str = "idx") -> DataFrame:
     partitions before them; only one count per partition reaches the driver. The
     mapping is checkpointed, so every later use sees the same ids.
     """
+    checkpoint_ready(df.sparkSession)
     values = df.select(col).where(F.col(col).isNotNull()).distinct()
     numbered = values.select(
         col,

@@ -10,7 +10,6 @@ the typed tables also write them, with their reason, to a quarantine folder, and
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ from tallyworks.functions.timefmt import parse_access_time, utc_day_text, utc_ho
 from tallyworks.operators.aggregates import hit_rate
 from tallyworks.operators.ranking import count_by, ranked_json, top_k, top_k_frequent
 from tallyworks.operators.sketches import LG_K_GROUPED, approx_distinct, approx_quantiles
-from tallyworks.session import new_run_dir
+from tallyworks.session import checkpoint_ready, new_run_dir
 from tallyworks.sinks import replace_partitions, write_parquet_new
 from tallyworks.sources import access_logs as logs
 from tallyworks.sources.tables import read_table
@@ -311,12 +310,13 @@ def approx_top_uris(spark: SparkSession, root: str, share: float = 0.01) -> Data
     """Heavy-hitter URIs: every URI with at least ``share`` of the good lines, with its count.
 
     Counts come from a partial-and-final hash aggregate, so the reported counts are
-    exact (well inside any heavy-hitter error bound). The per-URI counts are kept
-    (memory, spilling to disk) so that the total number of good lines, their sum,
-    and the filter read them without parsing the lines again.
+    exact (well inside any heavy-hitter error bound). The per-URI counts are
+    checkpointed to the shared folder once, so the total number of good lines
+    (their sum) and the filter read them without parsing the lines again.
     """
     good = logs.good_lines(_lines(spark, root), ["request_uri"], keep=())
-    counts = count_by(good, ["request_uri"], "total_est").persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_ready(spark)
+    counts = count_by(good, ["request_uri"], "total_est").checkpoint(eager=True)
     n = counts.agg(F.sum("total_est")).first()[0] or 0
     return counts.where(F.col("total_est") >= F.lit(share * n)).select("request_uri", "total_est")
 

@@ -79,3 +79,8 @@ def with_scale_settings(builder: SparkSession.Builder) -> SparkSession.Builder:
     for key, value in SCALE_SETTINGS.items():
         builder = builder.config(key, value)
     return builder
+
+
+def checkpoint_ready(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint`` writes to a shared folder; returns that folder."""
+    return shared_work_dir(spark)
