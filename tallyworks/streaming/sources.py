@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyworks.session import checkpoint_ready
 from tallyworks.sources.access_logs import LANDED_SCHEMA
 
 # How long a re-delivered copy of a line may trail the original, in arrival time,
@@ -81,8 +83,15 @@ class UpsertLog:
     overwriting that folder, so a micro-batch that is run again after a failure
     writes the same files. The current table is, per key, the row of the latest
     micro-batch.
+
+    :meth:`compact` writes the current table as a snapshot under
+    ``_snapshots/upto=<n>``; later reads take the newest snapshot plus only the
+    micro-batch folders after it (pruned by ``batch_id``), so reading stays
+    proportional to the table, not to its whole history. Nothing is deleted.
     """
 
+    SNAPSHOTS = "_snapshots"
+
     def __init__(self, table_dir: str, keys: Sequence[str], values: Sequence[str]):
         self.table_dir = table_dir.rstrip("/")
         self.keys = list(keys)
@@ -91,8 +100,43 @@ class UpsertLog:
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.select(*self.keys, *self.values).write.mode("overwrite").parquet(f"{self.table_dir}/batch_id={batch_id}")
 
+    def _latest_snapshot(self, spark: SparkSession, schema: str) -> tuple[DataFrame | None, int]:
+        root = f"{self.table_dir}/{self.SNAPSHOTS}"
+        try:
+            snapshots = spark.read.schema(f"{schema}, upto BIGINT").parquet(root)
+            upto = snapshots.select("upto").agg(F.max("upto")).first()[0]
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None, -1
+        if upto is None:
+            return None, -1
+        return snapshots.where(F.col("upto") == F.lit(upto)).drop("upto"), int(upto)
+
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The current table: the latest row of every key."""
+        base, upto = self._latest_snapshot(spark, schema)
         log = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(self.table_dir)
-        latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*self.values), F.col("batch_id")).alias("_v"))
+        rows = log.where(F.col("batch_id") > F.lit(upto))
+        if base is not None:
+            rows = base.withColumn("batch_id", F.lit(upto).cast("bigint")).unionByName(rows)
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*self.values), F.col("batch_id")).alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in self.values])
+
+    def compact(self, spark: SparkSession, schema: str) -> int:
+        """Write the current table as a snapshot up to the newest micro-batch; returns that batch id.
+
+        Run it between micro-batches (for example from the job that reads the
+        table); a snapshot that already exists for the same batch is rewritten
+        with the same rows.
+        """
+        log = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(self.table_dir)
+        newest = log.select("batch_id").agg(F.max("batch_id")).first()[0]
+        if newest is None:
+            return -1
+        # The snapshot is computed once into the checkpoint folder, so writing it
+        # never reads from the folder it replaces.
+        checkpoint_ready(spark)
+        current = self.read(spark, schema).checkpoint(eager=True)
+        current.write.mode("overwrite").parquet(f"{self.table_dir}/{self.SNAPSHOTS}/upto={newest}")
+        return int(newest)

@@ -175,3 +175,19 @@ def test_streams_over_whole_table_equal_batch_statement(spark, odd, tmp_path, st
         run_to_end(counts.count_not_found_by_hour(stream, out, cp))
         result = counts.read_not_found_by_hour(spark, out)
     assert_same_rows(result, odd, getattr(Q, sql))
+
+
+def test_compacted_upsert_log_reads_the_same(spark, tmp_path):
+    from tallyworks.streaming.sources import UpsertLog
+
+    log = UpsertLog(str(tmp_path / "t"), ["k"], ["v"])
+    schema = "k STRING, v BIGINT"
+    log.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    log.write_batch(spark.createDataFrame([("a", 2)], schema), 1)
+    before = sorted(map(tuple, log.read(spark, schema).collect()))
+    assert log.compact(spark, schema) == 1
+    assert sorted(map(tuple, log.read(spark, schema).collect())) == before == [("a", 2), ("b", 1)]
+    log.write_batch(spark.createDataFrame([("b", 5), ("c", 1)], schema), 2)
+    assert sorted(map(tuple, log.read(spark, schema).collect())) == [("a", 2), ("b", 5), ("c", 1)]
+    plan = log.read(spark, schema)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan
