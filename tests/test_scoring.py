@@ -93,3 +93,21 @@ def test_status_merge_replay_changes_nothing(spark, tmp_path):
     S.merge_status_batch(spark, table, batch1)
     assert sorted(map(tuple, S.read_status_table(spark, table).collect())) == first
     assert first == [(1, 2, t + dt.timedelta(hours=1)), (2, 2, t), (3, 4, t)]
+
+
+def test_scores_read_only_the_day_folder_of_partitioned_views(spark, sf001, tmp_path):
+    root = tmp_path / "lake"
+    for name in ("free_orders", "order_details", "product_status"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(str(root / f"{name}.parquet"))
+    views = spark.read.parquet(f"{sf001}/detail_page_views.parquet")
+    views.write.partitionBy("dt").parquet(str(root / "detail_page_views.parquet"))
+    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
+    try:
+        run_time = dt.datetime(2024, 3, 7)
+        result = S.interest_scores(spark, str(root), run_time=run_time)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(dt" in plan
+        expected = S.interest_scores(spark, sf001, run_time=run_time)
+        assert sorted(map(tuple, result.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "true")
