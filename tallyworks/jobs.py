@@ -36,6 +36,7 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         "request_time_percentiles": access_log.request_time_percentiles,
         "bad_line_summary": access_log.bad_line_summary,
         "redelivery_report": access_log.redelivery_report,
+        "daily_new_clients": access_log.daily_new_clients,
         "top_words": words.top_words,
         "word_counts": words.word_counts,
         "explode_tokens": words.explode_tokens,

@@ -364,3 +364,15 @@ def redelivery_report(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         (F.sum("copies") - F.count(F.lit(1))).cast("bigint").alias("redelivered"),
     )
+
+
+def daily_new_clients(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing day, the client addresses seen for the first time that day.
+
+    Each address's first day is a minimum per address (combined inside each task
+    before the shuffle, so a very busy client is one row), then first days are
+    counted per day.
+    """
+    good = logs.good_lines(_lines(spark, root), ["remote_addr"])
+    first = good.where(F.col("remote_addr").isNotNull()).groupBy("remote_addr").agg(F.min("log_day").alias("log_day"))
+    return count_by(first, ["log_day"], "new_clients")

@@ -217,3 +217,9 @@ FROM good
 WHERE ts IS NOT NULL AND status = 404 AND arrived_at <= ts + INTERVAL 48 HOUR
 GROUP BY ALL
 """
+
+DAILY_NEW_CLIENTS = GOOD_LINES + """
+SELECT log_day, CAST(count(*) AS BIGINT) AS new_clients
+FROM (SELECT remote_addr, min(log_day) AS log_day FROM good WHERE remote_addr IS NOT NULL GROUP BY remote_addr)
+GROUP BY log_day
+"""

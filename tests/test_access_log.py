@@ -28,6 +28,7 @@ EXACT = [
     ("compact_logs_to_table", Q.COMPACTED_TABLE, False),
     ("bad_line_summary", Q.BAD_LINE_SUMMARY, False),
     ("redelivery_report", Q.REDELIVERY_REPORT, False),
+    ("daily_new_clients", Q.DAILY_NEW_CLIENTS, False),
 ]
 
 

@@ -113,3 +113,16 @@ def test_hot_customer_spread_over_writers(spark, tmp_path):
     hot_bucket = spark.createDataFrame([(7,)], "c long").select(F.pmod(F.hash("c"), F.lit(42))).first()[0]
     files = [f for f in os.listdir(tmp_path / "hot") if f.endswith(".parquet") and f"_{hot_bucket:05d}." in f]
     assert 1 < len(files) <= 4
+
+
+def test_views_bucketed_inside_day_folders(spark, sf001):
+    L.write_partitioned_bucketed_views(spark, sf001, table="views_pb")
+    location = spark.sql("DESCRIBE TABLE EXTENDED views_pb").where("col_name = 'Location'").first()[1]
+    root = location.removeprefix("file:")
+    days = sorted(d for d in os.listdir(root) if d.startswith("dt="))
+    assert "dt=20240306" in days
+    for day in days:
+        buckets = {f.split("_")[-1].split(".")[0] for f in os.listdir(os.path.join(root, day)) if f.endswith(".parquet")}
+        assert 0 < len(buckets) <= 42
+    detail = {r[0]: r[1] for r in spark.sql("DESCRIBE TABLE EXTENDED views_pb").collect()}
+    assert detail["Num Buckets"] == "42"
