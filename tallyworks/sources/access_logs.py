@@ -184,12 +184,6 @@ def typed_field_names() -> list[str]:
     return [name for name in LOG_FIELDS if name != DROPPED_FIELD]
 
 
-def require_day(lines: DataFrame, day: str) -> None:
-    """Fail when nothing at all was landed for ``day`` (a missing day folder)."""
-    if lines.where(F.col("log_day") == F.lit(day)).select("log_day").isEmpty():
-        raise FileNotFoundError(f"no landed access-log folder for day {day}")
-
-
 def read_landed_folder(spark: SparkSession, root: str, day: str) -> DataFrame:
     """Landed lines of one day read from a folder tree ``root/<day>/*.log``.
 
