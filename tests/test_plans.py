@@ -62,3 +62,18 @@ def test_per_file_ranking_limits_before_shuffle(spark, sf001):
     df = words.top_words_per_file(spark, sf001)
     df.collect()
     assert "WindowGroupLimit" in plan_of(df) and "Partial" in plan_of(df)
+
+
+def test_hot_copies_combined_before_shuffle(spark, tmp_path):
+    # Made-up landed lines for the test: a third of all rows are copies of one line.
+    hot = ("20240306", "a.log", 1, None, '{"request_uri": "/hot", "status": 404}')
+    rows = [hot] * 3000 + [("20240306", "b.log", i, None, '{"request_uri": "/u%d"}' % (i % 7)) for i in range(6000)]
+    root = tmp_path / "lake"
+    spark.createDataFrame(rows, "log_day string, file_name string, line_no long, arrived_at timestamp, line string") \
+        .repartition(8).write.parquet(str(root / "access_lines.parquet"))
+    ranking = access_log.top_uris(spark, str(root), quarantine_dir=str(tmp_path / "bad"))
+    got = {r["request_uri"]: r["total"] for r in ranking.collect()}
+    assert got["/hot"] == 1 and sum(got.values()) == 6001
+    plan = plan_of(access_log.uri_daily_traffic(spark, str(root)))
+    dedup_side = plan.split("Exchange hashpartitioning(file_name")[1]
+    assert "partial_first" in dedup_side or "HashAggregate" in dedup_side
