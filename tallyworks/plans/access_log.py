@@ -218,9 +218,10 @@ def sampled_share_404(
     A line is sampled when a seeded hash of its (file, line number) position falls
     below ``fraction``: every line is drawn independently, copies of a line get
     the same draw, and the same seed gives the same sample whatever the
-    partitioning. Sampling happens before the de-duplicating shuffle.
+    partitioning. The draw is taken right after the scan, so only sampled lines
+    are parsed and shuffled.
     """
-    lines = logs.completed_lines(_lines(spark, root))
+    lines = _lines(spark, root)
     draw = F.abs(F.xxhash64(F.col("file_name"), F.col("line_no"), F.lit(seed)) % F.lit(1 << 40)) / F.lit(float(1 << 40))
     sampled = logs.good_lines(lines.where(draw < F.lit(fraction)), ["status"], keep=())
     return sampled.agg(F.count(F.lit(1)).alias("sampled"), hit_rate(logs.status_is(status), scale).alias("share"))
