@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tallyworks.jobs import all_jobs
 from tallyworks.operators.aggregates import AVERAGE_OF_LONGS
