@@ -377,3 +377,22 @@ def daily_new_clients(spark: SparkSession, root: str) -> DataFrame:
     good = logs.good_lines(_lines(spark, root), ["remote_addr"])
     first = good.where(F.col("remote_addr").isNotNull()).groupBy("remote_addr").agg(F.min("log_day").alias("log_day"))
     return count_by(first, ["log_day"], "new_clients")
+
+
+# Straight from landed files --------------------------------------------------------------
+
+
+def top_uris_of_landed_files(
+    spark: SparkSession, landing_root: str, day: str, k: int = 10, status: int | None = None
+) -> DataFrame:
+    """The k most requested URIs (or, with ``status``, those most often answered it) of a day,
+    read straight from the landed files ``landing_root/<day>/*.log``.
+
+    A missing day folder fails the job, as the file listing finds no path.
+    """
+    lines = logs.read_landed_folder(spark, landing_root, day)
+    fields = ["request_uri"] if status is None else ["request_uri", "status"]
+    good = logs.good_lines(lines, fields, day, keep=())
+    if status is not None:
+        good = good.where(logs.status_is(status))
+    return top_k_frequent(good, "request_uri", k)

@@ -17,6 +17,7 @@ from tallyworks.sinks import write_parquet_new
 from tallyworks.sources.delimited import bad_person_lines, named_text_fields, person_records
 from tallyworks.sources.people_json import parse_people, readable_people
 from tallyworks.sources.tables import read_table
+from tallyworks.sources.text import read_text_lines
 
 # JSON Lines people ----------------------------------------------------------------
 
@@ -130,3 +131,23 @@ def people_global_view(spark: SparkSession, root: str, view: str = "people") ->
     person_records(_person_lines(spark, root)).select("id", "name", "age").createOrReplaceGlobalTempView(view)
     database = spark.conf.get("spark.sql.globalTempDatabase", "global_temp")
     return spark.newSession().table(f"{database}.{view}")
+
+
+# Straight from files ---------------------------------------------------------------------
+
+
+def person_records_in_files(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+    """Typed person records (``id``, ``name``, ``age``) from comma-separated text files at ``path``."""
+    return person_records(read_text_lines(spark, path), strict).select("id", "name", "age")
+
+
+def people_in_age_range_in_files(spark: SparkSession, path: str, lo: int = 25, hi: int = 35) -> DataFrame:
+    """Names of people aged ``lo`` to ``hi`` from comma-separated text files, queried over a view."""
+    view = unique_name("person")
+    person_records(read_text_lines(spark, path)).createOrReplaceTempView(view)
+    return spark.sql(f"SELECT name FROM {view} WHERE age BETWEEN :lo AND :hi", args={"lo": lo, "hi": hi})
+
+
+def people_in_json_files(spark: SparkSession, path: str) -> DataFrame:
+    """Readable person records (``name``, ``age``, ``address``) from JSON Lines files at ``path``."""
+    return readable_people(read_text_lines(spark, path, line_sep="\n"))

@@ -17,6 +17,7 @@ from tallyworks.functions.text import null_as_text
 from tallyworks.session import new_run_dir, unique_name
 from tallyworks.sources.files import parse_kv_lines
 from tallyworks.sources.tables import read_table
+from tallyworks.sources.text import read_text_lines
 
 LOG = logging.getLogger(__name__)
 
@@ -72,6 +73,13 @@ def load_warehouse(spark: SparkSession, root: str, table: str | None = None, loc
     return Warehouse(spark, table)
 
 
+def load_warehouse_file(spark: SparkSession, path: str, table: str, location: str | None = None) -> Warehouse:
+    """Create the table if absent and load a key/value data file (``key<U+0001>value`` lines) into it."""
+    create_kv_table(spark, table, location or new_run_dir(spark, table))
+    load_kv_lines(spark, table, read_text_lines(spark, path, line_sep="\n"))
+    return Warehouse(spark, table)
+
+
 def warehouse_lookup(spark: SparkSession, root: str, label_limit: int = 10) -> DataFrame:
     """Create and load the table, count it, label low keys, and join it with records keyed 1 to 99.
 

@@ -20,6 +20,7 @@ from tallyworks.operators.sketches import LG_K_GLOBAL, approx_distinct
 from tallyworks.session import new_run_dir
 from tallyworks.sinks import write_single_text_file
 from tallyworks.sources.tables import read_table
+from tallyworks.sources.text import read_text_lines
 
 
 def explode_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -107,3 +108,20 @@ def word_document_frequency(spark: SparkSession, root: str) -> DataFrame:
     return per_file.groupBy("word").agg(
         F.count(F.lit(1)).alias("files"), F.sum("total").cast("bigint").alias("total")
     )
+
+
+def top_words_in_files(
+    spark: SparkSession,
+    path: str,
+    k: int = 10,
+    run_time: datetime | None = None,
+    out_root: str | None = None,
+    line_sep: str | None = None,
+) -> DataFrame:
+    """:func:`top_words` over plain text files at ``path`` (a file, folder or glob)."""
+    run_time = run_time or datetime.now(timezone.utc)
+    out_root = out_root or new_run_dir(spark, "word_ranking")
+    ranking = _collect_ranking(spark, rank_words(count_words(read_text_lines(spark, path, line_sep)), k))
+    lines = ranking.select(F.format_string("(%d,%s)", "total", "word").alias("value"))
+    write_single_text_file(lines, f"{out_root.rstrip('/')}/{run_stamp(run_time)}")
+    return ranking
