@@ -66,3 +66,24 @@ def read_landed(spark: SparkSession, out_dir: str) -> DataFrame:
     """
     landed = spark.read.schema("value STRING, dt STRING, hr STRING").option("lineSep", "\n").text(out_dir)
     return landed.select("dt", "hr", F.col("value").alias("line"))
+
+
+def landed_as_lines(spark: SparkSession, out_dir: str, day: str | None = None) -> DataFrame:
+    """The landed lines in the shape the access-log reports read (``log_day``, ``file_name``,
+    ``line_no``, ``arrived_at``, ``line``), optionally of one arrival day.
+
+    The day filter prunes the ``dt=`` folders. Every landed line is its own line
+    (copies were dropped while landing), so ``line_no`` is a position id unique
+    within the read; ``file_name`` is ``<hr>/<landed file>`` so it ends in ``.log``
+    like a completed collector file.
+    """
+    landed = spark.read.schema("value STRING, dt STRING, hr STRING").option("lineSep", "\n").text(out_dir)
+    if day is not None:
+        landed = landed.where(F.col("dt") == F.lit(day))
+    return landed.select(
+        F.col("dt").alias("log_day"),
+        F.concat(F.col("hr"), F.lit("/"), F.col("_metadata.file_name"), F.lit(".log")).alias("file_name"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.lit(None).cast("timestamp").alias("arrived_at"),
+        F.col("value").alias("line"),
+    )

@@ -191,3 +191,21 @@ def test_compacted_upsert_log_reads_the_same(spark, tmp_path):
     assert sorted(map(tuple, log.read(spark, schema).collect())) == [("a", 2), ("b", 5), ("c", 1)]
     plan = log.read(spark, schema)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan
+
+
+def test_reports_run_on_landed_output(spark, odd, tmp_path):
+    from tallyworks.operators.ranking import top_k_frequent
+    from tallyworks.sources.access_logs import good_lines
+
+    incoming = str(tmp_path / "in")
+    lines = spark.read.parquet(f"{odd}/access_lines.parquet")
+    lines.write.parquet(f"{incoming}/batch-0")
+    out = str(tmp_path / "out")
+    run_to_end(landing.land_access_lines(access_line_stream(spark, incoming), out, str(tmp_path / "cp")))
+    landed = landing.landed_as_lines(spark, out, day="20240306")
+    plan = landed._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan
+    from_landing = top_k_frequent(good_lines(landed, ["request_uri"], keep=()), "request_uri", 1000)
+    arrived_that_day = lines.where("date_format(arrived_at, 'yyyyMMdd') = '20240306'")
+    from_table = top_k_frequent(good_lines(arrived_that_day, ["request_uri"], keep=()), "request_uri", 1000)
+    assert sorted(map(tuple, from_landing.collect())) == sorted(map(tuple, from_table.collect()))
