@@ -1,4 +1,8 @@
-"""Catalog of the jobs that read the stored tables from one folder, by name (used by the command line)."""
+"""Catalog of the jobs by name (used by the command line).
+
+Most jobs read the stored tables from one folder; the ``*_files`` jobs read raw
+files (a path, folder or glob) instead.
+"""
 
 from __future__ import annotations
 
@@ -81,6 +85,11 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         "write_bucketed_orders": layouts.write_bucketed_orders,
         "write_partitioned_bucketed_views": layouts.write_partitioned_bucketed_views,
         "write_partitioned_views": layouts.write_partitioned_views,
+        "top_uris_of_landed_files": access_log.top_uris_of_landed_files,
+        "top_words_in_files": words.top_words_in_files,
+        "person_records_in_files": people.person_records_in_files,
+        "people_in_age_range_in_files": people.people_in_age_range_in_files,
+        "people_in_json_files": people.people_in_json_files,
     }
 
 
