@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tallyworks.functions.timefmt import parse_access_time, utc_day_text, utc_hour
 from tallyworks.operators.aggregates import hit_rate
 from tallyworks.operators.ranking import count_by, ranked_json, top_k, top_k_frequent
-from tallyworks.operators.sketches import LG_K_GROUPED, approx_distinct, approx_quantiles
-from tallyworks.session import checkpoint_ready, new_run_dir
+from tallyworks.operators.sketches import LG_K_GROUPED, approx_distinct, approx_quantiles, heavy_hitters
+from tallyworks.session import new_run_dir
 from tallyworks.sinks import replace_partitions, write_parquet_new
 from tallyworks.sources import access_logs as logs
 from tallyworks.sources.tables import read_table
@@ -308,18 +308,14 @@ def approx_distinct_clients_per_uri(spark: SparkSession, root: str) -> DataFrame
 
 
 def approx_top_uris(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
-    """Heavy-hitter URIs: every URI with at least ``share`` of the good lines, with its count.
+    """Heavy-hitter URIs: every URI with at least ``share`` of the good lines, with an estimated count.
 
-    Counts come from a partial-and-final hash aggregate, so the reported counts are
-    exact (well inside any heavy-hitter error bound). The per-URI counts are
-    checkpointed to the shared folder once, so the total number of good lines
-    (their sum) and the filter read them without parsing the lines again.
+    After the per-position de-duplication, one aggregation yields the number of
+    good lines and a frequent-items sketch per task, merged into one: no shuffle
+    of every distinct URI. Counts are within about 0.005% of the lines.
     """
     good = logs.good_lines(_lines(spark, root), ["request_uri"], keep=())
-    checkpoint_ready(spark)
-    counts = count_by(good, ["request_uri"], "total_est").checkpoint(eager=True)
-    n = counts.agg(F.sum("total_est")).first()[0] or 0
-    return counts.where(F.col("total_est") >= F.lit(share * n)).select("request_uri", "total_est")
+    return heavy_hitters(good, "request_uri", share)
 
 
 def request_time_percentiles(spark: SparkSession, root: str) -> DataFrame:

@@ -144,3 +144,15 @@ def test_time_jobs_do_not_depend_on_session_zone(spark, sf001, zone):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert elsewhere == in_utc
+
+
+def test_heavy_hitters_with_a_third_of_rows_on_one_value(spark):
+    from tallyworks.operators.sketches import heavy_hitters
+
+    # Made-up values for the test: one value holds a third of the rows, a long tail the rest.
+    rows = [("hot",)] * 30000 + [(f"v{i % 20000}",) for i in range(60000)] + [("warm",)] * 1500
+    df = spark.createDataFrame(rows, "u string").repartition(8)
+    got = {r[0]: r[1] for r in heavy_hitters(df, "u", 0.01).collect()}
+    n = len(rows)
+    assert set(got) == {"hot", "warm"}
+    assert abs(got["hot"] - 30000) <= 0.001 * n and abs(got["warm"] - 1500) <= 0.001 * n
