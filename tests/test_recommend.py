@@ -67,3 +67,27 @@ def test_recommend_query_runs(spark, sf001):
         spark.read.parquet(f"{sf001}/free_orders.parquet"), spark.read.parquet(f"{sf001}/order_details.parquet")
     ).select("cust_id", "free_prd_id")
     assert recs.join(ordered, ["cust_id", "free_prd_id"], "left_semi").count() == 0
+
+
+def test_held_out_orders_are_recommended_far_above_chance(spark, sf001):
+    from pyspark.sql import Window
+
+    orders = spark.read.parquet(f"{sf001}/free_orders.parquet").dropDuplicates(["ord_id"])
+    details = spark.read.parquet(f"{sf001}/order_details.parquet")
+    views = spark.read.parquet(f"{sf001}/detail_page_views.parquet")
+    products = spark.read.parquet(f"{sf001}/product_status.parquet")
+    done = R.completed_orders(orders, details).where("cust_id IS NOT NULL AND free_prd_id IS NOT NULL")
+    per_customer = Window.partitionBy("cust_id")
+    ranked = done.withColumn("r", F.row_number().over(per_customer.orderBy(F.xxhash64("ord_id")))).withColumn(
+        "n", F.count(F.lit(1)).over(per_customer)
+    )
+    held = ranked.where("r = 1 AND n >= 2").select("ord_id", "cust_id", "free_prd_id")
+    train = orders.join(held.select("ord_id"), "ord_id", "left_anti")
+    prefs = R.preferences(train, details, views, products).checkpoint(eager=True)
+    model, users, items = R.fit_model(prefs)
+    recs = R.recommend_unordered(model, users, items, prefs.where("w = 5.0").select("cust_id", "free_prd_id"), 5)
+    held_pairs = held.select("cust_id", "free_prd_id").distinct()
+    hits = recs.join(held_pairs, ["cust_id", "free_prd_id"]).count()
+    rate = hits / held_pairs.count()
+    chance = 5 / products.where("status = 1").select("free_prd_id").distinct().count()
+    assert rate >= 10 * chance
