@@ -38,9 +38,9 @@ def test_words_from_text_files(spark, tmp_path):
 
 def test_people_from_files(spark, tmp_path):
     # Made-up person records for the test.
-    (tmp_path / "person.txt").write_text("1,zhangsan,20\n2,lisi,29\n3, wangwu ,25\nbad line\n6,kobe,40")
+    (tmp_path / "person.txt").write_text("1,Ann,20\n2,Bo,29\n3, Cy ,25\nbad line\n6,Flo,40")
     assert sorted(r[0] for r in people.people_in_age_range_in_files(spark, str(tmp_path / "person.txt")).collect()) == [
-        "lisi", "wangwu"]
+        "Bo", "Cy"]
     assert people.person_records_in_files(spark, str(tmp_path / "person.txt")).count() == 4
     (tmp_path / "people.json").write_text('{"name":"Michael"}\n{"name":"Andy", "age":30}\n{"name":"Justin", "age":19}\n')
     assert sorted(r["age"] or 0 for r in people.people_in_json_files(spark, str(tmp_path / "people.json")).collect()) == [

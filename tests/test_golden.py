@@ -77,7 +77,7 @@ def test_dash_stays_text(spark, log_root, tmp_path):
 def people_root(spark, tmp_path_factory):
     root = tmp_path_factory.mktemp("golden_people")
     # Made-up person records in the classic example's shape.
-    persons = ["1,zhangsan,20", "2,lisi,29", "3,wangwu,25", "4,zhaoliu,30", "5,tianqi,35", "6,kobe,40"]
+    persons = ["1,Ann,20", "2,Bo,29", "3,Cy,25", "4,Di,30", "5,Ed,35", "6,Flo,40"]
     spark.createDataFrame([("person.txt", i + 1, x) for i, x in enumerate(persons)], "file_name string, line_no long, line string") \
         .write.parquet(str(root / "person_lines.parquet"))
     people_lines = ['{"name":"Michael"}', '{"name":"Andy", "age":30}', '{"name":"Justin", "age":19}']
@@ -91,7 +91,7 @@ def people_root(spark, tmp_path_factory):
 
 def test_age_range_includes_both_ends(spark, people_root):
     names = sorted(r[0] for r in people.people_in_age_range(spark, people_root).collect())
-    assert names == sorted(["lisi", "wangwu", "zhaoliu", "tianqi"])
+    assert names == sorted(["Bo", "Cy", "Di", "Ed"])
 
 
 def test_people_json_examples(spark, people_root):
