@@ -107,3 +107,11 @@ def test_global_view_is_replaced(spark, sf001, odd):
     second = P.people_global_view(spark, sf001, view="people_twice")
     assert second.count() == spark.newSession().table("global_temp.people_twice").count()
     assert first != second.count() or first > 0
+
+
+def test_people_parquet_refuses_existing_target(spark, sf001, tmp_path):
+    target = str(tmp_path / "people")
+    first = P.people_json_to_parquet(spark, sf001, target=target, columns=("name",))
+    assert first.columns == ["name"]
+    with pytest.raises(Exception):
+        P.people_json_to_parquet(spark, sf001, target=target)

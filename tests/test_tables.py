@@ -126,3 +126,9 @@ def test_views_bucketed_inside_day_folders(spark, sf001):
         assert 0 < len(buckets) <= 42
     detail = {r[0]: r[1] for r in spark.sql("DESCRIBE TABLE EXTENDED views_pb").collect()}
     assert detail["Num Buckets"] == "42"
+
+
+def test_bucketed_table_is_replaced_when_written_again(spark, sf001, odd):
+    L.write_bucketed_orders(spark, odd, table="orders_again")
+    again = L.write_bucketed_orders(spark, sf001, table="orders_again")
+    assert again.count() == spark.read.parquet(f"{sf001}/free_orders.parquet").count()
