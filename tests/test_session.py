@@ -20,3 +20,12 @@ def test_scale_settings_reach_the_builder():
     options = builder._options
     for key, value in SCALE_SETTINGS.items():
         assert options[key] == value
+
+
+def test_day_to_date_and_shift(spark):
+    import datetime as dt
+
+    from tallyworks.functions.timefmt import day_to_date
+
+    row = spark.range(1).select(day_to_date("20240301"), day_to_date("20240301", -1), day_to_date("20240228", 2)).first()
+    assert tuple(row) == (dt.date(2024, 3, 1), dt.date(2024, 2, 29), dt.date(2024, 3, 1))
