@@ -194,12 +194,23 @@ SELECT strftime(timezone('UTC', arrived_at), '%Y%m%d') AS dt, strftime(timezone(
 FROM landed
 """
 
-URI_TOTALS = GOOD_LINES + "SELECT request_uri, CAST(count(*) AS BIGINT) AS total FROM good GROUP BY request_uri"
+# The stream takes every file that is not still open (.log.tmp).
+URI_TOTALS = """
+WITH landed AS (
+    SELECT file_name, line_no, any_value(line) AS line
+    FROM access_lines WHERE NOT file_name LIKE '%.log.tmp'
+    GROUP BY file_name, line_no
+)
+SELECT line ->> '$.request_uri' AS request_uri, CAST(count(*) AS BIGINT) AS total
+FROM landed
+WHERE json_valid(line) AND json_type(line) = 'OBJECT' AND json_type(line -> '$.request_uri') = 'VARCHAR'
+GROUP BY 1
+"""
 
 NOT_FOUND_BY_HOUR_WITHIN_48H = """
 WITH landed AS (
     SELECT file_name, line_no, any_value(arrived_at) AS arrived_at, any_value(line) AS line
-    FROM access_lines WHERE file_name LIKE '%.log'
+    FROM access_lines WHERE NOT file_name LIKE '%.log.tmp'
     GROUP BY file_name, line_no
 ),
 good AS (

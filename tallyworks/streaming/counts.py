@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.functions.timefmt import parse_access_time
-from tallyworks.sources.access_logs import COMPLETED_SUFFIX, parse_lines, status_is
+from tallyworks.sources.access_logs import parse_lines, status_is
+from tallyworks.streaming.landing import OPEN_FILE_SUFFIX
 from tallyworks.streaming.sources import UpsertLog, start_with_state_partitions, without_redeliveries
 
 NOT_FOUND = 404
@@ -43,7 +44,7 @@ def set_aside_bad_lines(
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start writing the unusable lines of completed files, once each, with their reason."""
-    completed = stream.where(F.col("file_name").endswith(COMPLETED_SUFFIX))
+    completed = stream.where(~F.col("file_name").endswith(OPEN_FILE_SUFFIX))
     bad = parse_lines(completed, ()).where(F.col("reason").isNotNull())
     unique = without_redeliveries(bad).select("log_day", "file_name", "line_no", "arrived_at", "line", "reason")
     writer = unique.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).outputMode("append")
@@ -64,7 +65,7 @@ def count_uris(
     A second query sets the unusable lines aside in ``quarantine_dir`` (by default
     next to the table), with its own checkpoint. Returns both queries.
     """
-    completed = stream.where(F.col("file_name").endswith(COMPLETED_SUFFIX))
+    completed = stream.where(~F.col("file_name").endswith(OPEN_FILE_SUFFIX))
     good = parse_lines(completed, ["request_uri"]).where(F.col("reason").isNull())
     counts = without_redeliveries(good).groupBy("request_uri").agg(F.count(F.lit(1)).alias("total"))
     quarantine_dir = quarantine_dir or f"{table_dir.rstrip('/')}_bad"
@@ -97,7 +98,7 @@ def count_not_found_by_hour(
     request-time watermark (48 hours) bounds both the de-duplication state and
     the hourly counts kept open for late lines.
     """
-    completed = stream.where(F.col("file_name").endswith(COMPLETED_SUFFIX))
+    completed = stream.where(~F.col("file_name").endswith(OPEN_FILE_SUFFIX))
     good = parse_lines(completed, ["time_local", "status"]).where(F.col("reason").isNull())
     timed = good.withColumn("requested_at", parse_access_time(F.col("time_local")))
     on_time = timed.where(
