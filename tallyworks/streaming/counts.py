@@ -43,7 +43,7 @@ def set_aside_bad_lines(
     available_now: bool = True,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start writing the unusable lines of completed files, once each, with their reason."""
+    """Start writing the unusable lines of files no longer open, once each, with their reason."""
     completed = stream.where(~F.col("file_name").endswith(OPEN_FILE_SUFFIX))
     bad = parse_lines(completed, ()).where(F.col("reason").isNotNull())
     unique = without_redeliveries(bad).select("log_day", "file_name", "line_no", "arrived_at", "line", "reason")
@@ -60,7 +60,7 @@ def count_uris(
     quarantine_dir: str | None = None,
     state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
-    """Start the running request count per URI (good lines of completed files, once each).
+    """Start the running request count per URI (good lines of files no longer open, once each).
 
     A second query sets the unusable lines aside in ``quarantine_dir`` (by default
     next to the table), with its own checkpoint. Returns both queries.
