@@ -87,3 +87,37 @@ def landed_as_lines(spark: SparkSession, out_dir: str, day: str | None = None) -
         F.lit(None).cast("timestamp").alias("arrived_at"),
         F.col("value").alias("line"),
     )
+
+
+def compact_landed_hours(
+    spark: SparkSession,
+    out_dir: str,
+    compacted_dir: str,
+    day: str,
+    max_lines_per_file: int = MAX_LINES_PER_FILE,
+) -> int:
+    """Rewrite one closed landing day into files near the line cap, under ``compacted_dir``.
+
+    The stream writes small files (one per state partition, hour folder and
+    micro-batch); this batch job reads the day's committed lines once, spreads them
+    over just enough tasks for files of about ``max_lines_per_file`` lines per hour
+    folder, and replaces that day's folders in the compacted tree atomically.
+    The landed files are left as they are. Returns the number of lines written.
+    """
+    landed = read_landed(spark, out_dir).where(F.col("dt") == F.lit(day))
+    per_hour = landed.groupBy("hr").count().collect()
+    lines = sum(r["count"] for r in per_hour)
+    if not lines:
+        return 0
+    files = max(-(-r["count"] // max_lines_per_file) for r in per_hour)
+    salt = F.pmod(F.xxhash64("line", "hr"), F.lit(files))
+    arranged = landed.select(F.col("line").alias("value"), "dt", "hr").repartition(len(per_hour) * files, "hr", salt)
+    (
+        arranged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", max_lines_per_file)
+        .option("lineSep", "\n")
+        .partitionBy("dt", "hr")
+        .text(compacted_dir)
+    )
+    return lines

@@ -209,3 +209,26 @@ def test_reports_run_on_landed_output(spark, odd, tmp_path):
     arrived_that_day = lines.where("date_format(arrived_at, 'yyyyMMdd') = '20240306'")
     from_table = top_k_frequent(good_lines(arrived_that_day, ["request_uri"], keep=()), "request_uri", 1000)
     assert sorted(map(tuple, from_landing.collect())) == sorted(map(tuple, from_table.collect()))
+
+
+def test_compacting_a_landed_day_keeps_every_line(spark, tmp_path):
+    import os
+
+    rows = [("20240301", "a.log", i, T0 + dt.timedelta(minutes=i), f"line {i}") for i in range(1, 121)]
+    incoming = str(tmp_path / "in")
+    for part in range(4):
+        spark.createDataFrame(rows[part * 30:(part + 1) * 30], LANDED_SCHEMA).coalesce(1).write.parquet(
+            f"{incoming}/batch-{part}"
+        )
+    out = str(tmp_path / "out")
+    run_to_end(landing.land_access_lines(access_line_stream(spark, incoming, max_files_per_trigger=1), out,
+                                         str(tmp_path / "cp")))
+    compacted = str(tmp_path / "compacted")
+    before = sorted(map(tuple, landing.read_landed(spark, out).where("dt = '20240301'").collect()))
+    assert landing.compact_landed_hours(spark, out, compacted, "20240301", max_lines_per_file=50) == len(before) == 89
+    after = spark.read.schema("value STRING, dt STRING, hr STRING").option("lineSep", "\n").text(compacted)
+    assert sorted((r["dt"], r["hr"], r["value"]) for r in after.collect()) == before
+    for hour in os.listdir(os.path.join(compacted, "dt=20240301")):
+        folder = os.path.join(compacted, "dt=20240301", hour)
+        sizes = [len(open(os.path.join(folder, f)).read().splitlines()) for f in os.listdir(folder) if f.endswith(".txt")]
+        assert max(sizes) <= 50 and len(sizes) <= 2
