@@ -9,3 +9,5 @@ Spark optimises and runs; Python only describes the plan.
 """
 
 __all__ = ["session", "sources", "functions", "operators", "plans", "sinks", "streaming"]
+
+__version__ = "0.1.0"
