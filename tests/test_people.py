@@ -115,3 +115,10 @@ def test_people_parquet_refuses_existing_target(spark, sf001, tmp_path):
     assert first.columns == ["name"]
     with pytest.raises(Exception):
         P.people_json_to_parquet(spark, sf001, target=target)
+
+
+@pytest.mark.parametrize("sep", ["|", "^", ";", "\t"])
+def test_split_fields_with_other_separators(spark, sep):
+    line = f"1{sep}x{sep}{sep}2{sep}{sep}"
+    got = spark.createDataFrame([(line,)], "line string").select(split_fields(F.col("line"), sep)).first()[0]
+    assert got == ["1", "x", "", "2"]
