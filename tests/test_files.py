@@ -53,3 +53,14 @@ def test_warehouse_from_data_file(spark, tmp_path):
     assert w.row_count().first()[0] == 5
     assert [r[0] for r in w.low_key_labels().collect()] == ["Key: 0, Value: val_0", "Key: 5, Value: val_5",
                                                             "Key: 5, Value: val_5"]
+
+
+def test_json_lines_reader_with_and_without_schema(spark, tmp_path):
+    from tallyworks.sources.text import read_json_lines
+
+    (tmp_path / "p.json").write_text('{"name":"Michael"}\n{"name":"Andy", "age":30}\n{"name":"Justin", "age":19}\n')
+    inferred = read_json_lines(spark, str(tmp_path / "p.json"))
+    assert sorted(inferred.columns) == ["age", "name"]
+    declared = read_json_lines(spark, str(tmp_path / "p.json"), "name STRING, age BIGINT")
+    assert declared.columns == ["name", "age"]
+    assert sorted((r["name"], r["age"]) for r in declared.collect()) == [("Andy", 30), ("Justin", 19), ("Michael", None)]
