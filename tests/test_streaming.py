@@ -232,3 +232,13 @@ def test_compacting_a_landed_day_keeps_every_line(spark, tmp_path):
         folder = os.path.join(compacted, "dt=20240301", hour)
         sizes = [len(open(os.path.join(folder, f)).read().splitlines()) for f in os.listdir(folder) if f.endswith(".txt")]
         assert max(sizes) <= 50 and len(sizes) <= 2
+
+
+def test_compacting_an_empty_log_does_nothing(spark, tmp_path):
+    from tallyworks.streaming.sources import UpsertLog
+
+    log = UpsertLog(str(tmp_path / "t"), ["k"], ["v"])
+    schema = "k STRING, v BIGINT"
+    log.write_batch(spark.createDataFrame([], schema), 0)
+    assert log.compact(spark, schema) in (-1, 0)
+    assert log.read(spark, schema).count() == 0
