@@ -60,7 +60,11 @@ def winnowed(words: Column, gram: int, window: int) -> Column:
 def content_key() -> list[Column]:
     """96 bits that stand for a text: equal texts get equal results, so ids need not be unique."""
     text = F.coalesce("text", F.lit(""))
-    return [F.xxhash64(text).alias("key"), F.crc32(text.cast("binary")).alias("check")]
+    return [F.xxhash64(text), F.crc32(text.cast("binary"))]
+
+
+def named_key() -> list[Column]:
+    return [column.alias(name) for column, name in zip(content_key(), ("key", "check"), strict=True)]
 
 
 def longest_word(words: Column) -> Column:
@@ -79,7 +83,7 @@ def shared_windows(docs: DataFrame, kept: DataFrame, items: DataFrame, gram: int
     prints = items.select(F.explode("prints").alias("print")).distinct()
     hits = kept.select("key", "check", F.explode("prints").alias("print")).join(prints, "print")
     hits = hits.groupBy("key", "check").agg(F.collect_set("print").alias("found"))
-    texts = docs.select(*content_key(), "text").join(hits, ["key", "check"]).dropDuplicates(["key", "check"])
+    texts = docs.select(*named_key(), "text").join(hits, ["key", "check"]).dropDuplicates(["key", "check"])
     texts = texts.select("key", "check", "found", words_of(F.col("text")).alias("words"))
     # Only places whose hash the benchmark has are taken out of the arrays.
     numbered = F.transform(
@@ -113,17 +117,8 @@ def shared_windows(docs: DataFrame, kept: DataFrame, items: DataFrame, gram: int
     )
 
 
-def contaminated_documents(docs: DataFrame, benchmark: DataFrame, share: float = 0.05) -> DataFrame:
-    """What each document shares with the benchmark, one row per input row.
-
-    A window is 13 consecutive words of an item, or the whole of a shorter item
-    that has words; a document's word is hit if a window that occurs in the
-    document covers it. Columns: ``doc_id``, ``n_words``, ``n_hit``, ``n_items``,
-    ``items_sha256`` (of the sorted item ids, comma-joined) and ``contaminated``:
-    at least ``share`` of the words are hit. Documents without words are clean;
-    items without words match nothing, a null item id counts as an item but adds
-    nothing to the digest. Of ``docs`` only ``doc_id`` and ``text`` are read.
-    """
+def compare_with_benchmark(docs: DataFrame, benchmark: DataFrame, share: float) -> DataFrame:
+    """What :func:`contaminated_documents` returns, with the ``key`` and ``check`` of each text."""
     docs = docs.select("doc_id", "text")
     items = benchmark.select("item_id", words_of(F.col("text")).alias("words")).distinct()
     items = items.withColumn("length", F.least(F.size("words"), F.lit(WINDOW)))
@@ -133,7 +128,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, share: float =
 
     scanned = docs.select(
         "doc_id",
-        *content_key(),
+        *named_key(),
         bound(
             words_of(F.col("text")),
             lambda words: F.struct(F.size(words).alias("n_words"), winnowed(words, GRAM, WINDOW).alias("prints")),
@@ -141,7 +136,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, share: float =
     )
     scanned = keep(scanned.select("doc_id", "key", "check", "scan.n_words", "scan.prints"), "winnowed")
     # A shorter item has no full window to choose from, so its longest word is looked up instead.
-    singles = docs.select(*content_key(), F.array_distinct(gram_hashes(words_of(F.col("text")), 1)).alias("prints"))
+    singles = docs.select(*named_key(), F.array_distinct(gram_hashes(words_of(F.col("text")), 1)).alias("prints"))
     shared = shared_windows(docs, scanned, long_items, GRAM).unionByName(
         shared_windows(docs, singles, short_items, 1)
     )
@@ -160,6 +155,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, share: float =
         scanned.select("doc_id", *keys, F.col("n_words").cast("long").alias("n_words"))
         .join(covered.join(which, keys), keys, "left")
         .select(
+            *keys,
             "doc_id",
             "n_words",
             hit.alias("n_hit"),
@@ -169,6 +165,26 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, share: float =
         )
     )
 
+def contaminated_documents(docs: DataFrame, benchmark: DataFrame, share: float = 0.05) -> DataFrame:
+    """What each document shares with the benchmark, one row per input row.
+
+    A window is 13 consecutive words of an item, or the whole of a shorter item
+    that has words; a document's word is hit if a window that occurs in the
+    document covers it. Columns: ``doc_id``, ``n_words``, ``n_hit``, ``n_items``,
+    ``items_sha256`` (of the sorted item ids, comma-joined) and ``contaminated``:
+    at least ``share`` of the words are hit. Documents without words are clean;
+    items without words match nothing, a null item id counts as an item but adds
+    nothing to the digest. Of ``docs`` only ``doc_id`` and ``text`` are read.
+    """
+    return compare_with_benchmark(docs, benchmark, share).drop("key", "check")
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.05) -> DataFrame:
+    """The documents, with all their columns, that are not contaminated."""
+    found = compare_with_benchmark(docs, benchmark, share).where("contaminated").select("key", "check").distinct()
+    key, check = content_key()
+    return docs.join(found, (key == found["key"]) & (check == found["check"]), "left_anti")
+
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark passages in every document, to keep test items out of the training text."""

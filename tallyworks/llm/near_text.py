@@ -16,11 +16,12 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.llm.components import connected_components
 from tallyworks.llm.tables import keep, map_batches, read_documents
+from tallyworks.session import unique_name
 
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 BLOCKS = 6
@@ -43,15 +44,26 @@ def fingerprint(text: str | None, words_per_shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, words_per_shingle: int) -> DataFrame:
-    """``doc_id`` and its fingerprint ``print`` as a signed 64-bit number, one row per input row."""
+    """The fingerprint of each text as a signed 64-bit number ``print``, one row per input row.
+
+    ``docs`` has ``doc_id`` and ``text``; two numbers derived from them identify the row later.
+    """
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = [fingerprint(text.as_py(), words_per_shingle) for text in batch.column("text")]
             column = pa.array(np.array(prints, dtype=np.uint64).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), column], ["doc_id", "print"])
+            kept = [batch.column(name) for name in ("doc_id", "row_key", "row_check")]
+            yield pa.RecordBatch.from_arrays([*kept, column], ["doc_id", "row_key", "row_check", "print"])
+
+    key, check = row_identity()
+    rows = docs.select("doc_id", "text", key.alias("row_key"), check.alias("row_check"))
+    return map_batches(rows, compute, "doc_id long, row_key long, row_check int, print long")
 
-    return map_batches(docs.select("doc_id", "text"), compute, "doc_id long, print long")
+
+def row_identity() -> tuple[Column, Column]:
+    """96 bits that only rows with the same id and text share."""
+    return F.xxhash64("doc_id", "text"), F.hash("text", "doc_id")
 
 
 def block_masks(max_bits: int) -> list[int]:
@@ -147,6 +159,13 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
         yield rest.combine_chunks()
 
 
+def place_prints(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``component`` of every distinct ``print``: one number per group of linked fingerprints."""
+    distinct = prints.select("print").distinct()
+    parts = connected_components(near_prints(distinct, max_bits)).withColumnRenamed("node", "print")
+    return distinct.join(parts, "print", "left").select("print", F.coalesce("component", "print").alias("component"))
+
+
 def group_near_documents(docs: DataFrame, words_per_shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """The fingerprint and near-duplicate group of each document.
 
@@ -157,17 +176,32 @@ def group_near_documents(docs: DataFrame, words_per_shingle: int = 3, max_bits:
     A null id stands in no ``component_id`` unless its whole group has none.
     """
     prints = keep(fingerprints(docs, words_per_shingle), "fingerprints")
-    distinct = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
-    parts = connected_components(near_prints(distinct.select("print"), max_bits))
-    parts = parts.select(F.col("node").alias("print"), "component")
-    placed = distinct.join(parts, "print", "left").withColumn("component", F.coalesce("component", "print"))
-    lowest = placed.groupBy("component").agg(F.min("first").alias("component_id"))
+    placed = place_prints(prints, max_bits)
+    lowest = prints.groupBy("print").agg(F.min("doc_id").alias("first")).join(placed, "print")
+    lowest = lowest.groupBy("component").agg(F.min("first").alias("component_id"))
     group_of = placed.join(lowest, "component").select("print", "component_id")
     return prints.join(group_of, "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
+def keep_one_of_each(docs: DataFrame, words_per_shingle: int = 3, max_bits: int = 3) -> DataFrame:
+    """The documents, with all their columns, without near duplicates: of each group the one with the smallest id.
+
+    Where several rows of a group share that id, one of them stays. Documents without an id come last.
+    """
+    prints = keep(fingerprints(docs, words_per_shingle), "fingerprints")
+    row = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key", "row_check")
+    first = prints.groupBy("print").agg(F.min(row).alias("row")).join(place_prints(prints, max_bits), "print")
+    first = first.groupBy("component").agg(F.min("row").alias("row")).select("row.row_key", "row.row_check")
+    key, check = row_identity()
+    chosen = docs.join(first, (key == first["row_key"]) & (check == first["row_check"]), "left_semi")
+    # Exact repeats of a chosen row share its identity; only the first of them stays.
+    copy = unique_name("copy")
+    copies = F.row_number().over(Window.partitionBy(key, check).orderBy(key))
+    return chosen.withColumn(copy, copies).where(F.col(copy) == 1).drop(copy)
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose texts are equal or nearly so, to train on one of each."""
     return group_near_documents(read_documents(spark, root))
