@@ -1,0 +1,129 @@
+"""Secrets in every stored version of a text, scanning each distinct content once per rule.
+
+Versions, copies and moved files often hold the same text. The ledger is keyed by
+content: it records which version of which rule has scanned a blob, and what it
+found. A run scans only blobs and rule versions the ledger lacks, and joins all
+findings back to every row that holds the blob. Adding a rule, or raising its
+version, rescans old blobs for that rule alone.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyworks.llm.tables import keep, map_batches, read_documents
+
+LEDGER_SCHEMA = "blob binary, rules array<string>, spans array<struct<start:int,kind:int,end:int>>"
+
+
+@dataclass(frozen=True)
+class Rule:
+    """A kind of secret: non-overlapping matches of ``pattern`` that ``accept`` takes. Raise ``version`` when either changes."""
+
+    kind: str
+    pattern: re.Pattern
+    accept: Callable[[re.Match], bool] = lambda match: True
+    version: int = 1
+
+    @property
+    def name(self) -> str:
+        return f"{self.kind}@{self.version}"
+
+
+def longer_than(size: int, group: int = 0) -> Callable[[re.Match], bool]:
+    return lambda match: match.end(group) - match.start(group) >= size
+
+
+BASE_RULES = [
+    Rule(
+        "assign",
+        re.compile(
+            r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
+        ),
+        longer_than(8, group=2),
+    ),
+    Rule("access", re.compile("AKIA[A-Z0-9]+"), longer_than(16)),
+    Rule("hex", re.compile("[0-9a-f]{32,}")),
+]
+# Forms that public services document for their own credentials.
+SERVICE_RULES = [
+    Rule("private_key", re.compile("-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----")),
+    Rule("web_token", re.compile(r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}")),
+    Rule("code_host", re.compile("gh[opsu]_[A-Za-z0-9]{36,}")),
+]
+RULES = BASE_RULES + SERVICE_RULES
+
+
+def scan_unseen(docs: DataFrame, ledger: DataFrame | None = None, rules: list[Rule] = RULES) -> DataFrame:
+    """New ledger entries for the texts in ``docs``: one per blob that some rule version has not scanned.
+
+    Append them to the ledger. Null texts count as empty. Copies of one text are
+    merged before any of them moves between executors.
+    """
+    names = [rule.name for rule in rules]
+    blobs = docs.select(F.coalesce("text", F.lit("")).alias("text"))
+    blobs = blobs.select(F.unhex(F.sha2("text", 256)).alias("blob"), "text").dropDuplicates(["blob"])
+    wanted = F.array(*map(F.lit, names))
+    if ledger is None:
+        todo = blobs.withColumn("todo", wanted)
+    else:
+        seen = ledger.select("blob", F.explode("rules").alias("rule")).groupBy("blob").agg(F.collect_set("rule").alias("seen"))
+        left = F.array_except(wanted, F.coalesce("seen", F.array().cast("array<string>")))
+        todo = blobs.join(seen, "blob", "left").select("blob", "text", left.alias("todo")).where(F.size("todo") > 0)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        span_type = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
+        for batch in batches:
+            found = []
+            for text, due in zip(batch.column("text"), batch.column("todo").to_pylist(), strict=True):
+                text = text.as_py()
+                found.append(
+                    [
+                        {"start": match.start(), "kind": kind, "end": match.end()}
+                        for kind, rule in enumerate(rules)
+                        if rule.name in due
+                        for match in rule.pattern.finditer(text)
+                        if rule.accept(match)
+                    ]
+                )
+            columns = [batch.column("blob"), batch.column("todo"), pa.array(found, span_type)]
+            yield pa.RecordBatch.from_arrays(columns, ["blob", "rules", "spans"])
+
+    return map_batches(todo, scan, LEDGER_SCHEMA)
+
+
+def find_secrets(docs: DataFrame, ledger: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
+    """The ledger's findings for every row of ``docs``, which must have been scanned with ``rules``.
+
+    One row per input row: ``doc_id``; ``n_assign``, ``n_access`` and ``n_hex``, the
+    spans of those base rules; ``base_sha256`` of their list; and ``spans``, those of
+    all rules, as ``kind:start:end`` in order of start, then rule.
+    """
+    entries = ledger.where(F.size("spans") > 0).groupBy("blob").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    blob = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("blob")
+    found = docs.select("doc_id", blob).join(entries, "blob", "left")
+    spans = F.array_sort(F.coalesce("spans", F.array().cast("array<struct<start:int,kind:int,end:int>>")))
+    found = found.select("doc_id", spans.alias("spans"))
+    kinds = F.array(*[F.lit(rule.kind) for rule in rules])
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
+
+    def count(kind: int):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [count(kind).alias(f"n_{rule.kind}") for kind, rule in enumerate(BASE_RULES)]
+    base = F.filter("spans", lambda s: s["kind"] < len(BASE_RULES))
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document, to remove them before training and to have them revoked."""
+    docs = read_documents(spark, root)
+    return find_secrets(docs, keep(scan_unseen(docs), "secret-ledger"))
