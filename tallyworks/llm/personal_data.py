@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm.tables import map_batches, read_documents
+from tallyworks.llm.tables import map_batches, read_documents, spread_sample
 
 KINDS = ["email", "ip", "card", "phone"]
 Span = tuple[int, int, int]  # start, index in KINDS, end
@@ -224,10 +224,10 @@ def labelled_run(text: str, run: list[tuple[int, int]], spans: set[Span]):
 
 
 def learn_spans(docs: DataFrame, sample: int = 1_000) -> SegmentField:
-    """Train the field on the runs of up to ``sample`` documents with an ``@`` or four digits, chosen by a hash of the text."""
-    chosen = docs.select("text").where(F.col("text").rlike("@|[0-9]{4}") & (F.length("text") < 100_000))
+    """Train the field on the runs of up to ``sample`` documents with an ``@`` or four digits, chosen by a hash of the id."""
+    chosen = docs.select("doc_id", "text").where(F.col("text").rlike("@|[0-9]{4}") & (F.length("text") < 100_000))
     examples = []
-    for row in chosen.orderBy(F.xxhash64("text"), "text").limit(sample).toLocalIterator():
+    for row in spread_sample(chosen, sample).select("text").toLocalIterator():
         spans = set(pattern_spans(row["text"]))
         runs = [run for run in piece_runs(row["text"]) if len(run) <= 12]
         examples += [found for run in runs if (found := labelled_run(row["text"], run, spans))]

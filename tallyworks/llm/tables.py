@@ -34,3 +34,10 @@ def map_batches(df: DataFrame, function, schema: str) -> DataFrame:
     """``df.mapInArrow`` with this library's code sent along, so that executors need no copy of it."""
     ship_code_by_value()
     return df.mapInArrow(function, schema)
+
+
+def spread_sample(df: DataFrame, rows: int) -> DataFrame:
+    """At most ``rows`` rows from all over the table, chosen by a hash of ``doc_id``."""
+    count = max(1, df.select("doc_id").count())
+    slots = 1_000_000
+    return df.where(F.pmod(F.xxhash64("doc_id"), F.lit(slots)) <= 1.5 * slots * rows / count).limit(rows)
