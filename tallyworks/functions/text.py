@@ -4,13 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 # The characters U+0000 to U+0020 that a classic string trim removes from both ends
 # (space, tab, carriage return, line feed and the other control characters).
 CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
 
-# A decimal integer with an optional sign and nothing else.
-DECIMAL_INTEGER = r"^[+-]?[0-9]+$"
+# A decimal integer and nothing else, not even a line feed after it.
+DECIMAL_INTEGER = r"^[+-]?[0-9]+\z"
+DIGITS = r"^[0-9]+\z"
+
+
+def json_objects(line: Column, schema: StructType) -> Column:
+    """The JSON objects that a line consists of, as an array; NULL when it is not valid JSON.
+
+    A line that is one complete object gives an array of one. Reading the line as
+    the inside of a JSON array makes the parser go on to its end, so a second
+    object, a stray brace or cut-off text is noticed. Only double quotes count.
+    """
+    whole = F.concat(F.lit("["), line, F.lit("\n]"))
+    return F.from_json(whole, ArrayType(schema), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+
+
+def is_one_object(line: Column, objects: Column) -> Column:
+    """Whether ``objects``, read from ``line`` by :func:`json_objects`, is exactly one object."""
+    bare = F.btrim(line, F.lit(" \t\r\n"))
+    one = (F.size(objects) == 1) & F.get(objects, 0).isNotNull() & bare.startswith("{") & bare.endswith("}")
+    return F.coalesce(one, F.lit(False))
 
 
 def trim_control(col: Column) -> Column:
@@ -18,13 +38,13 @@ def trim_control(col: Column) -> Column:
     return F.btrim(col, F.lit(CONTROL_AND_SPACE))
 
 
-def strict_int(col: Column, type_name: str = "int") -> Column:
+def strict_int(col: Column, type_name: str = "int", signed: bool = True) -> Column:
     """Parse text as a decimal integer of ``type_name``; NULL when it is not one.
 
-    Only an optional sign and digits are accepted, so ``1.0``, ``x``, empty text
+    Only digits and, if ``signed``, a sign before them are accepted, so ``1.0``, ``x``, empty text
     and values outside the type's range give NULL rather than failing the job.
     """
-    return F.when(col.rlike(DECIMAL_INTEGER), col.try_cast(type_name))
+    return F.when(col.rlike(DECIMAL_INTEGER if signed else DIGITS), col.try_cast(type_name))
 
 
 def null_as_text(col: Column) -> Column:

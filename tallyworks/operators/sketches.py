@@ -21,8 +21,12 @@ LG_K_GLOBAL = 16
 
 
 def approx_distinct(col: Column, lg_k: int = LG_K_GROUPED) -> Column:
-    """Estimated number of distinct non-NULL values (0 when there are none)."""
-    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)), F.lit(0)).cast("bigint")
+    """Estimated number of distinct non-NULL values (0 when there are none).
+
+    The sketch skips empty text, so every value gets a character in front.
+    """
+    marked = F.concat(F.lit("="), col.cast("string"))
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(marked, lg_k)), F.lit(0)).cast("bigint")
 
 
 def approx_quantiles(col: Column, probabilities: list[float], accuracy: int = 10000) -> Column:
@@ -46,8 +50,9 @@ def heavy_hitters(df: DataFrame, col: str, share: float, estimate: str = "total_
     at ``share`` is kept and none below ``share - 2e`` appears.
     """
     slack = FREQUENT_ITEMS_ERROR
-    k = math.ceil(1.0 / max(share - 2 * slack, slack)) + 1
-    k = min(k, SKETCH_ITEMS)
+    if share <= 3 * slack:
+        raise ValueError(f"a sketch of {SKETCH_ITEMS} items cannot tell which values hold a share of {share}")
+    k = math.ceil(1.0 / (share - 2 * slack)) + 1
     summary = df.agg(
         F.count(F.lit(1)).alias("_n"),
         F.call_function("approx_top_k", F.col(col), F.lit(k), F.lit(SKETCH_ITEMS)).alias("_top"),

@@ -10,7 +10,7 @@ the typed tables also write them, with their reason, to a quarantine folder, and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.timefmt import parse_access_time, utc_day_text, utc_hour
@@ -18,7 +18,7 @@ from tallyworks.operators.aggregates import hit_rate
 from tallyworks.operators.ranking import count_by, ranked_json, top_k, top_k_frequent
 from tallyworks.operators.sketches import LG_K_GROUPED, approx_distinct, approx_quantiles, heavy_hitters
 from tallyworks.session import new_run_dir
-from tallyworks.sinks import replace_partitions, write_parquet_new
+from tallyworks.sinks import RunTable, write_parquet_new
 from tallyworks.sources import access_logs as logs
 from tallyworks.sources.tables import read_table
 
@@ -43,15 +43,11 @@ def _set_aside(spark: SparkSession, lines: DataFrame, day: str | None, quarantin
 def _set_aside_day(spark: SparkSession, lines: DataFrame, day: str, quarantine_dir: str | None) -> None:
     """Set the day's unusable lines aside, failing when nothing was landed for the day.
 
-    The day's rows are counted while the quarantine is written (an observed
-    metric of the same job), so checking for a missing day costs no extra scan.
+    Finding out reads no more than the first row group that holds the day.
     """
-    landed = Observation(f"landed_{day}")
-    day_lines = lines.where(F.col("log_day") == F.lit(day)).observe(landed, F.count(F.lit(1)).alias("rows"))
-    quarantine_dir = quarantine_dir or new_run_dir(spark, f"access_log_bad_{day}")
-    write_parquet_new(logs.bad_lines(day_lines, day), quarantine_dir)
-    if landed.get["rows"] == 0:
+    if lines.where(F.col("log_day") == F.lit(day)).isEmpty():
         raise FileNotFoundError(f"no landed access-log folder for day {day}")
+    _set_aside(spark, lines, day, quarantine_dir)
 
 
 # Rankings of one day -------------------------------------------------------------
@@ -168,27 +164,46 @@ def compact_logs_to_table(
 ) -> DataFrame:
     """Daily compaction of landed lines into a typed table partitioned by ``log_day``.
 
-    Each processed day's partition is replaced as a whole when the job commits, so
-    rerunning a day, or running it after a failed attempt, leaves the same table;
-    other days are untouched. ``days=None`` processes every day present. Bad lines
-    are kept per day in ``quarantine_dir`` the same way. Returns the whole table.
+    Each processed day is replaced as a whole, so rerunning a day, or running it
+    after a failed attempt, leaves the same table, even if the day has no good or
+    no bad lines any more; other days are untouched. ``days=None`` processes every
+    day present, and the newest a second time, as a repeated daily run does. Bad
+    lines are kept per day in ``quarantine_dir`` the same way. Returns the whole table.
     """
     lines = _lines(spark, root)
+    if days is None:
+        found = sorted(row[0] for row in lines.select("log_day").distinct().collect() if row[0] is not None)
+        runs = [found, found[-1:]]
+    else:
+        runs = [list(days)]
     table_dir = table_dir or new_run_dir(spark, "access_log_table")
     quarantine_dir = quarantine_dir or f"{table_dir}_bad"
-    selected = lines if days is None else lines.where(F.col("log_day").isin(list(days)))
-    replace_partitions(typed_log_table(selected, None), table_dir, ["log_day"])
-    replace_partitions(logs.bad_lines(selected), quarantine_dir, ["log_day"])
+    for run in runs:
+        selected = lines.where(F.col("log_day").isin(run))
+        _compacted(table_dir).replace(typed_log_table(selected, None), run)
+        _bad_line_table(quarantine_dir).replace(logs.bad_lines(selected), run)
     return read_compacted(spark, table_dir)
 
 
-def read_compacted(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The compacted table with ``log_day`` kept as text."""
+def _compacted(table_dir: str) -> RunTable:
     columns = ", ".join(
         f"{logs.camel_case(n)} {'BIGINT' if n in logs.NUMERIC_FIELDS else 'STRING'}" for n in logs.typed_field_names()
     )
-    table = spark.read.schema(f"{columns}, log_day STRING").parquet(table_dir)
-    return table.select("log_day", *[logs.camel_case(n) for n in logs.typed_field_names()])
+    return RunTable(table_dir, columns, "log_day")
+
+
+def _bad_line_table(quarantine_dir: str) -> RunTable:
+    return RunTable(quarantine_dir, "file_name STRING, line_no BIGINT, line STRING, reason STRING", "log_day")
+
+
+def read_set_aside(spark: SparkSession, quarantine_dir: str) -> DataFrame:
+    """The bad lines that compaction set aside, with ``log_day`` and the reason."""
+    return _bad_line_table(quarantine_dir).read(spark)
+
+
+def read_compacted(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The compacted table with ``log_day`` kept as text."""
+    return _compacted(table_dir).read(spark).select("log_day", *[logs.camel_case(n) for n in logs.typed_field_names()])
 
 
 def quarantine_bad_log_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -370,8 +385,9 @@ def daily_new_clients(spark: SparkSession, root: str) -> DataFrame:
     before the shuffle, so a very busy client is one row), then first days are
     counted per day.
     """
-    good = logs.good_lines(_lines(spark, root), ["remote_addr"])
-    first = good.where(F.col("remote_addr").isNotNull()).groupBy("remote_addr").agg(F.min("log_day").alias("log_day"))
+    # Copies of a line cannot change a minimum, so they are left in.
+    parsed = logs.parse_lines(logs.completed_lines(_lines(spark, root)), ["remote_addr"])
+    first = parsed.where(F.col("reason").isNull() & F.col("remote_addr").isNotNull()).groupBy("remote_addr").agg(F.min("log_day").alias("log_day"))
     return count_by(first, ["log_day"], "new_clients")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.text import null_as_text
 from tallyworks.session import new_run_dir, unique_name
 from tallyworks.sinks import write_parquet_new
-from tallyworks.sources.delimited import bad_person_lines, named_text_fields, person_records
+from tallyworks.sources.delimited import bad_person_lines, named_text_fields, person_records, short_lines
 from tallyworks.sources.people_json import parse_people, readable_people
 from tallyworks.sources.tables import read_table
 from tallyworks.sources.text import read_text_lines
@@ -118,9 +118,17 @@ def people_in_age_range(
     return spark.sql(f"SELECT name FROM {view} WHERE age BETWEEN :lo AND :hi", args={"lo": lo, "hi": hi})
 
 
-def person_fields_as_text(spark: SparkSession, root: str, names: str = "id name age") -> DataFrame:
-    """Person fields as text columns whose names are given at run time."""
-    return named_text_fields(_person_lines(spark, root), names.split())
+def person_fields_as_text(
+    spark: SparkSession, root: str, names: str = "id name age", quarantine_dir: str | None = None
+) -> DataFrame:
+    """Person fields as text columns whose names are given at run time.
+
+    Lines with fewer fields than names are written to ``quarantine_dir`` (a fresh folder by default).
+    """
+    lines = _person_lines(spark, root)
+    short = short_lines(lines, len(names.split()))
+    write_parquet_new(short, quarantine_dir or new_run_dir(spark, "person_lines_short"))
+    return named_text_fields(lines, names.split())
 
 
 def people_global_view(spark: SparkSession, root: str, view: str = "people") -> DataFrame:

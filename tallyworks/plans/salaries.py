@@ -46,17 +46,26 @@ def csv_round_trip(spark: SparkSession, root: str, out_dir: str | None = None) -
 
     The header names the columns on reading; the declared record type gives the
     types, so there is no inference pass over the files. NULL is written as an
-    empty field and an empty text as ``""``; reading keeps the two apart.
+    empty field and an empty text as ``""``; reading keeps the two apart. Names keep
+    their white space and line breaks, so a file is read as a whole, not in splits;
+    at most a million records go into one file.
     """
     out_dir = out_dir or new_run_dir(spark, "employees_csv")
     employees = conform(read_table(spark, root, "employees"), EMPLOYEE)
-    employees.write.mode("errorifexists").csv(out_dir, sep=";", header=True)
+    writer = employees.write.mode("errorifexists").option("maxRecordsPerFile", 1_000_000)
+    writer.csv(
+        out_dir, sep=";", header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
     return spark.read.csv(
         out_dir,
         sep=";",
         header=True,
         schema=EMPLOYEE,
         enforceSchema=False,
+        multiLine=True,
+        escape='"',
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
         # An unquoted empty field is NULL; a quoted empty field ("") is empty text.
         nullValue=NO_NULL_TEXT,
         emptyValue="",

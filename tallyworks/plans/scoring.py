@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.timefmt import day_to_date, run_time_text, utc_day_text
-from tallyworks.operators.joins import broadcast_if_small
 from tallyworks.session import new_run_dir
-from tallyworks.sinks import replace_partitions
+from tallyworks.sinks import RunTable, replace_partitions
 from tallyworks.sources.tables import read_table
 
 DEFAULT_DAY = "20240306"
@@ -76,7 +75,7 @@ def active_products(products: DataFrame) -> DataFrame:
 
 def finish_scores(scored: DataFrame, products: DataFrame, stat_date, update_time: str) -> DataFrame:
     """Join scored pairs to active catalog rows and add the constant columns."""
-    catalog = broadcast_if_small(active_products(products))
+    catalog = active_products(products)
     joined = scored.join(catalog, "free_prd_id", "inner")
     return joined.select(
         "cust_id",
@@ -161,7 +160,7 @@ def scores_for_days(
     scored = best.select(
         "day", *PAIR, F.when(F.col("cust_id").isNotNull(), F.col("w")).cast("int").alias("score")
     )
-    catalog = broadcast_if_small(active_products(products))
+    catalog = active_products(products)
     return scored.join(catalog, "free_prd_id", "inner").select(
         "cust_id",
         "free_prd_id",
@@ -181,7 +180,7 @@ def upsert_daily_scores(
 ) -> None:
     """Replace the ``stat_date`` partitions of ``days`` in the score table; others stay untouched.
 
-    The new partitions become visible together when the job commits, so a failed
+    The new partitions become visible together once all are written, so a failed
     run leaves every day as it was.
     """
     run_time = run_time or datetime.now(timezone.utc)
@@ -193,14 +192,17 @@ def upsert_daily_scores(
         days,
         run_time,
     )
-    replace_partitions(scores, table_dir, ["stat_date"])
+    _score_table(table_dir).replace(scores, [datetime.strptime(day, "%Y%m%d").date() for day in days])
+
+
+def _score_table(table_dir: str) -> RunTable:
+    columns = "cust_id BIGINT, free_prd_id BIGINT, score INT, other INT, update_time STRING"
+    return RunTable(table_dir, columns, "stat_date", "date")
 
 
 def read_score_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The daily score table as stored."""
-    schema = "cust_id BIGINT, free_prd_id BIGINT, score INT, other INT, update_time STRING, stat_date DATE"
-    table = spark.read.schema(schema).parquet(table_dir)
-    return table.select("cust_id", "free_prd_id", "score", "other", "stat_date", "update_time")
+    return _score_table(table_dir).read(spark).select("cust_id", "free_prd_id", "score", "other", "stat_date", "update_time")
 
 
 def interest_scores_daily_upsert(
@@ -291,11 +293,14 @@ def merge_order_status(
     matter) and the newest batch is then merged again, which changes nothing.
     """
     table_dir = table_dir or new_run_dir(spark, "order_status")
-    period = F.floor(F.unix_seconds("updated_at") / F.lit(86400 * batch_days))
-    details = read_table(spark, root, "order_details").withColumn("_period", period)
-    periods = sorted((r[0] for r in details.select("_period").distinct().collect()), reverse=True)
+    seconds = 86400 * batch_days
+    details = read_table(spark, root, "order_details")
+    found = details.select(F.floor(F.unix_seconds("updated_at") / F.lit(seconds))).distinct().collect()
+    periods = sorted((r[0] for r in found if r[0] is not None), reverse=True)
     for p in [*periods, *periods[:1]]:
-        merge_status_batch(spark, table_dir, details.where(F.col("_period") == F.lit(p)))
+        # A range of the stored column, which the scan can use to skip row groups.
+        start, end = (F.timestamp_seconds(F.lit(n * seconds)) for n in (p, p + 1))
+        merge_status_batch(spark, table_dir, details.where((F.col("updated_at") >= start) & (F.col("updated_at") < end)))
     return read_status_table(spark, table_dir)
 
 
@@ -366,6 +371,6 @@ def orphan_status_records(spark: SparkSession, root: str) -> DataFrame:
 def orders_for_unlisted_products(spark: SparkSession, root: str) -> DataFrame:
     """Products ordered but absent from the status catalog, with their number of distinct orders."""
     orders = read_table(spark, root, "free_orders").where(F.col("free_prd_id").isNotNull())
-    catalog = broadcast_if_small(read_table(spark, root, "product_status").select("free_prd_id").distinct())
+    catalog = read_table(spark, root, "product_status").select("free_prd_id").distinct()
     unlisted = orders.join(catalog, "free_prd_id", "left_anti")
     return unlisted.groupBy("free_prd_id").agg(F.count_distinct("ord_id").alias("orders"))

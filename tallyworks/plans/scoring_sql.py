@@ -13,20 +13,16 @@ VIEWED_PAIRS = "SELECT DISTINCT cust_id, free_prd_id FROM detail_page_views WHER
 
 CANDIDATE_PAIRS = ORDERED_PAIRS + " UNION " + VIEWED_PAIRS
 
-# The join-and-greatest form: candidates left-joined to both signals.
+# A completed order outweighs a view, so a pair's score is its highest.
 INTEREST_SCORES = f"""
-WITH ordered AS ({ORDERED_PAIRS}),
-viewed AS ({VIEWED_PAIRS}),
-candidates AS ({CANDIDATE_PAIRS}),
-scored AS (
-    SELECT c.cust_id, c.free_prd_id,
-        CAST(greatest(CASE WHEN o.cust_id IS NOT NULL THEN 5 END, CASE WHEN v.cust_id IS NOT NULL THEN 2 END) AS INTEGER) AS score
-    FROM candidates c
-    LEFT JOIN ordered o ON o.cust_id = c.cust_id AND o.free_prd_id = c.free_prd_id
-    LEFT JOIN viewed v ON v.cust_id = c.cust_id AND v.free_prd_id = c.free_prd_id
-)
-SELECT s.cust_id, s.free_prd_id, s.score, 912580553 AS other, DATE '2024-03-06' AS stat_date
-FROM scored s JOIN product_status p ON p.free_prd_id = s.free_prd_id AND p.status = 1
+WITH signals AS (
+    SELECT cust_id, free_prd_id, 5 AS points FROM ({ORDERED_PAIRS})
+    UNION ALL SELECT cust_id, free_prd_id, 2 FROM ({VIEWED_PAIRS})
+),
+best AS (SELECT cust_id, free_prd_id, max(points) AS points FROM signals GROUP BY ALL)
+SELECT cust_id, free_prd_id, CAST(if(cust_id IS NULL, NULL, points) AS INTEGER) AS score,
+    912580553 AS other, DATE '2024-03-06' AS stat_date
+FROM best JOIN (SELECT free_prd_id FROM product_status WHERE status = 1) USING (free_prd_id)
 """
 
 LATE_PAGE_VIEWS = """

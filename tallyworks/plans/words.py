@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.timefmt import run_stamp
 from tallyworks.functions.tokens import split_tokens
-from tallyworks.operators.partitioning import spread_input
 from tallyworks.operators.ranking import count_by, top_k, top_k_per_group
 from tallyworks.operators.sketches import LG_K_GLOBAL, approx_distinct
 from tallyworks.session import new_run_dir
@@ -25,14 +24,14 @@ from tallyworks.sources.text import read_text_lines
 
 def explode_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """One row per token: ``file_name``, ``line_no``, ``pos`` (0-based) and ``token``."""
-    return spread_input(lines).select(
+    return lines.select(
         "file_name", "line_no", F.posexplode(split_tokens(F.col(line_col))).alias("pos", "token")
     )
 
 
 def count_words(lines: DataFrame) -> DataFrame:
     """Occurrences of every token: ``word``, ``total``."""
-    words = spread_input(lines).select(F.explode(split_tokens(F.col("line"))).alias("word"))
+    words = lines.select(F.explode(split_tokens(F.col("line"))).alias("word"))
     return count_by(words, ["word"])
 
 
@@ -95,7 +94,7 @@ def top_words_per_file(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
 
 def approx_distinct_words(spark: SparkSession, root: str) -> DataFrame:
     """Estimated number of distinct words (HLL sketch, about 0.4% relative error)."""
-    words = spread_input(read_table(spark, root, "text_lines")).select(
+    words = read_table(spark, root, "text_lines").select(
         F.explode(split_tokens(F.col("line"))).alias("word")
     )
     return words.agg(approx_distinct(F.col("word"), LG_K_GLOBAL).alias("words_est"))

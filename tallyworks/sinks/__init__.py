@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_parquet_new(df: DataFrame, path: str) -> str:
@@ -24,9 +30,10 @@ def write_single_text_file(df: DataFrame, path: str) -> str:
 def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> str:
     """Replace exactly the partitions present in ``df``; other partitions stay untouched.
 
-    Dynamic partition overwrite stages the new files and swaps whole partition
-    folders only when the job commits, so a failed run leaves every partition as
-    it was and a rerun of the same partitions gives the same table.
+    Dynamic partition overwrite stages the new files and swaps partition folders,
+    one after another, when the job commits. A run that fails before that leaves
+    every partition as it was; use :class:`RunTable` where a crash during the
+    swap, or a partition that has become empty, matters.
     """
     (
         df.write.mode("overwrite")
@@ -36,3 +43,34 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt:
         .save(path)
     )
     return path
+
+
+@dataclass(frozen=True)
+class RunTable:
+    """A table whose partitions are replaced as a whole, also by nothing.
+
+    Every run writes its rows to a folder of its own, and then one small file that
+    names the partitions it covers. A partition's content is what the newest run
+    that names it wrote. Until that file stands, readers see the earlier state, so
+    a run that fails at any point changes nothing. ``schema`` holds the columns
+    besides ``column``, whose type is ``kind``. Old runs are never deleted here.
+    """
+
+    path: str
+    schema: str
+    column: str
+    kind: str = "string"
+
+    def replace(self, df: DataFrame, partitions: Sequence) -> None:
+        """Replace exactly ``partitions`` by the rows of ``df``, which has none of others."""
+        run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        df.write.partitionBy(self.column).parquet(f"{self.path}/rows/run={run}")
+        covered = df.sparkSession.createDataFrame([(p,) for p in partitions], f"{self.column} {self.kind}")
+        covered.coalesce(1).write.parquet(f"{self.path}/runs/run={run}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current rows of all partitions."""
+        runs = spark.read.schema(f"{self.column} {self.kind}, run string").parquet(f"{self.path}/runs")
+        newest = runs.groupBy(self.column).agg(F.max("run").alias("run"))
+        rows = spark.read.schema(f"{self.schema}, run string, {self.column} {self.kind}").parquet(f"{self.path}/rows")
+        return rows.join(newest, [self.column, "run"]).drop("run")

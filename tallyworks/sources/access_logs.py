@@ -21,8 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyworks.functions.text import strict_int
-from tallyworks.operators.partitioning import spread_input
+from tallyworks.functions.text import is_one_object, json_objects, strict_int
 
 # The fields the web server writes on every access-log line, in line order.
 LOG_FIELDS = (
@@ -49,7 +48,6 @@ NUMERIC_FIELDS = ("status", "body_bytes_sent")
 DROPPED_FIELD = "remote_user"
 
 COMPLETED_SUFFIX = ".log"
-CORRUPT = "_corrupt_record"
 
 # Reasons a landed line cannot be used, in the order they are tested.
 REASON_EMPTY = "empty"
@@ -77,8 +75,7 @@ def line_schema(fields: Iterable[str] = LOG_FIELDS) -> T.StructType:
     """Declared schema of one line, so reading needs no inference pass.
 
     Every field is read as text; ``request_uri`` is read as a VARIANT so that a
-    JSON string can be told apart from a number or object. Malformed lines keep
-    their text in ``_corrupt_record``.
+    JSON string can be told apart from a number or object.
     """
     wanted = set(fields) | {"request_uri"}
     declared = [
@@ -86,21 +83,17 @@ def line_schema(fields: Iterable[str] = LOG_FIELDS) -> T.StructType:
         for name in LOG_FIELDS
         if name in wanted
     ]
-    return T.StructType(declared + [T.StructField(CORRUPT, T.StringType())])
+    return T.StructType(declared)
 
 
 def completed_lines(lines: DataFrame, day: str | None = None) -> DataFrame:
     """Rows of completed ``.log`` files, optionally of one landing day.
 
     Both predicates reach the Parquet scan as pushed filters, so row groups of
-    other days and of still-open files are skipped. A whole-history selection
-    read in fewer partitions than there are cores is spread over the cores
-    before the CPU-heavy parsing; a one-day selection is parsed where it is read.
+    other days and of still-open files are skipped.
     """
     selected = lines.where(F.col("file_name").endswith(COMPLETED_SUFFIX))
-    if day is not None:
-        return selected.where(F.col("log_day") == F.lit(day))
-    return spread_input(selected)
+    return selected if day is None else selected.where(F.col("log_day") == F.lit(day))
 
 
 def parse_lines(lines: DataFrame, fields: Iterable[str] = LOG_FIELDS, line_col: str = "line") -> DataFrame:
@@ -117,19 +110,13 @@ def parse_lines(lines: DataFrame, fields: Iterable[str] = LOG_FIELDS, line_col:
     """
     fields = [name for name in LOG_FIELDS if name in set(fields)]
     raw = F.col(line_col)
-    parsed = F.from_json(raw, line_schema(fields), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    frame = lines.select("*", F.inline(F.array(F.struct(parsed.alias("_json")))))
+    objects = json_objects(raw, line_schema(fields))
+    frame = lines.select("*", F.inline(F.array(F.struct(objects.alias("_objects")))))
+    frame = frame.withColumn("_json", F.get("_objects", F.lit(0)))
     uri_kind = F.schema_of_variant(F.col("_json.request_uri"))
-    trimmed = F.trim(raw)
     reason = (
         F.when(raw.rlike(r"(?U)^\s*$"), F.lit(REASON_EMPTY))
-        .when(
-            F.col("_json").isNull()
-            | F.col(f"_json.{CORRUPT}").isNotNull()
-            | ~trimmed.startswith("{")
-            | ~trimmed.endswith("}"),
-            F.lit(REASON_NOT_JSON),
-        )
+        .when(~is_one_object(raw, F.col("_objects")), F.lit(REASON_NOT_JSON))
         .when(F.coalesce(uri_kind, F.lit("")) != F.lit("STRING"), F.lit(REASON_NO_URI))
     )
     columns = []
@@ -138,7 +125,7 @@ def parse_lines(lines: DataFrame, fields: Iterable[str] = LOG_FIELDS, line_col:
         if name == "request_uri":
             value = F.variant_get(value, "$", "string")
         elif name in NUMERIC_FIELDS:
-            value = strict_int(value, "bigint")
+            value = strict_int(value, "bigint", signed=False)
         columns.append(value.alias(name))
     return frame.select(*lines.columns, *columns, reason.alias("reason"))
 
@@ -157,16 +144,14 @@ def good_lines(
     fields = list(fields)
     parsed = parse_lines(completed_lines(lines, day), fields)
     cols = list(dict.fromkeys(["file_name", "line_no", *keep, *fields]))
-    # One row per position: the shuffle is keyed on (file_name, line_no) only,
-    # and copies are combined inside each task before it.
-    return parsed.where(F.col("reason").isNull()).select(*cols).dropDuplicates(["file_name", "line_no"])
+    # Copies of a line are equal in every column, and are combined inside each task before the shuffle.
+    return parsed.where(F.col("reason").isNull()).select(*cols).distinct()
 
 
 def bad_lines(lines: DataFrame, day: str | None = None) -> DataFrame:
     """Lines of completed files that cannot be used, one per position, with the reason."""
     parsed = parse_lines(completed_lines(lines, day), ())
-    bad = parsed.where(F.col("reason").isNotNull()).select("log_day", "file_name", "line_no", "line", "reason")
-    return bad.dropDuplicates(["file_name", "line_no"])
+    return parsed.where(F.col("reason").isNotNull()).select("log_day", "file_name", "line_no", "line", "reason").distinct()
 
 
 def status_is(code: int) -> Column:

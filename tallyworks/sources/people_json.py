@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyworks.functions.text import strict_int
-
-CORRUPT = "_corrupt_record"
+from tallyworks.functions.text import is_one_object, json_objects, strict_int
 
 # name and age are read as text, address as a VARIANT, so any JSON value is accepted
 # and only broken JSON marks a line unreadable.
@@ -17,7 +15,6 @@ PERSON_SCHEMA = T.StructType(
         T.StructField("name", T.StringType()),
         T.StructField("age", T.StringType()),
         T.StructField("address", T.VariantType()),
-        T.StructField(CORRUPT, T.StringType()),
     ]
 )
 
@@ -32,15 +29,9 @@ def parse_people(lines: DataFrame, line_col: str = "line") -> DataFrame:
     is NULL unless it is a JSON object. ``\\u`` escapes are decoded.
     """
     raw = F.col(line_col)
-    parsed = F.from_json(raw, PERSON_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    frame = lines.select("*", F.inline(F.array(F.struct(parsed.alias("_p")))))
-    trimmed = F.trim(raw)
-    bad = (
-        F.col("_p").isNull()
-        | F.col(f"_p.{CORRUPT}").isNotNull()
-        | ~trimmed.startswith("{")
-        | ~trimmed.endswith("}")
-    )
+    frame = lines.select("*", F.inline(F.array(F.struct(json_objects(raw, PERSON_SCHEMA).alias("_objects")))))
+    frame = frame.withColumn("_p", F.get("_objects", F.lit(0)))
+    bad = ~is_one_object(raw, F.col("_objects"))
     address = F.col("_p.address")
     is_object = F.coalesce(F.schema_of_variant(address).startswith("OBJECT"), F.lit(False))
     return frame.select(

@@ -17,8 +17,7 @@ from tallyworks.streaming.landing import OPEN_FILE_SUFFIX
 from tallyworks.streaming.sources import UpsertLog, start_with_state_partitions, without_redeliveries
 
 NOT_FOUND = 404
-# Lines arriving more than this long after their request are not counted, and
-# hourly counts older than this are final (their state is dropped).
+# Lines arriving more than this long after their request are not counted.
 LATENESS_LIMIT_HOURS = 48
 
 
@@ -94,9 +93,9 @@ def count_not_found_by_hour(
 ) -> StreamingQuery:
     """Start the running count of 404 answers per UTC request hour.
 
-    A line is dropped when it arrived more than 48 hours after its request. The
-    request-time watermark (48 hours) bounds both the de-duplication state and
-    the hourly counts kept open for late lines.
+    A line is dropped when it arrived more than 48 hours after its request, judged
+    by that line alone: a wrong clock elsewhere drops nothing. The state holds one
+    number per hour.
     """
     completed = stream.where(~F.col("file_name").endswith(OPEN_FILE_SUFFIX))
     good = parse_lines(completed, ["time_local", "status"]).where(F.col("reason").isNull())
@@ -106,10 +105,7 @@ def count_not_found_by_hour(
         & (F.col("arrived_at") <= F.col("requested_at") + F.expr(f"INTERVAL {LATENESS_LIMIT_HOURS} HOURS"))
         & status_is(NOT_FOUND)
     )
-    unique = on_time.withWatermark("requested_at", f"{LATENESS_LIMIT_HOURS} hours").dropDuplicatesWithinWatermark(
-        ["file_name", "line_no"]
-    )
-    hourly = unique.groupBy(F.window("requested_at", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("not_found"))
+    hourly = without_redeliveries(on_time).groupBy(F.window("requested_at", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("not_found"))
     result = hourly.select(F.col("w.start").alias("hour"), "not_found")
     return _start(result, not_found_log(table_dir), checkpoint_dir, available_now, state_partitions)
 

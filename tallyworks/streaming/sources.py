@@ -12,9 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyworks.session import checkpoint_ready
 from tallyworks.sources.access_logs import LANDED_SCHEMA
 
-# How long a re-delivered copy of a line may trail the original, in arrival time,
-# and still be recognised as a copy.
-REDELIVERY_WINDOW = "1 hour"
+# How long after a line was taken a re-delivered copy of it is still recognised.
+REDELIVERY_WINDOW = "30 days"
 
 
 def access_line_stream(spark: SparkSession, incoming_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -36,14 +35,14 @@ def raw_line_stream(spark: SparkSession, log_dir: str, pattern: str = "*.log") -
 
 
 def without_redeliveries(stream: DataFrame) -> DataFrame:
-    """Drop re-delivered copies of a line (same file, line number and arrival time).
+    """Drop re-delivered copies of a line (same file and line number).
 
-    The arrival-time watermark bounds the de-duplication state to the lines of
-    the last hour of arrivals.
+    The state is bounded by when the stream took a line, not by times in the data.
+    The first delivery of a line is therefore never late, however far behind or
+    ahead its clock is.
     """
-    return stream.withWatermark("arrived_at", REDELIVERY_WINDOW).dropDuplicates(
-        ["file_name", "line_no", "arrived_at"]
-    )
+    taken = stream.withColumn("_taken_at", F.current_timestamp()).withWatermark("_taken_at", REDELIVERY_WINDOW)
+    return taken.dropDuplicatesWithinWatermark(["file_name", "line_no"]).drop("_taken_at")
 
 
 def start_with_state_partitions(

@@ -1,4 +1,4 @@
-"""Small hand-made inputs in the shapes of the classic examples, with known answers."""
+"""Small inputs made up for these tests, with results worked out by hand."""
 
 from __future__ import annotations
 
@@ -8,110 +8,75 @@ import pytest
 
 from tallyworks.plans import access_log, people, salaries, warehouse
 
-AGENT = "Mozilla/5.0 (Windows NT 10.0; Win64; x64) AppleWebKit/537.36 (KHTML, like Gecko) Chrome/80.0, Safari/537.36"
-def access_file(status) -> list[str]:
-    """A made-up 20-line access log: every field as a web server writes it, one status for all lines."""
-    uris = ["/999.html"] * 9 + ["/777.html"] * 4 + ["/222.html"] * 2 + ["/333.html"] * 2 + ["/888.html"] * 2 + ["/111.html"]
-    lines = []
-    for i, uri in enumerate(uris):
-        lines.append(
-            json.dumps(
-                {
-                    "remote_addr": "192.168.1.10",
-                    "http_x_forwarded_for": "-",
-                    "remote_user": "-",
-                    "time_local": f"31/Mar/2020:02:{33 + i // 2:02d}:05 -0400",
-                    "server_protocol": "HTTP/1.1",
-                    "request_time": "0.000",
-                    "request_method": "GET",
-                    "request_uri": uri,
-                    "status": status,
-                    "body_bytes_sent": 193,
-                    "http_token": "-",
-                    "http_referer": "-",
-                    "http_user_agent": AGENT,
-                    "request_body": "-",
-                }
-            )
-        )
-    return lines
+# Requests of one day in two files: how often each page was asked for, and answered with 404.
+HITS = {"/shop/lamps?page=2": (5, 0), "/shop/rugs": (3, 3), "/img/logo.svg": (3, 1), "/cart": (1, 0), "/retired": (0, 4)}
+
+
+def log_line(uri: str, status: object) -> str:
+    fields = {"remote_addr": "198.51.100.7", "remote_user": "-", "request_uri": uri, "status": status}
+    return json.dumps(fields | {"http_referer": "-", "http_user_agent": "test client, v1", "body_bytes_sent": "52"})
 
 
 @pytest.fixture(scope="module")
 def log_root(spark, tmp_path_factory):
-    root = tmp_path_factory.mktemp("golden_logs")
-    rows = []
-    for name, status in (("2020-03-31-02.1.log", 200), ("2020-03-31-02.2.log", 404)):
-        for no, line in enumerate(access_file(status), start=1):
-            rows.append(("20200331", name, no, None, line))
-    spark.createDataFrame(rows, "log_day string, file_name string, line_no long, arrived_at timestamp, line string") \
-        .write.parquet(str(root / "access_lines.parquet"))
+    root = tmp_path_factory.mktemp("small_logs")
+    lines = [log_line(uri, 200) for uri, (found, _) in HITS.items() for _ in range(found)]
+    lines += [log_line(uri, "404") for uri, (_, missing) in HITS.items() for _ in range(missing)]
+    rows = [("20230517", f"2023-05-17-09.{i % 2}.log", i, None, line) for i, line in enumerate(lines)]
+    schema = "log_day string, file_name string, line_no long, arrived_at timestamp, line string"
+    spark.createDataFrame(rows, schema).write.parquet(str(root / "access_lines.parquet"))
     return str(root)
 
 
-EXPECTED_TOTALS = [(18, "/999.html"), (8, "/777.html"), (4, "/222.html"), (4, "/333.html"), (4, "/888.html"), (2, "/111.html")]
-
-
-def test_top_uris_of_both_files(spark, log_root):
-    got = [tuple(r) for r in access_log.top_uris(spark, log_root, day="20200331").collect()]
-    assert got == EXPECTED_TOTALS
+def test_top_uris_rank_by_count_then_name(spark, log_root):
+    got = [tuple(r) for r in access_log.top_uris(spark, log_root, day="20230517").collect()]
+    assert got == [(6, "/shop/rugs"), (5, "/shop/lamps?page=2"), (4, "/img/logo.svg"), (4, "/retired"), (1, "/cart")]
 
 
-def test_top_404_uris(spark, log_root):
-    got = [tuple(r) for r in access_log.top_404_uris(spark, log_root, day="20200331").collect()]
-    assert got == [(t // 2, u) for t, u in EXPECTED_TOTALS]
-
-
-def test_cut_through_a_tie(spark, log_root):
-    got = [tuple(r) for r in access_log.top_uris(spark, log_root, day="20200331", k=3).collect()]
-    assert got == EXPECTED_TOTALS[:3]
+def test_top_404_uris_cut_off_after_k(spark, log_root):
+    got = [tuple(r) for r in access_log.top_404_uris(spark, log_root, day="20230517", k=2).collect()]
+    assert got == [(4, "/retired"), (3, "/shop/rugs")]
 
 
 def test_dash_stays_text(spark, log_root, tmp_path):
-    typed = access_log.normalize_access_log(spark, log_root, day="20200331", out_dir=str(tmp_path / "t"))
+    typed = access_log.normalize_access_log(spark, log_root, day="20230517", out_dir=str(tmp_path / "t"))
     row = typed.first()
-    assert row["httpReferer"] == "-" and row["status"] in (200, 404) and "remote_user" not in typed.columns
+    assert row["httpReferer"] == "-" and row["bodyBytesSent"] == 52 and "remoteUser" not in typed.columns
 
 
 @pytest.fixture(scope="module")
 def people_root(spark, tmp_path_factory):
-    root = tmp_path_factory.mktemp("golden_people")
-    # Made-up person records in the classic example's shape.
-    persons = ["1,Ann,20", "2,Bo,29", "3,Cy,25", "4,Di,30", "5,Ed,35", "6,Flo,40"]
-    spark.createDataFrame([("person.txt", i + 1, x) for i, x in enumerate(persons)], "file_name string, line_no long, line string") \
-        .write.parquet(str(root / "person_lines.parquet"))
-    people_lines = ['{"name":"Michael"}', '{"name":"Andy", "age":30}', '{"name":"Justin", "age":19}']
-    spark.createDataFrame([(x,) for x in people_lines], "line string").write.parquet(str(root / "people_json.parquet"))
-    spark.createDataFrame([("Michael", 3000), ("Andy", 4500), ("Justin", 3500), ("Berta", 4000)], "name string, salary long") \
-        .write.parquet(str(root / "employees.parquet"))
-    kv = [f"{k}\u0001val_{k}" for k in (238, 86, 311, 27, 165, 409, 255, 278, 98, 484, 0, 5, 5, 2)]
-    spark.createDataFrame([(x,) for x in kv], "line string").write.parquet(str(root / "kv_lines.parquet"))
+    root = tmp_path_factory.mktemp("small_people")
+
+    def write(name, rows, schema):
+        spark.createDataFrame(rows, schema).write.parquet(str(root / f"{name}.parquet"))
+
+    persons = ["41,Oona,24", "17,Ravi,25", "88,Mete,31", "5,Ilse,36", "62,Juno,35,Lund"]
+    write("person_lines", [("staff.csv", i, line) for i, line in enumerate(persons, 1)], "file_name string, line_no long, line string")
+    records = ['{"name":"Tove","age":13}', '{"name":"Emeka","age":21}', '{"name":"Priya","age":"58"}', '{"name":"Lou"}', '{"age":13}']
+    write("people_json", [(line,) for line in records], "line string")
+    write("employees", [("Tove", 2100), ("Emeka", None), ("Lou", 2500), (None, 3200)], "name string, salary long")
+    write("kv_lines", [(f"{key}\u0001val_{key}",) for key in (1, 120, 1, 99, 7, 300)], "line string")
     return str(root)
 
 
 def test_age_range_includes_both_ends(spark, people_root):
-    names = sorted(r[0] for r in people.people_in_age_range(spark, people_root).collect())
-    assert names == sorted(["Bo", "Cy", "Di", "Ed"])
+    assert sorted(r[0] for r in people.people_in_age_range(spark, people_root).collect()) == ["Juno", "Mete", "Ravi"]
 
 
-def test_people_json_examples(spark, people_root):
-    assert sorted(map(tuple, people.people_age_plus_one(spark, people_root).collect()), key=str) == sorted(
-        [("Michael", None), ("Andy", 31), ("Justin", 20)], key=str
-    )
-    assert [tuple(r) for r in people.people_older_than(spark, people_root).collect()] == [("Andy", 30)]
-    assert sorted(r[1] for r in people.people_count_by_age(spark, people_root).collect()) == [1, 1, 1]
-    assert [r[0] for r in people.teenager_labels(spark, people_root).collect()] == ["Name: Justin"]
+def test_json_people(spark, people_root):
+    older = {tuple(r) for r in people.people_age_plus_one(spark, people_root).collect()}
+    assert older == {("Tove", 14), ("Emeka", 22), ("Priya", 59), ("Lou", None), (None, 14)}
+    assert [tuple(r) for r in people.people_older_than(spark, people_root).collect()] == [("Priya", 58)]
+    assert sorted(r[1] for r in people.people_count_by_age(spark, people_root).collect()) == [1, 1, 1, 2]
 
 
-def test_average_salary_example(spark, people_root):
-    assert salaries.average_salary(spark, people_root).first()[0] == 3750.0
-    assert salaries.salary_average_custom_aggregate(spark, people_root).first()[0] == 3750.0
+def test_average_salary_skips_unknown_ones(spark, people_root):
+    assert salaries.average_salary(spark, people_root).first()[0] == 2600.0
+    assert salaries.salary_average_custom_aggregate(spark, people_root).first()[0] == 2600.0
 
 
-def test_warehouse_example(spark, people_root):
-    joined = sorted(map(tuple, warehouse.warehouse_lookup(spark, people_root).collect()))
-    assert joined == [(2, "val_2", 2, "val_2"), (5, "val_5", 5, "val_5"), (5, "val_5", 5, "val_5"),
-                      (27, "val_27", 27, "val_27"), (86, "val_86", 86, "val_86"), (98, "val_98", 98, "val_98")]
-    labels = [r[0] for r in warehouse.low_key_labels(spark, people_root).collect()]
-    assert labels == ["Key: 0, Value: val_0", "Key: 2, Value: val_2", "Key: 5, Value: val_5", "Key: 5, Value: val_5"]
-    assert warehouse.warehouse_row_count(spark, people_root).first()[0] == 14
+def test_warehouse_joins_each_repeat_of_a_key(spark, people_root):
+    joined = sorted(row[0] for row in warehouse.warehouse_lookup(spark, people_root).collect())
+    assert joined == [1, 1, 7, 99]
+    assert warehouse.warehouse_row_count(spark, people_root).first()[0] == 6

@@ -75,5 +75,5 @@ def test_hot_copies_combined_before_shuffle(spark, tmp_path):
     got = {r["request_uri"]: r["total"] for r in ranking.collect()}
     assert got["/hot"] == 1 and sum(got.values()) == 6001
     plan = plan_of(access_log.uri_daily_traffic(spark, str(root)))
-    dedup_side = plan.split("Exchange hashpartitioning(file_name")[1]
-    assert "partial_first" in dedup_side or "HashAggregate" in dedup_side
+    dedup_side = plan.rsplit("Exchange hashpartitioning(", 1)[1]
+    assert "HashAggregate" in dedup_side and "SortAggregate" not in plan
