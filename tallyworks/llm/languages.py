@@ -91,8 +91,14 @@ def learn_languages(labelled: DataFrame, documents_per_language: int = 1_000) ->
     Which ones is decided by a hash of the id, so the choice is stable and spread over the table.
     """
     labelled = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
+    # Thin each language out to little more than the bound before any task ranks what is left.
+    sizes = F.broadcast(labelled.groupBy("lang").agg(F.count("*").alias("size")))
+    slots = 1_000_000
+    thinned = labelled.select("lang", "doc_id").join(sizes, "lang")
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(slots))
+    thinned = thinned.where(slot <= 1.5 * slots * documents_per_language / F.col("size"))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("lang", "doc_id").withColumn("nth", F.row_number().over(order))
+    chosen = thinned.withColumn("nth", F.row_number().over(order))
     chosen = chosen.where(F.col("nth") <= documents_per_language).select("lang", "doc_id").distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
