@@ -141,9 +141,13 @@ def span_features(text: str, pieces: int) -> list[bool]:
     ]
 
 
-def segments_of(text: str, run: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
-    """All candidate segments of a run as (first piece, piece after the last), and their features."""
-    ends = [(i, j) for i in range(len(run)) for j in range(i + 1, min(len(run), i + MOST_PIECES) + 1)]
+def segments_of(text: str, run: list[tuple[int, int]], first: int = 0, until: int | None = None):
+    """Candidate segments of a run as (first piece, piece after the last), and their features.
+
+    Those that start from piece ``first`` on and before ``until``, by default all.
+    """
+    starts = range(first, len(run) if until is None else min(len(run), until))
+    ends = [(i, j) for i in starts for j in range(i + 1, min(len(run), i + MOST_PIECES) + 1)]
     features = [span_features(text[run[i][0] : run[j - 1][1]], j - i) for i, j in ends]
     return np.array(ends), np.array(features, dtype=np.float64)
 
@@ -159,18 +163,17 @@ class SegmentField:
         scores[ends[:, 1] - ends[:, 0] > 1, 0] = -np.inf
         return scores
 
-    def best_spans(self, text: str, run: list[tuple[int, int]]) -> list[Span]:
+    def best_spans(self, text: str, run: list[tuple[int, int]], block: int = 1_024) -> list[Span]:
         """The likeliest choice of segments and kinds in a run of pieces."""
-        # A long run is a table of numbers or the like; it is cut so that time and memory stay in proportion.
-        if len(run) > 256:
-            return [span for at in range(0, len(run), 256) for span in self.best_spans(text, run[at : at + 256])]
-        ends, features = segments_of(text, run)
-        scores = self.scores(ends, features)
-        labels, values = scores.argmax(axis=1), scores.max(axis=1)
         best, back = [0.0] + [-np.inf] * len(run), [(0, 0)] * (len(run) + 1)
-        for (i, j), label, value in zip(ends.tolist(), labels.tolist(), values.tolist(), strict=True):
-            if best[i] + value > best[j]:
-                best[j], back[j] = best[i] + value, (i, label)
+        # A run can be a long table of numbers: only the features of one block of it are held at a time.
+        for first in range(0, len(run), block):
+            ends, features = segments_of(text, run, first, first + block)
+            scores = self.scores(ends, features)
+            labels, values = scores.argmax(axis=1), scores.max(axis=1)
+            for (i, j), label, value in zip(ends.tolist(), labels.tolist(), values.tolist(), strict=True):
+                if best[i] + value > best[j]:
+                    best[j], back[j] = best[i] + value, (i, label)
         spans, at = [], len(run)
         while at:
             before, label = back[at]

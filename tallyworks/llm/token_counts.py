@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.llm.byte_pairs import Encoder, default_tokenizer
 from tallyworks.llm.tables import map_batches, read_documents
 
-# A space between two visible characters starts a token in any context: no token
-# holds a space after a visible character, and only white space looks ahead.
-STABLE = re.compile(r"(?<=\S) (?=\S)")
+# Places where a token starts in any context: no token holds a blank after a
+# visible character, or a punctuation mark after a letter or number.
+STABLE = re.compile(r"(?<=\S)\s|(?<=[^\W_])[.,:;!?()、。，；：！？]")
 
 
 def chunk_starts(encoder: Encoder, text: str, begin: int, end: int) -> list[int]:
@@ -42,24 +42,24 @@ def splice_point(text: str, left: list[int], right: list[int], begin: int, end:
 
 def count_in_chunks(encoder: Encoder, text: str, chunk: int, overlap: int) -> int:
     """Number of tokens of ``text``, encoded in pieces of about ``chunk`` characters."""
-    total, taken, end = 0, 0, chunk
+    total, taken, end, step = 0, 0, chunk, chunk
     left = chunk_starts(encoder, text, 0, end)
     while end < len(text):
         width = overlap
         while True:
             begin = max(taken, end - width)
-            right_end = min(len(text), end + chunk)
+            right_end = min(len(text), end + step)
             right = chunk_starts(encoder, text, begin, right_end)
             place = splice_point(text, left, right, begin, end)
             if place is not None or begin == taken:
                 break
             width *= 2
         if place is None:  # no stable place since the last splice: encode that stretch as one
-            end = right_end
+            end, step = right_end, 2 * step  # longer steps keep the work in proportion to the stretch
             left = chunk_starts(encoder, text, taken, end)
             continue
         total += bisect.bisect_left(left, place) - bisect.bisect_left(left, taken)
-        taken, left, end = place, right, right_end
+        taken, left, end, step = place, right, right_end, chunk
     return total + len(left) - bisect.bisect_left(left, taken)
 
 
