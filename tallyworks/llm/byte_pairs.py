@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
+from functools import cached_property
 
 import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
 # How byte-level tokenizers of this family split a text before they merge bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT = r"""'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
+# The same for Latin-1 texts in which no two blanks meet. Without a look ahead, matching takes far less time.
+LETTERS, NUMBERS, BLANKS = r"A-Za-zªµºÀ-ÖØ-öø-ÿ", r"0-9²³¹¼½¾", r"\t-\r \x85\xa0"
+SPLIT_SINGLE_BLANKS = (
+    f"'(?:[stmd]|re|ve|ll)| ?[{LETTERS}]+| ?[{NUMBERS}]+| ?[^{BLANKS}{LETTERS}{NUMBERS}]+|[{BLANKS}]"
+)
+BLANK_RUN = re.compile(f"[{BLANKS}]{{2}}")
 
 
 def default_tokenizer() -> str:
@@ -39,15 +48,30 @@ class Encoder:
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.library = Tokenizer.from_file(path)
-        self.special = [token.content for token in self.library.get_added_tokens_decoder().values()]
-        alphabet = byte_alphabet()
-        ranks = {
-            bytes(alphabet[c] for c in token): rank
-            for token, rank in self.library.get_vocab(with_added_tokens=False).items()
-            if token not in self.special
+        self.path = path
+        with open(path, encoding="utf-8") as file:
+            content = json.load(file)
+        self.special = [token["content"] for token in content["added_tokens"]]
+        to_bytes = str.maketrans({char: chr(byte) for char, byte in byte_alphabet().items()})
+        vocabulary = content["model"]["vocab"]
+        self.ranks = {
+            token.translate(to_bytes).encode("latin-1"): vocabulary[token]
+            for token in vocabulary.keys() - set(self.special)
         }
-        self.fast = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    # Every task has an encoder of its own, so each part is only built when a text needs it.
+
+    @cached_property
+    def library(self) -> Tokenizer:
+        return Tokenizer.from_file(self.path)
+
+    @cached_property
+    def fast(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens={})
+
+    @cached_property
+    def fastest(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("vocabulary", pat_str=SPLIT_SINGLE_BLANKS, mergeable_ranks=self.ranks, special_tokens={})
 
     def ids(self, text: str) -> np.ndarray:
         """Ids of ``text`` as unsigned 32-bit integers, without added special tokens."""
@@ -57,5 +81,6 @@ class Encoder:
         except UnicodeEncodeError:
             plain = False
         if plain:
-            return self.fast.encode_to_numpy(text, disallowed_special=())
+            encoder = self.fast if BLANK_RUN.search(text) else self.fastest
+            return encoder.encode_to_numpy(text, disallowed_special=())
         return np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
