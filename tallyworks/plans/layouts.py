@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.session import new_run_dir, unique_name
+from tallyworks.sinks import arrange_by_size
 from tallyworks.sources.files import day_equals, read_merged_schema, read_partitioned
 from tallyworks.sources.tables import read_table
 
@@ -19,7 +20,9 @@ VIEW_SCHEMA = "cust_id BIGINT, free_prd_id BIGINT, view_time TIMESTAMP, dt STRIN
 
 
 def bucket_writers(df: DataFrame, buckets: int, bucket_col: str, files_per_bucket: int | None = None) -> DataFrame:
-    """Arrange rows so that each bucket is written by at most ``files_per_bucket`` tasks.
+    """Arrange rows so that each bucket is written by few tasks: by default as many as its size needs.
+
+    With ``files_per_bucket``, each bucket is written by at most that many tasks.
 
     Rows go to a writer chosen by (bucket id, salt), where the bucket id is the
     one Spark's bucketed writer computes and the salt is a hash of the whole row.
@@ -27,10 +30,9 @@ def bucket_writers(df: DataFrame, buckets: int, bucket_col: str, files_per_bucke
     third of all rows is still spread over ``files_per_bucket`` tasks. The salt is
     deterministic, so a retried task writes the same rows.
     """
-    if files_per_bucket is None:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        files_per_bucket = max(1, -(-cores // buckets))
     bucket_id = F.pmod(F.hash(F.col(bucket_col)), F.lit(buckets))
+    if files_per_bucket is None:
+        return arrange_by_size(df, bucket_id)
     salt = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_bucket))
     writer = bucket_id * F.lit(files_per_bucket) + salt
     return df.repartition(buckets * files_per_bucket, writer)
@@ -88,18 +90,15 @@ def write_partitioned_bucketed_views(
 ) -> DataFrame:
     """Store page views with one folder per day and hash buckets by customer inside each; read back.
 
-    Rows are arranged by (day, bucket, salt) with as many writers per bucket as
-    the cluster has cores per bucket, so each day folder holds a bounded number of
-    files per bucket and a hot customer is spread over several tasks.
+    Rows are arranged by day and bucket, each written by as many tasks as its size
+    needs, so a large day or a hot customer is spread over several of them.
     """
     table = table or unique_name("views_bucketed")
     views = read_table(spark, root, "detail_page_views")
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    writers = max(1, -(-spark.sparkContext.defaultParallelism // buckets))
     bucket_id = F.pmod(F.hash(F.col(bucket_col)), F.lit(buckets))
-    salt = F.pmod(F.xxhash64(*views.columns), F.lit(writers))
     (
-        views.repartition(buckets * writers, partition_col, bucket_id * F.lit(writers) + salt)
+        arrange_by_size(views, F.col(partition_col), bucket_id)
         .write.partitionBy(partition_col)
         .bucketBy(buckets, bucket_col)
         .option("path", new_run_dir(spark, table))
@@ -108,15 +107,12 @@ def write_partitioned_bucketed_views(
     return spark.table(table).select("cust_id", "free_prd_id", "dt", "view_time")
 
 
-def write_views_by_day(views: DataFrame, root: str, files_per_day: int = 8) -> None:
+def write_views_by_day(views: DataFrame, root: str) -> None:
     """Write page views in one ``dt=<day>`` folder per day; fails if ``root`` exists.
 
-    Rows are spread over ``files_per_day`` tasks per day by a hash of the whole
-    row (deterministic, so a retried task writes the same rows), which keeps a
-    large day from landing in one task while bounding the files per folder.
+    A day is written by as many tasks, and so files, as its size needs.
     """
-    spread = F.pmod(F.xxhash64(*views.columns), F.lit(files_per_day))
-    views.repartition("dt", spread).write.partitionBy("dt").mode("errorifexists").parquet(root)
+    arrange_by_size(views, F.col("dt")).write.partitionBy("dt").mode("errorifexists").parquet(root)
 
 
 def write_partitioned_views(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:

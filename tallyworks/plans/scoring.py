@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.timefmt import day_to_date, run_time_text, utc_day_text
 from tallyworks.session import new_run_dir
-from tallyworks.sinks import RunTable, replace_partitions
+from tallyworks.sinks import RunTable, arrange_by_size, replace_partitions
 from tallyworks.sources.tables import read_table
 
 DEFAULT_DAY = "20240306"
@@ -268,13 +268,7 @@ def merge_status_batch(spark: SparkSession, table_dir: str, batch: DataFrame, bu
         touched = [r[0] for r in keyed.select("bucket").distinct().collect()]
         combined = current.where(F.col("bucket").isin(touched)).unionByName(keyed)
     merged = latest_status(combined).withColumn("bucket", F.pmod(F.xxhash64("ord_id"), F.lit(buckets)).cast("int"))
-    # Each bucket folder is written by a bounded number of tasks: a few files per
-    # bucket, and no single task holding a whole bucket of a large table.
-    cores = spark.sparkContext.defaultParallelism
-    writers = max(1, -(-cores // buckets))
-    salt = F.pmod(F.hash("ord_id"), F.lit(writers))
-    arranged = merged.repartition(buckets * writers, F.col("bucket") * F.lit(writers) + salt)
-    replace_partitions(arranged, table_dir, ["bucket"])
+    replace_partitions(arrange_by_size(merged, F.col("bucket")), table_dir, ["bucket"])
 
 
 def read_status_table(spark: SparkSession, table_dir: str) -> DataFrame:

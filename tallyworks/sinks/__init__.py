@@ -7,9 +7,23 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.session import unique_name
+
+
+def arrange_by_size(df: DataFrame, *keys: Column) -> DataFrame:
+    """Bring rows of equal ``keys`` together for writing, in tasks of about equal size.
+
+    Adaptive execution measures the shuffled bytes: it splits a large key over
+    several tasks and gives several small ones to one, aiming at
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` each.
+    """
+    names = [unique_name("writer_key") for _ in keys]
+    keyed = df.withColumns(dict(zip(names, keys, strict=True)))
+    return keyed.hint("rebalance", *names).drop(*names)
+
 
 def write_parquet_new(df: DataFrame, path: str) -> str:
     """Write ``df`` as Parquet to ``path``; fails without change if the path exists."""

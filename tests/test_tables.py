@@ -11,6 +11,7 @@ from tallyworks.plans import layouts as L
 from tallyworks.plans import layouts_sql as LQ
 from tallyworks.plans import warehouse as W
 from tallyworks.plans import warehouse_sql as WQ
+from tallyworks.sinks import arrange_by_size
 from tallyworks.sources.tables import read_table
 from tests.helpers import assert_same_rows
 
@@ -115,6 +116,20 @@ def test_hot_customer_spread_over_writers(spark, tmp_path):
     assert 1 < len(files) <= 4
 
 
+def test_writers_follow_the_size_of_each_key(spark, tmp_path):
+    # One key holds nearly all rows: it is split over tasks, while the small keys share one file each.
+    rows = spark.range(0, 400_000, numPartitions=8).selectExpr("id", "xxhash64(id) AS noise", "IF(id % 1000 = 0, id % 7, 9) AS k")
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "512k")
+    try:
+        arrange_by_size(rows, F.col("k")).write.partitionBy("k").parquet(str(tmp_path / "keys"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    files = {k: len([f for f in os.listdir(tmp_path / "keys" / f"k={k}") if f.endswith(".parquet")]) for k in (0, 3, 9)}
+    assert files[9] > 3 and files[0] <= 2 and files[3] <= 2
+    assert spark.read.parquet(str(tmp_path / "keys")).count() == 400_000
+
+
 def test_views_bucketed_inside_day_folders(spark, sf001):
     L.write_partitioned_bucketed_views(spark, sf001, table="views_pb")
     location = spark.sql("DESCRIBE TABLE EXTENDED views_pb").where("col_name = 'Location'").first()[1]
