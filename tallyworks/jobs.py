@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.plans import access_log, databases, layouts, people, recommend, salaries, scoring, warehouse, words
+from tallyworks.plans import access_log, customers, databases, layouts, people, recommend, salaries, scoring, warehouse, words
 
 DEFAULT_JOB = "top_words"
 
@@ -79,6 +79,12 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         "orphan_status_records": scoring.orphan_status_records,
         "orders_for_unlisted_products": scoring.orders_for_unlisted_products,
         "word_document_frequency": words.word_document_frequency,
+        "broken_links": access_log.broken_links,
+        "landed_file_sizes": access_log.landed_file_sizes,
+        "word_relevance": words.word_relevance,
+        "viewers_without_orders": customers.viewers_without_orders,
+        "customer_retention": customers.customer_retention,
+        "status_changes_per_day": scoring.status_changes_per_day,
         "warehouse_lookup": warehouse.warehouse_lookup,
         "warehouse_row_count": warehouse.warehouse_row_count,
         "low_key_labels": warehouse.low_key_labels,

@@ -10,7 +10,7 @@ the typed tables also write them, with their reason, to a quarantine folder, and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.timefmt import parse_access_time, utc_day_text, utc_hour
@@ -394,6 +394,46 @@ def daily_new_clients(spark: SparkSession, root: str) -> DataFrame:
 # Straight from landed files --------------------------------------------------------------
 
 
+def broken_links(spark: SparkSession, root: str) -> DataFrame:
+    """Every page that links to a missing one: referring page, missing URI, how often, for how many clients, and when last."""
+    good = logs.good_lines(_lines(spark, root), ["remote_addr", "request_uri", "status", "http_referer"])
+    followed = good.where(logs.status_is(404) & F.col("http_referer").isNotNull() & ~F.col("http_referer").isin("-", ""))
+    # One row per client first, so that a link followed very often is combined inside each task.
+    per_client = followed.groupBy("http_referer", "request_uri", "remote_addr").agg(
+        F.count(F.lit(1)).alias("requests"), F.max("log_day").alias("last_day")
+    )
+    return per_client.groupBy("http_referer", "request_uri").agg(
+        F.sum("requests").alias("not_found"), F.count("remote_addr").alias("clients"), F.max("last_day").alias("last_day")
+    )
+
+
+def landed_file_sizes(spark: SparkSession, root: str, cap: int = 10_000) -> DataFrame:
+    """Lines and bytes per landed file and hour of arrival, and whether the file has more than ``cap`` lines.
+
+    An hour in which nothing landed, between the first and the last, has one row
+    without a file name.
+    """
+    landed = logs.completed_lines(_lines(spark, root)).select(
+        "file_name",
+        "line_no",
+        utc_hour(F.col("arrived_at")).alias("hour"),
+        (F.coalesce(F.octet_length("line"), F.lit(0)) + 1).alias("size"),
+    )
+    sizes = landed.distinct().groupBy("hour", "file_name").agg(F.count(F.lit(1)).alias("lines"), F.sum("size").alias("bytes"))
+    whole_file = F.sum("lines").over(Window.partitionBy("file_name"))
+    files = sizes.select("hour", "file_name", "lines", "bytes", (whole_file > cap).alias("over_cap"))
+    span = sizes.agg(F.min("hour").alias("first"), F.max("hour").alias("last")).where("first IS NOT NULL")
+    hours = span.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    missing = hours.join(sizes.select("hour").distinct(), "hour", "left_anti").select(
+        "hour",
+        F.lit(None).cast("string").alias("file_name"),
+        F.lit(0).cast("bigint").alias("lines"),
+        F.lit(0).cast("bigint").alias("bytes"),
+        F.lit(False).alias("over_cap"),
+    )
+    return files.unionByName(missing)
+
+
 def top_uris_of_landed_files(
     spark: SparkSession, landing_root: str, day: str, k: int = 10, status: int | None = None
 ) -> DataFrame:

@@ -234,3 +234,26 @@ SELECT log_day, CAST(count(*) AS BIGINT) AS new_clients
 FROM (SELECT remote_addr, min(log_day) AS log_day FROM good WHERE remote_addr IS NOT NULL GROUP BY remote_addr)
 GROUP BY log_day
 """
+
+BROKEN_LINKS = GOOD_LINES + """
+SELECT http_referer, request_uri, CAST(count(*) AS BIGINT) AS not_found,
+    CAST(count(DISTINCT remote_addr) AS BIGINT) AS clients, max(log_day) AS last_day
+FROM good WHERE status = 404 AND http_referer IS NOT NULL AND http_referer NOT IN ('-', '')
+GROUP BY http_referer, request_uri
+"""
+
+LANDED_FILE_SIZES = """
+WITH landed AS (
+    SELECT file_name, line_no, date_trunc('hour', any_value(arrived_at)) AS hour, strlen(coalesce(any_value(line), '')) + 1 AS size
+    FROM access_lines WHERE file_name LIKE '%.log' GROUP BY file_name, line_no
+),
+files AS (
+    SELECT hour, file_name, count(*) AS lines, sum(size) AS bytes FROM landed GROUP BY hour, file_name
+),
+hours AS (SELECT unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM files)
+SELECT hour, file_name, CAST(lines AS BIGINT) AS lines, CAST(bytes AS BIGINT) AS bytes,
+    sum(lines) OVER (PARTITION BY file_name) > 10000 AS over_cap
+FROM files
+UNION ALL
+SELECT hour, NULL, 0, 0, false FROM hours WHERE hour NOT IN (SELECT hour FROM files WHERE hour IS NOT NULL)
+"""

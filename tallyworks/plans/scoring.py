@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.timefmt import day_to_date, run_time_text, utc_day_text
@@ -298,6 +298,35 @@ def merge_order_status(
     return read_status_table(spark, table_dir)
 
 
+def status_changes(records: DataFrame) -> DataFrame:
+    """Each moment at which an order's current status becomes another one: ``ord_id``, ``old_status``, ``new_status``, ``updated_at``.
+
+    Of several records of one moment the larger status counts, so repeats and the
+    order of arrival do not matter. An order's first status is no change.
+    """
+    known = records.where("ord_status IS NOT NULL AND updated_at IS NOT NULL")
+    moments = known.groupBy("ord_id", "updated_at").agg(F.max("ord_status").alias("new_status"))
+    before = F.lag("new_status").over(Window.partitionBy("ord_id").orderBy("updated_at"))
+    return moments.withColumn("old_status", before).where("old_status != new_status")
+
+
+def status_changes_per_day(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
+    """Orders per UTC day whose current status changed, by old and new status.
+
+    Takes the records of the shop and of after-sales together, and merges both into
+    the current-status table at ``table_dir``, by default a new one. Merging them
+    again changes neither the table nor this report.
+    """
+    table_dir = table_dir or new_run_dir(spark, "order_status")
+    columns = ["ord_id", "ord_status", "updated_at"]
+    tables = [read_table(spark, root, name).select(*columns) for name in ("order_details", "later_order_status")]
+    for batch in tables:
+        merge_status_batch(spark, table_dir, batch)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("updated_at") / 86400).cast("int")).alias("day")
+    changes = status_changes(tables[0].unionByName(tables[1])).select(day, "old_status", "new_status", "ord_id").distinct()
+    return changes.groupBy("day", "old_status", "new_status").agg(F.count(F.lit(1)).alias("orders"))
+
+
 # Catalog and view reports -------------------------------------------------------------
 
 

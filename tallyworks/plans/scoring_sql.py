@@ -74,3 +74,16 @@ SELECT free_prd_id, CAST(count(DISTINCT ord_id) AS BIGINT) AS orders FROM free_o
 WHERE free_prd_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM product_status p WHERE p.free_prd_id = o.free_prd_id)
 GROUP BY free_prd_id
 """
+
+STATUS_CHANGES_PER_DAY = """
+WITH moments AS (
+    SELECT ord_id, updated_at, max(ord_status) AS new_status
+    FROM (SELECT ord_id, updated_at, ord_status FROM order_details
+          UNION ALL SELECT ord_id, updated_at, ord_status FROM later_order_status)
+    WHERE ord_status IS NOT NULL AND updated_at IS NOT NULL GROUP BY ord_id, updated_at
+),
+steps AS (SELECT *, lag(new_status) OVER (PARTITION BY ord_id ORDER BY updated_at) AS old_status FROM moments)
+SELECT CAST(timezone('UTC', updated_at) AS DATE) AS day, old_status, new_status,
+    CAST(count(DISTINCT coalesce(ord_id, -1)) AS BIGINT) AS orders
+FROM steps WHERE old_status <> new_status GROUP BY ALL
+"""

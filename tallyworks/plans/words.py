@@ -109,6 +109,21 @@ def word_document_frequency(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def word_relevance(spark: SparkSession, root: str) -> DataFrame:
+    """How characteristic each word is of each text file: its share of the file, weighed by how few files have it.
+
+    ``relevance`` is 0 for a word that every file contains.
+    """
+    tokens = explode_lines(read_table(spark, root, "text_lines")).select("file_name", F.col("token").alias("word"))
+    counted = count_by(tokens.where("word <> ''"), ["file_name", "word"])
+    in_file = counted.groupBy("file_name").agg(F.sum("total").alias("words"))
+    spread = counted.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    all_files = in_file.agg(F.count(F.lit(1))).scalar()
+    relevance = F.col("total") / F.col("words") * F.ln(all_files / F.col("files"))
+    scored = counted.join(spread, "word").join(in_file, "file_name")
+    return scored.select("file_name", "word", F.col("total").cast("bigint").alias("total"), "files", relevance.alias("relevance"))
+
+
 def top_words_in_files(
     spark: SparkSession,
     path: str,

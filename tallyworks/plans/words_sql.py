@@ -38,3 +38,11 @@ WORD_DOCUMENT_FREQUENCY = f"""
 SELECT token AS word, CAST(count(DISTINCT file_name) AS BIGINT) AS files, CAST(count(*) AS BIGINT) AS total
 FROM ({TOKENS}) GROUP BY token
 """
+
+WORD_RELEVANCE = f"""
+WITH counted AS (SELECT file_name, token AS word, count(*) AS total FROM ({TOKENS}) WHERE token <> '' GROUP BY file_name, token),
+spread AS (SELECT word, count(*) AS files FROM counted GROUP BY word)
+SELECT file_name, word, CAST(total AS BIGINT) AS total, CAST(files AS BIGINT) AS files,
+    total / sum(total) OVER (PARTITION BY file_name) * ln((SELECT count(DISTINCT file_name) FROM counted) / files) AS relevance
+FROM counted JOIN spread USING (word)
+"""

@@ -17,6 +17,7 @@ PROJECT_TABLES = (
     "kv_lines",
     "free_orders",
     "order_details",
+    "later_order_status",
     "detail_page_views",
     "product_status",
 )

@@ -29,6 +29,8 @@ EXACT = [
     ("bad_line_summary", Q.BAD_LINE_SUMMARY, False),
     ("redelivery_report", Q.REDELIVERY_REPORT, False),
     ("daily_new_clients", Q.DAILY_NEW_CLIENTS, False),
+    ("broken_links", Q.BROKEN_LINKS, False),
+    ("landed_file_sizes", Q.LANDED_FILE_SIZES, False),
 ]
 
 

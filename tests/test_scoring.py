@@ -18,6 +18,7 @@ CASES = [
     ("product_funnel", Q.PRODUCT_FUNNEL),
     ("product_status_conflicts", Q.PRODUCT_STATUS_CONFLICTS),
     ("merge_order_status", Q.CURRENT_ORDER_STATUS),
+    ("status_changes_per_day", Q.STATUS_CHANGES_PER_DAY),
     ("orders_without_status", Q.ORDERS_WITHOUT_STATUS),
     ("orphan_status_records", Q.ORPHAN_STATUS_RECORDS),
     ("orders_for_unlisted_products", Q.ORDERS_FOR_UNLISTED_PRODUCTS),
@@ -56,6 +57,22 @@ def test_daily_upsert_equals_union_of_days(spark, sf001, tmp_path):
     assert times[days[0]] >= times[days[5]]
 
 
+def test_status_changes_of_one_order(spark, tmp_path):
+    # Made-up records for the test: placed, completed twice, refunded at the same moment as cancelled.
+    at = lambda hour: dt.datetime(2024, 5, 1, hour, tzinfo=dt.timezone.utc)
+    records = spark.createDataFrame(
+        [(1, 1, at(1)), (1, 2, at(2)), (1, 2, at(3)), (1, 3, at(4)), (1, 4, at(4)), (1, None, at(5)), (2, 1, at(1))],
+        "ord_id long, ord_status int, updated_at timestamp",
+    )
+    changes = S.status_changes(records.unionByName(records)).select("ord_id", "old_status", "new_status")
+    assert sorted(map(tuple, changes.collect())) == [(1, 1, 2), (1, 2, 4)]
+    for name in ("order_details", "later_order_status"):
+        records.write.parquet(f"{tmp_path}/{name}.parquet")
+    table_dir = str(tmp_path / "status")
+    assert S.status_changes_per_day(spark, str(tmp_path), table_dir).agg({"orders": "sum"}).first()[0] == 2
+    assert sorted(tuple(r)[:2] for r in S.read_status_table(spark, table_dir).collect()) == [(1, 4), (2, 1)]
+
+
 def test_scoring_edge_cases(spark, tmp_path):
     # Made-up rows for the test: ordered only, viewed only, both, viewed another day,
     # NULL customer, NULL product, an inactive and an unlisted product, a product listed active twice.

@@ -59,6 +59,7 @@ def test_split_matches_plain_rule(spark, lines):
         ("explode_tokens", Q.TOKENS, False),
         ("top_words_per_file", Q.TOP_WORDS_PER_FILE, False),
         ("word_document_frequency", Q.WORD_DOCUMENT_FREQUENCY, False),
+        ("word_relevance", Q.WORD_RELEVANCE, False),
     ],
 )
 @pytest.mark.parametrize("which", ["sf001", "odd"])
