@@ -78,7 +78,7 @@ def shared_windows(docs: DataFrame, kept: DataFrame, items: DataFrame, gram: int
 
     ``kept`` has the distinct fingerprints ``prints`` of every document. ``items``
     has ``item_id``, ``words``, its fingerprints ``prints`` and ``length``, the
-    words in a window of that item.
+    words in a window of that item. Several texts may share an ``item_id``, also null.
     """
     prints = items.select(F.explode("prints").alias("print")).distinct()
     hits = kept.select("key", "check", F.explode("prints").alias("print")).join(prints, "print")
@@ -92,11 +92,16 @@ def shared_windows(docs: DataFrame, kept: DataFrame, items: DataFrame, gram: int
     at_hits = F.filter(numbered, lambda place: F.array_contains("found", place["print"]))
     found = texts.select("key", "check", F.col("words").alias("doc_words"), F.inline(at_hits))
     item_places = items.select(
-        "item_id", "words", "length", "prints", F.posexplode(gram_hashes(F.col("words"), gram)).alias("item_at", "print")
+        "item_id",
+        F.xxhash64("words").alias("item_text"),
+        "words",
+        "length",
+        "prints",
+        F.posexplode(gram_hashes(F.col("words"), gram)).alias("item_at", "print"),
     ).where(F.array_contains("prints", F.col("print"))).drop("prints")
     lines = found.join(item_places, "print")
     lines = lines.withColumn("shift", F.col("doc_at") - F.col("item_at"))
-    lines = lines.dropDuplicates(["key", "check", "item_id", "shift"])
+    lines = lines.dropDuplicates(["key", "check", "item_id", "item_text", "shift"])
     # Lay the item along the document at that shift and compare word by word.
     doc_from, item_from = F.greatest("shift", F.lit(0)), F.greatest(-F.col("shift"), F.lit(0))
     both = F.least(F.size("doc_words") - doc_from, F.size("words") - item_from)
