@@ -11,7 +11,7 @@ from tallyworks.sources.tables import read_table
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in no identifiable language, such as those without a letter."""
+    """Drop documents in no identifiable language; if none has a language label, only those without a letter."""
     return languages.keep_identified(docs, languages.learn_languages(docs))
 
 

@@ -43,8 +43,9 @@ class LanguageModel:
     def mixture(self, text: str | None) -> tuple[str, float, dict[str, float]]:
         """The main language, its share of the text, and the shares of all languages found.
 
-        A text that is null or has no letter is undetermined, with score 0. Of
-        languages with equal shares the first in order is the main one.
+        A text that is null or has no letter is undetermined, with score 0, and so is
+        every text if the model has no languages. Of languages with equal shares the
+        first in order is the main one.
         """
         if not text or not self.languages or not LETTER.search(text):
             return UNDETERMINED, 0.0, {}
@@ -89,6 +90,7 @@ def learn_languages(labelled: DataFrame, documents_per_language: int = 1_000) ->
     """Trigram distributions from up to ``documents_per_language`` whole documents of each label in ``lang``.
 
     Which ones is decided by a hash of the id, so the choice is stable and spread over the table.
+    Without any labelled text the model has no languages.
     """
     labelled = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
     # Thin each language out to little more than the bound before any task ranks what is left.
@@ -127,7 +129,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The language of each whole text: ``doc_id``, ``lang_pred``, ``score`` and ``shares`` of all languages found.
 
     One row per input row, in which only ``doc_id`` and ``text`` are read. Texts
-    that are null or hold no letter are ``und`` with score 0.
+    that are null or hold no letter are ``und`` with score 0; so are all texts if
+    the model has no languages.
     """
     schema = "doc_id long, lang_pred string, score double, shares map<string,double>"
     shares_type = pa.map_(pa.string(), pa.float64())
@@ -147,12 +150,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents, with all their columns, whose language can be told."""
+    """The documents, with all their columns, whose language can be told.
+
+    A model without languages, learned where no text is labelled, can tell none
+    apart; then only texts that are null or hold no letter are dropped.
+    """
     schema = docs.schema
 
+    def identified(text: str | None) -> bool:
+        if not model.languages:
+            return bool(text and LETTER.search(text))
+        return model.mixture(text)[0] != UNDETERMINED
+
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known = [model.mixture(text.as_py())[0] != UNDETERMINED for text in batch.column("text")]
+            known = [identified(text.as_py()) for text in batch.column("text")]
             yield batch.filter(pa.array(known, pa.bool_()))
 
     return map_batches(docs, choose, schema)
