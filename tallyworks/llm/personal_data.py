@@ -6,14 +6,15 @@ little differently, a pattern runs over the boundary or misses it. A conditional
 random field over segments covers those: it scores whole candidate spans by
 features of the span, and dynamic programming chooses boundaries and kinds
 together. It learns from the spans that the patterns find in a sample of the
-documents, with telling marks hidden at random so that it does not depend on them.
+documents, with telling marks hidden at random so that it does not depend on them, and from
+the same numbers with their digits in other groups.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 ANCHOR = re.compile(r"[0-9@]")
 
-MOST_PIECES = 4  # of one span
+MOST_DIGITS = 19  # of one span, as in the longest card number; each may stand alone, so also the most pieces
 
 
 def digits_of(text: str) -> str:
@@ -107,10 +108,11 @@ def piece_runs(text: str) -> Iterator[list[tuple[int, int]]]:
 FEATURES = [
     "any", "plus first", "bracketed area", "at sign", "domain after at", "letters", "four parts",
     "parts in range", "check digit", "only digits", "under 10 digits", "10 to 13 digits", "14 to 19 digits",
-    "over 19 digits", "one piece", "two pieces", "three pieces", "four pieces", "hyphens", "groups of four",
+    "over 15 digits", "over 19 digits", "one piece", "several pieces", "hyphens", "groups of four",
     "hyphen before last four", "many dots",
 ]
 HIDDEN = [FEATURES.index(name) for name in ("plus first", "bracketed area", "hyphens")]
+TOO_LONG_FOR_PHONE = FEATURES.index("over 15 digits")
 
 
 def span_features(text: str, pieces: int) -> list[bool]:
@@ -132,8 +134,10 @@ def span_features(text: str, pieces: int) -> list[bool]:
         len(digits) < 10,
         10 <= len(digits) <= 13,
         14 <= len(digits) <= 19,
+        len(digits) > 15,
         len(digits) > 19,
-        *(pieces == n for n in range(1, MOST_PIECES + 1)),
+        pieces == 1,
+        pieces > 1,
         "-" in text,
         len(groups) > 1 and all(len(g) == 4 for g in groups),
         re.search(r"[0-9]-[0-9]{4}$", text) is not None,
@@ -145,9 +149,19 @@ def segments_of(text: str, run: list[tuple[int, int]], first: int = 0, until: in
     """Candidate segments of a run as (first piece, piece after the last), and their features.
 
     Those that start from piece ``first`` on and before ``until``, by default all.
+    A segment of several pieces has at most MOST_DIGITS digits.
     """
-    starts = range(first, len(run) if until is None else min(len(run), until))
-    ends = [(i, j) for i in starts for j in range(i + 1, min(len(run), i + MOST_PIECES) + 1)]
+    until = len(run) if until is None else min(len(run), until)
+    digits = [len(digits_of(text[start:end])) for start, end in run[first : until + MOST_DIGITS]]
+    ends = []
+    for i in range(first, until):
+        ends.append((i, i + 1))
+        held = digits[i - first]
+        for j in range(i + 2, min(len(run), i + MOST_DIGITS) + 1):
+            held += digits[j - 1 - first]
+            if held > MOST_DIGITS:
+                break
+            ends.append((i, j))
     features = [span_features(text[run[i][0] : run[j - 1][1]], j - i) for i, j in ends]
     return np.array(ends), np.array(features, dtype=np.float64)
 
@@ -161,6 +175,7 @@ class SegmentField:
     def scores(self, ends: np.ndarray, features: np.ndarray) -> np.ndarray:
         scores = features @ self.weights
         scores[ends[:, 1] - ends[:, 0] > 1, 0] = -np.inf
+        scores[features[:, TOO_LONG_FOR_PHONE] > 0, KINDS.index("phone") + 1] = -np.inf
         return scores
 
     def best_spans(self, text: str, run: list[tuple[int, int]], block: int = 1_024) -> list[Span]:
@@ -226,16 +241,51 @@ def labelled_run(text: str, run: list[tuple[int, int]], spans: set[Span]):
     return None if inside else (ends, features, truth)
 
 
+def regrouped(text: str, spans: set[Span], random: np.random.Generator) -> tuple[str, set[Span]]:
+    """The card and phone numbers of a text with their digits in other groups, each before some unrelated words."""
+    varied, moved = "", set()
+    for start, kind, end in sorted(spans):
+        if KINDS[kind] not in ("card", "phone"):
+            continue
+        digits, groups = digits_of(text[start:end]), []
+        widest = int(random.integers(1, 5))
+        while digits:
+            size = int(random.integers(max(1, widest - 1), widest + 1))
+            groups.append(digits[:size])
+            digits = digits[size:]
+        number = "+" * (text[start] == "+") + " ".join(groups)
+        others = [str(random.integers(10 ** random.integers(1, 5))) for _ in range(random.integers(3))]
+        if random.random() < 0.5:
+            others.insert(0, str(np.datetime64("2000-01-01") + int(random.integers(20_000))))
+        if random.random() < 0.25:  # the same digits within a word of letters, such as a file's hash, mean nothing
+            others.append("c" + "af".join(groups))
+        moved.add((len(varied), kind, len(varied) + len(number)))
+        varied += " ".join([number, *others]) + random.choice([" ", "\n"])
+    return varied, moved
+
+
 def learn_spans(docs: DataFrame, sample: int = 1_000) -> SegmentField:
     """Train the field on the runs of up to ``sample`` documents with an ``@`` or four digits, chosen by a hash of the id."""
     chosen = docs.select("doc_id", "text").where(F.col("text").rlike("@|[0-9]{4}") & (F.length("text") < 100_000))
-    examples = []
-    for row in spread_sample(chosen, sample).select("text").toLocalIterator():
-        spans = set(pattern_spans(row["text"]))
-        runs = [run for run in piece_runs(row["text"]) if len(run) <= 12]
-        examples += [found for run in runs if (found := labelled_run(row["text"], run, spans))]
+    return learn_from_texts((row["text"] for row in spread_sample(chosen, sample).select("text").toLocalIterator()), 4 * sample)
+
+
+def learn_from_texts(texts: Iterable[str], most: int) -> SegmentField:
+    """Train the field on up to ``most`` runs of the texts, and up to a quarter as many with numbers in other groups."""
+    random = np.random.default_rng(5)
+    written, varied = [], []
+    for text in texts:
+        spans = set(pattern_spans(text))
+        for examples, bound, source, known in (
+            (written, most, text, spans),
+            (varied, most // 4, *regrouped(text, spans, random)),
+        ):
+            if len(examples) >= bound:
+                continue
+            runs = [run for run in piece_runs(source) if len(run) <= 2 * MOST_DIGITS]
+            examples += [found for run in runs if (found := labelled_run(source, run, known))]
     field = SegmentField()
-    field.learn(examples[: 4 * sample])
+    field.learn(written[:most] + varied[: most // 4])
     return field
 
 
