@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.tables import keep, map_batches, read_documents
 
-LEDGER_SCHEMA = "blob binary, rules array<string>, spans array<struct<start:int,kind:int,end:int>>"
+LEDGER_SCHEMA = "blob binary, rules array<string>, spans array<struct<start:int,rule:string,end:int>>"
 
 
 @dataclass(frozen=True)
@@ -78,15 +78,15 @@ def scan_unseen(docs: DataFrame, ledger: DataFrame | None = None, rules: list[Ru
         todo = blobs.join(seen, "blob", "left").select("blob", "text", left.alias("todo")).where(F.size("todo") > 0)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        span_type = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
+        span_type = pa.list_(pa.struct([("start", pa.int32()), ("rule", pa.string()), ("end", pa.int32())]))
         for batch in batches:
             found = []
             for text, due in zip(batch.column("text"), batch.column("todo").to_pylist(), strict=True):
                 text = text.as_py()
                 found.append(
                     [
-                        {"start": match.start(), "kind": kind, "end": match.end()}
-                        for kind, rule in enumerate(rules)
+                        {"start": match.start(), "rule": rule.name, "end": match.end()}
+                        for rule in rules
                         if rule.name in due
                         for match in rule.pattern.finditer(text)
                         if rule.accept(match)
@@ -103,9 +103,18 @@ def find_secrets(docs: DataFrame, ledger: DataFrame, rules: list[Rule] = RULES)
 
     One row per input row: ``doc_id``; ``n_assign``, ``n_access`` and ``n_hex``, the
     spans of those base rules; ``base_sha256`` of their list; and ``spans``, those of
-    all rules, as ``kind:start:end`` in order of start, then rule.
+    all rules, as ``kind:start:end`` in order of start, then rule. What other
+    versions of the rules have found is left out.
     """
-    entries = ledger.where(F.size("spans") > 0).groupBy("blob").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    names = F.array(*[F.lit(rule.name) for rule in rules])
+    of_rules = F.transform(
+        F.filter("spans", lambda s: F.array_contains(names, s["rule"])),
+        lambda s: F.struct(
+            s["start"].alias("start"), (F.array_position(names, s["rule"]) - 1).cast("int").alias("kind"), s["end"].alias("end")
+        ),
+    )
+    entries = ledger.select("blob", of_rules.alias("spans")).where(F.size("spans") > 0)
+    entries = entries.groupBy("blob").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     blob = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("blob")
     found = docs.select("doc_id", blob).join(entries, "blob", "left")
     spans = F.array_sort(F.coalesce("spans", F.array().cast("array<struct<start:int,kind:int,end:int>>")))
@@ -115,11 +124,11 @@ def find_secrets(docs: DataFrame, ledger: DataFrame, rules: list[Rule] = RULES)
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
 
-    def count(kind: int):
-        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    def of_kinds(wanted: list[str]):
+        return F.filter("spans", lambda s: F.get(kinds, s["kind"]).isin(wanted))
 
-    counts = [count(kind).alias(f"n_{rule.kind}") for kind, rule in enumerate(BASE_RULES)]
-    base = F.filter("spans", lambda s: s["kind"] < len(BASE_RULES))
+    counts = [F.size(of_kinds([rule.kind])).cast("long").alias(f"n_{rule.kind}") for rule in BASE_RULES]
+    base = of_kinds([rule.kind for rule in BASE_RULES])
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
