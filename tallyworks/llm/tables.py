@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,3 +43,18 @@ def spread_sample(df: DataFrame, rows: int) -> DataFrame:
     count = max(1, df.select("doc_id").count())
     slots = 1_000_000
     return df.where(F.pmod(F.xxhash64("doc_id"), F.lit(slots)) <= 1.5 * slots * rows / count).limit(rows)
+
+
+def finite_vector(embedding: str) -> Column:
+    """Whether a vector holds neither null nor NaN nor infinite entries. For a null vector the answer is null."""
+    return F.forall(embedding, lambda entry: entry.isNotNull() & ~F.isnan(entry) & (F.abs(entry) < float("inf")))
+
+
+def whole_numbers(embedding: str, scale: int) -> Column:
+    """The entries of a vector times ``scale``, rounded down."""
+    return F.transform(embedding, lambda entry: F.floor(entry.cast("double") * scale))
+
+
+def matrix_of(column: pa.Array) -> np.ndarray:
+    """Arrays of one length as the rows of a matrix."""
+    return column.flatten().to_numpy().reshape(len(column), -1)
