@@ -178,13 +178,14 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id
     pieces = keep(token_pieces(docs, tokenizer, capacity, end_id), "pieces")
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     plan = plan_places(counts, capacity)
+    number_bits = max(counts.values(), default=0).bit_length()
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Length and number as one sortable key: a length holds fewer than 2^50 pieces.
-        keys = (plan["length"] << 50) + plan["number"]
+        # Length and number as one sortable key.
+        keys = (plan["length"] << number_bits) + plan["number"]
         for batch in batches:
             length, number = (batch.column(c).to_numpy() for c in ("length", "number"))
-            at = np.searchsorted(keys, (length << 50) + number, side="right") - 1
+            at = np.searchsorted(keys, (length << number_bits) + number, side="right") - 1
             among = number - plan["number"][at]
             sequence = plan["sequence"][at] + among // plan["copies"][at]
             offset = plan["offset"][at] + among % plan["copies"][at] * length
