@@ -20,10 +20,12 @@ def json_objects(line: Column, schema: StructType) -> Column:
 
     A line that is one complete object gives an array of one. Reading the line as
     the inside of a JSON array makes the parser go on to its end, so a second
-    object, a stray brace or cut-off text is noticed. Only double quotes count.
+    object, a stray brace or cut-off text is noticed. Only double quotes count, and
+    ``NaN`` and ``Infinity`` are no numbers.
     """
     whole = F.concat(F.lit("["), line, F.lit("\n]"))
-    return F.from_json(whole, ArrayType(schema), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(whole, ArrayType(schema), options)
 
 
 def is_one_object(line: Column, objects: Column) -> Column:
@@ -47,6 +49,17 @@ def strict_int(col: Column, type_name: str = "int", signed: bool = True) -> Colu
     return F.when(col.rlike(DECIMAL_INTEGER if signed else DIGITS), col.try_cast(type_name))
 
 
+def json_text(value: Column) -> Column:
+    """The text of a VARIANT that is a JSON string; NULL for any other."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+
+
+def json_whole_number(value: Column) -> Column:
+    """A VARIANT that is a whole JSON number, or a JSON string of digits only, as BIGINT; NULL for any other."""
+    number = F.when(F.schema_of_variant(value) == "BIGINT", F.variant_get(value, "$", "bigint"))
+    return F.coalesce(number, strict_int(json_text(value), "bigint", signed=False))
+
+
 def null_as_text(col: Column) -> Column:
     """The value as text, or the text ``null`` when it is NULL."""
     return F.coalesce(col.cast("string"), F.lit("null"))

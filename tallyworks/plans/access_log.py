@@ -396,7 +396,8 @@ def daily_new_clients(spark: SparkSession, root: str) -> DataFrame:
 
 def broken_links(spark: SparkSession, root: str) -> DataFrame:
     """Every page that links to a missing one: referring page, missing URI, how often, for how many clients, and when last."""
-    good = logs.good_lines(_lines(spark, root), ["remote_addr", "request_uri", "status", "http_referer"])
+    fields = ["remote_addr", "request_uri", "status", "http_referer"]
+    good = logs.good_lines(_lines(spark, root), fields, strings=["http_referer"])
     followed = good.where(logs.status_is(404) & F.col("http_referer").isNotNull() & ~F.col("http_referer").isin("-", ""))
     # One row per client first, so that a link followed very often is combined inside each task.
     per_client = followed.groupBy("http_referer", "request_uri", "remote_addr").agg(

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyworks.functions.text import is_one_object, json_objects, strict_int
+from tallyworks.functions.text import is_one_object, json_objects, json_text, json_whole_number
 
 # The fields the web server writes on every access-log line, in line order.
 LOG_FIELDS = (
@@ -71,17 +71,16 @@ def camel_case(name: str) -> str:
     return head + "".join(part[:1].upper() + part[1:] for part in rest)
 
 
-def line_schema(fields: Iterable[str] = LOG_FIELDS) -> T.StructType:
+def line_schema(fields: Iterable[str] = LOG_FIELDS, strings: Iterable[str] = ()) -> T.StructType:
     """Declared schema of one line, so reading needs no inference pass.
 
-    Every field is read as text; ``request_uri`` is read as a VARIANT so that a
-    JSON string can be told apart from a number or object.
+    Fields are read as text. ``request_uri``, the numeric fields and those in
+    ``strings`` are read as VARIANT, which tells a JSON string from a number or object.
     """
-    wanted = set(fields) | {"request_uri"}
+    kinds = {"request_uri", *NUMERIC_FIELDS, *strings}
+    wanted = {"request_uri", *fields, *strings}
     declared = [
-        T.StructField(name, T.VariantType() if name == "request_uri" else T.StringType())
-        for name in LOG_FIELDS
-        if name in wanted
+        T.StructField(name, T.VariantType() if name in kinds else T.StringType()) for name in LOG_FIELDS if name in wanted
     ]
     return T.StructType(declared)
 
@@ -96,11 +95,14 @@ def completed_lines(lines: DataFrame, day: str | None = None) -> DataFrame:
     return selected if day is None else selected.where(F.col("log_day") == F.lit(day))
 
 
-def parse_lines(lines: DataFrame, fields: Iterable[str] = LOG_FIELDS, line_col: str = "line") -> DataFrame:
+def parse_lines(
+    lines: DataFrame, fields: Iterable[str] = LOG_FIELDS, line_col: str = "line", strings: Iterable[str] = ()
+) -> DataFrame:
     """Add the parsed fields (snake-case names) and ``reason`` (NULL for good lines).
 
-    Text fields keep their JSON-decoded text; ``status`` and ``body_bytes_sent``
-    become BIGINT when written as an integer number or digit string, else NULL.
+    Text fields keep their JSON-decoded text; those in ``strings`` are NULL unless
+    they are JSON strings. ``status`` and ``body_bytes_sent`` become BIGINT when
+    written as an integer number or digit string, else NULL.
 
     The JSON is parsed once per line: the parsed struct comes out of a generator
     (``inline``), which the optimizer does not inline into the later filter and
@@ -108,9 +110,10 @@ def parse_lines(lines: DataFrame, fields: Iterable[str] = LOG_FIELDS, line_col:
     parse. Only ``fields`` are declared, so the parser skips the values of the
     others; ``request_uri`` is always read because it decides whether a line is good.
     """
+    strings = {"request_uri", *strings}
     fields = [name for name in LOG_FIELDS if name in set(fields)]
     raw = F.col(line_col)
-    objects = json_objects(raw, line_schema(fields))
+    objects = json_objects(raw, line_schema(fields, strings))
     frame = lines.select("*", F.inline(F.array(F.struct(objects.alias("_objects")))))
     frame = frame.withColumn("_json", F.get("_objects", F.lit(0)))
     uri_kind = F.schema_of_variant(F.col("_json.request_uri"))
@@ -122,10 +125,10 @@ def parse_lines(lines: DataFrame, fields: Iterable[str] = LOG_FIELDS, line_col:
     columns = []
     for name in fields:
         value = F.col(f"_json.{name}")
-        if name == "request_uri":
-            value = F.variant_get(value, "$", "string")
+        if name in strings:
+            value = json_text(value)
         elif name in NUMERIC_FIELDS:
-            value = strict_int(value, "bigint", signed=False)
+            value = json_whole_number(value)
         columns.append(value.alias(name))
     return frame.select(*lines.columns, *columns, reason.alias("reason"))
 
@@ -135,14 +138,16 @@ def good_lines(
     fields: Iterable[str],
     day: str | None = None,
     keep: Iterable[str] = ("log_day",),
+    strings: Iterable[str] = (),
 ) -> DataFrame:
     """Good lines of completed files, one row per (file_name, line_no).
 
     Only ``fields`` (parsed, snake-case) and ``keep`` (landed columns) are carried
-    into the de-duplicating shuffle, which keeps it narrow.
+    into the de-duplicating shuffle, which keeps it narrow. Of the fields, those in
+    ``strings`` are NULL unless they are JSON strings.
     """
     fields = list(fields)
-    parsed = parse_lines(completed_lines(lines, day), fields)
+    parsed = parse_lines(completed_lines(lines, day), fields, strings=strings)
     cols = list(dict.fromkeys(["file_name", "line_no", *keep, *fields]))
     # Copies of a line are equal in every column, and are combined inside each task before the shuffle.
     return parsed.where(F.col("reason").isNull()).select(*cols).distinct()

@@ -16,6 +16,7 @@ from tallyworks.sources.people_json import parse_people
 from tallyworks.streaming import counts, landing
 from tallyworks.streaming.sources import access_line_stream, run_to_end
 
+LOG = "log_day string, file_name string, line_no long, arrived_at timestamp, line string"
 OBJECTS = {
     '{"request_uri":"/a","name":"x"}': True,
     '{"request_uri":"/a","name":"x"}\r': True,
@@ -27,6 +28,9 @@ OBJECTS = {
     "{'request_uri':'/a'}": False,
     '{"request_uri":"/a"': False,
     '[{"request_uri":"/a"}]': False,
+    '{"request_uri":"/a","x":NaN}': False,
+    '{"request_uri":"/a","x":[-Infinity]}': False,
+    '{"request_uri":"/a","x":-1.5e3}': True,
     '"text"': False,
     "12": False,
 }
@@ -41,11 +45,20 @@ def test_only_one_complete_object_is_good(spark):
 
 
 def test_status_is_a_number_or_digits(spark):
-    values = {"404": 404, '"404"': 404, '"+404"': None, '"404\\n"': None, '"404 "': None, "null": None}
+    values = {"404": 404, '"404"': 404, "-7": -7, '"-7"': None, "404.0": None, "4e2": None, "[404]": None, "true": None, '"+404"': None, '"404\\n"': None, '"404 "': None, "null": None}
     lines = spark.createDataFrame([(f'{{"request_uri":"/a","status":{v}}}',) for v in values], "line string")
     assert [r["status"] for r in parse_lines(lines, ["status"]).collect()] == list(values.values())
 
 
+def test_a_link_needs_a_referer_that_is_a_string(spark, tmp_path):
+    referers = ['"/from"', '"5"', "5", '{"a":1}', "null", '"-"', '""', "true"]
+    lines = [f'{{"request_uri":"/gone","status":404,"http_referer":{r},"remote_addr":"x"}}' for r in referers]
+    rows = [("20230517", "a.log", i, None, line) for i, line in enumerate(lines)]
+    spark.createDataFrame(rows, LOG).write.parquet(str(tmp_path / "access_lines.parquet"))
+    links = access_log.broken_links(spark, str(tmp_path)).collect()
+    assert sorted(r["http_referer"] for r in links) == ["/from", "5"]
+
+
 def test_field_of_a_carriage_return_is_a_field(spark, tmp_path):
     lines = spark.createDataFrame([("p", 1, "7,Ann,\r"), ("p", 2, "7,Ann,")], "file_name string, line_no long, line string")
     assert [r["reason"] for r in parse_person_lines(lines).collect()] == ["bad_age", "too_few_fields"]
@@ -75,9 +88,6 @@ def test_heavy_hitters_refuse_a_share_they_cannot_serve(spark):
         heavy_hitters(spark.createDataFrame([("a",)], "v string"), "v", 1e-6)
 
 
-LOG = "log_day string, file_name string, line_no long, arrived_at timestamp, line string"
-
-
 def test_compacting_a_day_again_leaves_nothing_old(spark, tmp_path):
     good, bad = '{"request_uri":"/a"}', "broken"
     table = str(tmp_path / "table")
