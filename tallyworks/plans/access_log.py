@@ -10,13 +10,18 @@ the typed tables also write them, with their reason, to a quarantine folder, and
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.timefmt import parse_access_time, utc_day_text, utc_hour
 from tallyworks.operators.aggregates import hit_rate
-from tallyworks.operators.ranking import count_by, ranked_json, top_k, top_k_frequent
+from tallyworks.operators.ranking import count_by, ranked_json, top_k, top_k_frequent, top_k_per_group
 from tallyworks.operators.sketches import LG_K_GROUPED, approx_distinct, approx_quantiles, heavy_hitters
+from tallyworks.operators.user_functions import merge_by_key
 from tallyworks.session import new_run_dir
 from tallyworks.sinks import RunTable, write_parquet_new
 from tallyworks.sources import access_logs as logs
@@ -449,3 +454,80 @@ def top_uris_of_landed_files(
     if status is not None:
         good = good.where(logs.status_is(status))
     return top_k_frequent(good, "request_uri", k)
+
+
+def log_rankings_from_files(
+    spark: SparkSession, landing_root: str, day: str = DEFAULT_DAY, k: int = 10, out_dir: str | None = None
+) -> DataFrame:
+    """The URIs requested most and those answered 404 most on one day, from its folder of landed files.
+
+    Returns ``ranking`` (``all`` or ``404``), ``rank`` from 1 to ``k``, ``total`` and
+    ``request_uri``. The files are read and parsed once: what the rankings need and the
+    unusable lines, with their reason, are written to the folders ``bad=false`` and
+    ``bad=true`` of ``out_dir``. One count over the former then serves both rankings.
+    """
+    out_dir = out_dir or new_run_dir(spark, f"access_log_rankings_{day}")
+    parsed = logs.parse_lines(logs.read_landed_folder(spark, landing_root, day), ["request_uri", "status"])
+    bad = F.col("reason").isNotNull()
+    narrow = parsed.select("request_uri", "status", "file_name", F.when(bad, F.col("line")).alias("line"), "reason", bad.alias("bad"))
+    narrow.write.partitionBy("bad").parquet(out_dir)
+    good = spark.read.schema(narrow.schema).parquet(out_dir).where(~F.col("bad"))
+    totals = good.groupBy("request_uri").agg(F.count(F.lit(1)).alias("all"), F.count_if(logs.status_is(NOT_FOUND)).alias("404"))
+    both = F.array(*[F.struct(F.lit(name).alias("ranking"), F.col(f"`{name}`").alias("total")) for name in ("all", "404")])
+    ranked = totals.select("request_uri", F.inline(both)).where("total > 0")
+    ranked = top_k_per_group(ranked, ["ranking"], [F.desc("total"), F.asc("request_uri")], k)
+    return ranked.select("ranking", "rank", "total", "request_uri")
+
+
+# By functions of the caller ---------------------------------------------------------------
+
+
+def is_server_error(lines: pd.DataFrame) -> pd.Series:
+    """Lines answered with a status from 500 to 599."""
+    return lines["status"].between(500, 599)
+
+
+def error_of_path(lines: pd.DataFrame) -> pd.DataFrame:
+    """The page path of each line, one error, and the second of the request."""
+    path = lines["request_uri"].str.split("?", n=1).str[0]
+    return pd.DataFrame({"path": path, "errors": 1, "last_second": lines["second"].astype("float64")})
+
+
+def add_errors(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+    """Two numbers of errors added up, with the later of their times."""
+    return pd.DataFrame({"errors": a["errors"] + b["errors"], "last_second": np.fmax(a["last_second"], b["last_second"])})
+
+
+def merge_lines(
+    spark: SparkSession,
+    root: str,
+    accept: Callable[[pd.DataFrame], pd.Series],
+    key_and_value: Callable[[pd.DataFrame], pd.DataFrame],
+    merge: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+    schema: str,
+    keys: Sequence[str],
+    fields: Sequence[str] = logs.LOG_FIELDS,
+    quarantine_dir: str | None = None,
+) -> DataFrame:
+    """A report on all good lines by a caller's functions: see :func:`merge_by_key`.
+
+    The functions see the parsed ``fields`` and ``second``, the time of the request in
+    seconds since 1970, if ``time_local`` is among them. Unusable lines are set aside in
+    ``quarantine_dir``.
+    """
+    lines = _lines(spark, root)
+    _set_aside(spark, lines, None, quarantine_dir)
+    good = logs.good_lines(lines, fields, keep=())
+    if "time_local" in fields:
+        good = good.withColumn("second", F.unix_seconds(parse_access_time(F.col("time_local"))))
+    return merge_by_key(good.drop("file_name", "line_no"), accept, key_and_value, merge, schema, keys)
+
+
+def server_errors_by_path(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Server errors per page path, and the time of the last one, to see which pages fail and whether they still do."""
+    schema = "path string, errors long, last_second double"
+    fields = ["request_uri", "status", "time_local"]
+    errors = merge_lines(
+        spark, root, is_server_error, error_of_path, add_errors, schema, ["path"], fields, quarantine_dir
+    )
+    return errors.select("path", "errors", F.timestamp_seconds(F.col("last_second").cast("long")).alias("last_error"))

@@ -257,3 +257,19 @@ FROM files
 UNION ALL
 SELECT hour, NULL, 0, 0, false FROM hours WHERE hour NOT IN (SELECT hour FROM files WHERE hour IS NOT NULL)
 """
+
+SERVER_ERRORS_BY_PATH = GOOD_LINES + """
+SELECT split_part(request_uri, '?', 1) AS path, CAST(count(*) AS BIGINT) AS errors,
+    max(try_strptime(time_local, '%d/%b/%Y:%H:%M:%S %z')) AS last_error
+FROM good WHERE status BETWEEN 500 AND 599 GROUP BY path
+"""
+
+DAY_RANKINGS = GOOD_LINES + """,
+counted AS (
+    SELECT 'all' AS ranking, request_uri, count(*) AS total FROM good WHERE log_day = '20240306' GROUP BY request_uri
+    UNION ALL
+    SELECT '404', request_uri, count(*) FROM good WHERE log_day = '20240306' AND status = 404 GROUP BY request_uri
+)
+SELECT ranking, CAST(row_number() OVER best AS INTEGER) AS rank, total, request_uri FROM counted
+WINDOW best AS (PARTITION BY ranking ORDER BY total DESC, request_uri) QUALIFY rank <= 10
+"""

@@ -177,12 +177,13 @@ def typed_field_names() -> list[str]:
 def read_landed_folder(spark: SparkSession, root: str, day: str) -> DataFrame:
     """Landed lines of one day read from a folder tree ``root/<day>/*.log``.
 
-    Only completed ``.log`` files match the glob; files still open (``.log.tmp``)
-    are not read. Every physical line is its own line: ``line_no`` is a position
+    Only completed ``.log`` files are read, not those still open (``.log.tmp``). A
+    missing folder fails the job; one without completed files has no lines. Every physical line is its own line: ``line_no`` is a position
     id unique within the read (increasing in file order within each split), so
     the per-position de-duplication of the reports keeps every line.
     """
-    text = spark.read.option("lineSep", "\n").text(f"{root.rstrip('/')}/{day}/*.log")
+    reader = spark.read.option("lineSep", "\n").option("pathGlobFilter", f"*{COMPLETED_SUFFIX}")
+    text = reader.text(f"{root.rstrip('/')}/{day}")
     return text.select(
         F.lit(day).alias("log_day"),
         F.col("_metadata.file_name").alias("file_name"),
