@@ -15,26 +15,31 @@ DECIMAL_INTEGER = r"^[+-]?[0-9]+\z"
 DIGITS = r"^[0-9]+\z"
 
 
-def json_objects(line: Column, schema: StructType) -> Column:
-    """The JSON objects that a line consists of, as an array; NULL when it is not valid JSON.
+def wrap_object(line: Column) -> Column:
+    """A line as the first entry of a JSON array that has an empty object as its second.
 
-    A line that is one complete object gives an array of one. Reading the line as
-    the inside of a JSON array makes the parser go on to its end, so a second
-    object, a stray brace or cut-off text is noticed. Only double quotes count, and
-    ``NaN`` and ``Infinity`` are no numbers.
+    A JSON parser stops after the first value. In the array it has to go on to the end
+    of the line, so a second object, a stray bracket or cut-off text is noticed.
     """
-    whole = F.concat(F.lit("["), line, F.lit("\n]"))
-    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    return F.from_json(whole, ArrayType(schema), options)
+    return F.concat(F.lit("["), line, F.lit("\n,{}]"))
 
 
-def is_one_object(line: Column, objects: Column) -> Column:
-    """Whether ``objects``, read from ``line`` by :func:`json_objects`, is exactly one object."""
+def is_wrapped_object(line: Column, entries: Column) -> Column:
+    """Whether ``line`` is one complete JSON object, given the entries read from :func:`wrap_object`."""
     bare = F.btrim(line, F.lit(" \t\r\n"))
-    one = (F.size(objects) == 1) & F.get(objects, 0).isNotNull() & bare.startswith("{") & bare.endswith("}")
+    one = (F.size(entries) == 2) & F.get(entries, 0).isNotNull() & bare.startswith("{") & bare.endswith("}")
     return F.coalesce(one, F.lit(False))
 
 
+def json_objects(line: Column, schema: StructType) -> Column:
+    """The JSON object that a line consists of, as the first entry of an array; see :func:`is_wrapped_object`.
+
+    Only double quotes count, and ``NaN`` and ``Infinity`` are no numbers.
+    """
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(wrap_object(line), ArrayType(schema), options)
+
+
 def trim_control(col: Column) -> Column:
     """Strip characters U+0000 to U+0020 from both ends (``F.trim`` keeps tabs)."""
     return F.btrim(col, F.lit(CONTROL_AND_SPACE))

@@ -70,3 +70,19 @@ PEOPLE_VIEW = PERSON_LINES + "SELECT id, f2 AS name, age FROM checked WHERE reas
 PERSON_NAMES = PERSON_LINES + "SELECT f2 AS name FROM checked WHERE reason IS NULL"
 # Names stored in a CHAR(40) column come back right-padded with spaces.
 PEOPLE_WITH_CHAR_NAMES = PERSON_LINES + "SELECT id, rpad(f2, 40, ' ') AS name, age FROM checked WHERE reason IS NULL"
+
+# DuckDB lists a member's own type; the table nests objects one level deep.
+FIELDS_OF_PEOPLE = """
+WITH good AS (SELECT line FROM people_json WHERE json_valid(line) AND json_type(line) = 'OBJECT'),
+outer_members AS (SELECT line, unnest(json_keys(line)) AS name FROM good),
+members AS (
+    SELECT '/' || name AS path, line -> ('$."' || name || '"') AS value FROM outer_members
+    UNION ALL
+    SELECT '/' || name || '/' || inner_name, value -> ('$."' || inner_name || '"')
+    FROM (SELECT name, value, unnest(json_keys(value)) AS inner_name
+          FROM (SELECT name, line -> ('$."' || name || '"') AS value FROM outer_members) WHERE json_type(value) = 'OBJECT')
+)
+SELECT path, CASE json_type(value) WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+    WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS type, CAST(count(*) AS BIGINT) AS lines
+FROM members GROUP BY ALL
+"""

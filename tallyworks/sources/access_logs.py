@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyworks.functions.text import is_one_object, json_objects, json_text, json_whole_number
+from tallyworks.functions.text import is_wrapped_object, json_objects, json_text, json_whole_number
 
 # The fields the web server writes on every access-log line, in line order.
 LOG_FIELDS = (
@@ -119,7 +119,7 @@ def parse_lines(
     uri_kind = F.schema_of_variant(F.col("_json.request_uri"))
     reason = (
         F.when(raw.rlike(r"(?U)^\s*$"), F.lit(REASON_EMPTY))
-        .when(~is_one_object(raw, F.col("_objects")), F.lit(REASON_NOT_JSON))
+        .when(~is_wrapped_object(raw, F.col("_objects")), F.lit(REASON_NOT_JSON))
         .when(F.coalesce(uri_kind, F.lit("")) != F.lit("STRING"), F.lit(REASON_NO_URI))
     )
     columns = []

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyworks.functions.text import is_one_object, json_objects, strict_int
+from tallyworks.functions.text import is_wrapped_object, json_objects, strict_int
 
 # name and age are read as text, address as a VARIANT, so any JSON value is accepted
 # and only broken JSON marks a line unreadable.
@@ -31,7 +31,7 @@ def parse_people(lines: DataFrame, line_col: str = "line") -> DataFrame:
     raw = F.col(line_col)
     frame = lines.select("*", F.inline(F.array(F.struct(json_objects(raw, PERSON_SCHEMA).alias("_objects")))))
     frame = frame.withColumn("_p", F.get("_objects", F.lit(0)))
-    bad = ~is_one_object(raw, F.col("_objects"))
+    bad = ~is_wrapped_object(raw, F.col("_objects"))
     address = F.col("_p.address")
     is_object = F.coalesce(F.schema_of_variant(address).startswith("OBJECT"), F.lit(False))
     return frame.select(

@@ -25,6 +25,7 @@ OBJECTS = {
     '{"request_uri":"/a"},{"x":1}': False,
     '{"request_uri":"/a"}}': False,
     '{"request_uri":"/a"}]': False,
+    '{"request_uri":"/a"}] [{"x":1}': False,
     "{'request_uri':'/a'}": False,
     '{"request_uri":"/a"': False,
     '[{"request_uri":"/a"}]': False,
