@@ -1,12 +1,18 @@
-"""Recommendations: dense ids, exclusion of ordered products and agreement with brute force."""
+"""Recommendations and products viewed together, against plain loops and DuckDB."""
 
 from __future__ import annotations
 
-import numpy as np
+import datetime as dt
+import random
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.operators.indexing import dense_index
 from tallyworks.plans import recommend as R
+from tallyworks.plans import recommend_sql as Q
+from tests.helpers import assert_same_rows, duckdb_rows
 
 
 def test_dense_index_is_a_bijection(spark):
@@ -18,76 +24,87 @@ def test_dense_index_is_a_bijection(spark):
     assert len({r["v"] for r in idx}) == 5000
 
 
-def test_recommendations_match_brute_force(spark):
-    # Made-up orders and views for the test: 40 customers, 12 products, all active.
-    rng = np.random.default_rng(3)
-    orders, details, views = [], [], []
-    for c in range(40):
-        for p in rng.choice(12, size=3, replace=False):
-            orders.append((len(orders), 5_000_000_000 + c, 80_000_000 + int(p)))
-            details.append((len(details), 2))
-        for p in rng.choice(12, size=4, replace=False):
-            views.append((5_000_000_000 + c, 80_000_000 + int(p), "20240301"))
-    orders_df = spark.createDataFrame(orders, "ord_id long, cust_id long, free_prd_id long")
-    details_df = spark.createDataFrame(details, "ord_id long, ord_status int")
-    views_df = spark.createDataFrame(views, "cust_id long, free_prd_id long, dt string")
-    products = spark.createDataFrame([(80_000_000 + p, 1) for p in range(12)], "free_prd_id long, status int")
-    prefs = R.preferences(orders_df, details_df, views_df, products).checkpoint(eager=True)
-    model, users, items = R.fit_model(prefs, max_iter=5)
-    ordered = prefs.where("w = 5.0").select("cust_id", "free_prd_id")
-    recs = R.recommend_unordered(model, users, items, ordered, k=3).collect()
-
-    ufac = {r["id"]: np.array(r["features"]) for r in model.userFactors.collect()}
-    ifac = {r["id"]: np.array(r["features"]) for r in model.itemFactors.collect()}
-    uid = {r["cust_id"]: r["u"] for r in users.collect()}
-    iid = {r["free_prd_id"]: r["i"] for r in items.collect()}
-    bought = {(c, p) for _, c, p in orders}
-    by_cust = {}
-    for r in recs:
-        by_cust.setdefault(r["cust_id"], []).append(r)
-    assert len(by_cust) == 40
-    for cust, rows in by_cust.items():
-        rows.sort(key=lambda r: r["rank"])
-        assert [r["rank"] for r in rows] == [1, 2, 3]
-        assert all((cust, r["free_prd_id"]) not in bought for r in rows)
-        scores = {
-            p: float(ufac[uid[cust]] @ ifac[iid[p]]) for p in iid if (cust, p) not in bought
-        }
-        best = sorted(scores.items(), key=lambda kv: (-kv[1], iid[kv[0]]))[:3]
-        assert [p for p, _ in best] == [r["free_prd_id"] for r in rows]
-        assert np.allclose([s for _, s in best], [r["score"] for r in rows], rtol=1e-4, atol=1e-5)
-
-
-def test_recommend_query_runs(spark, sf001):
-    recs = R.recommend_free_products(spark, sf001, k=5)
-    assert recs.columns == ["cust_id", "free_prd_id", "rank", "score"]
-    per_cust = recs.groupBy("cust_id").agg(F.max("rank").alias("m"), F.count("*").alias("n"))
-    assert per_cust.where("m > 5 or n > 5").count() == 0
-    ordered = R.completed_orders(
-        spark.read.parquet(f"{sf001}/free_orders.parquet"), spark.read.parquet(f"{sf001}/order_details.parquet")
-    ).select("cust_id", "free_prd_id")
-    assert recs.join(ordered, ["cust_id", "free_prd_id"], "left_semi").count() == 0
-
-
-def test_held_out_orders_are_recommended_far_above_chance(spark, sf001):
-    from pyspark.sql import Window
-
-    orders = spark.read.parquet(f"{sf001}/free_orders.parquet").dropDuplicates(["ord_id"])
-    details = spark.read.parquet(f"{sf001}/order_details.parquet")
-    views = spark.read.parquet(f"{sf001}/detail_page_views.parquet")
-    products = spark.read.parquet(f"{sf001}/product_status.parquet")
-    done = R.completed_orders(orders, details).where("cust_id IS NOT NULL AND free_prd_id IS NOT NULL")
-    per_customer = Window.partitionBy("cust_id")
-    ranked = done.withColumn("r", F.row_number().over(per_customer.orderBy(F.xxhash64("ord_id")))).withColumn(
-        "n", F.count(F.lit(1)).over(per_customer)
+ORDERS = "ord_id long, cust_id long, free_prd_id long, ord_time timestamp"
+VIEWS = "cust_id long, free_prd_id long, dt string, view_time timestamp"
+START = dt.datetime(2023, 5, 1, tzinfo=dt.timezone.utc)
+
+
+def shop(spark, seed=3, customers=60, products=15):
+    """Made-up orders, of which viewed products take more than their part, and some rows without ids."""
+    pick = random.Random(seed)
+    orders, views = [], []
+    for hour in range(800):
+        customer, product = pick.randrange(customers), min(pick.randrange(products), pick.randrange(products))
+        time = START + dt.timedelta(hours=hour)
+        views.append((customer, product, "x", time))
+        ordered = pick.choice(views)[:2] if pick.random() < 0.5 else (pick.randrange(customers), min(pick.randrange(products), 9))
+        orders.append((hour, *ordered, time))
+    orders += [(900, None, 1, START), (901, 2, None, START)]
+    views += [(None, 1, "x", START), views[0]]
+    catalog = [(p, 1) for p in range(products) if p != 4] + [(4, 0), (0, 1), (None, 1)]
+    return (
+        spark.createDataFrame(orders, ORDERS),
+        spark.createDataFrame(views, VIEWS),
+        spark.createDataFrame(catalog, "free_prd_id long, status int"),
     )
-    held = ranked.where("r = 1 AND n >= 2").select("ord_id", "cust_id", "free_prd_id")
-    train = orders.join(held.select("ord_id"), "ord_id", "left_anti")
-    prefs = R.preferences(train, details, views, products).checkpoint(eager=True)
-    model, users, items = R.fit_model(prefs)
-    recs = R.recommend_unordered(model, users, items, prefs.where("w = 5.0").select("cust_id", "free_prd_id"), 5)
-    held_pairs = held.select("cust_id", "free_prd_id").distinct()
-    hits = recs.join(held_pairs, ["cust_id", "free_prd_id"]).count()
-    rate = hits / held_pairs.count()
-    chance = 5 / products.where("status = 1").select("free_prd_id").distinct().count()
-    assert rate >= 10 * chance
+
+
+def test_recommendations_match_scoring_every_product(spark):
+    orders, views, products = shop(spark)
+    lift = R.learn_view_lift(orders, views)
+    assert lift > 1.2
+    bought = {(r["cust_id"], r["free_prd_id"]) for r in orders.collect()} - {(None, 1), (2, None)}
+    seen = {(r["cust_id"], r["free_prd_id"]) for r in views.collect()}
+    wanted = Counter(product for _, product in bought)
+    customers = [(c,) for c in range(0, 62)]  # the last two have neither orders nor views
+    found = R.recommend(spark.createDataFrame(customers, "cust_id long"), orders, views, products, 4).collect()
+    lists = {}
+    for r in sorted(found, key=lambda r: r["rank"]):
+        lists.setdefault(r["cust_id"], []).append((r["free_prd_id"], pytest.approx(r["score"])))
+    for (c,) in customers:
+        scores = {p: wanted[p] * (lift if (c, p) in seen else 1) for p in range(15) if p != 4 and (c, p) not in bought}
+        best = sorted(scores, key=lambda p: (-scores[p], -wanted[p], p))[:4]
+        assert lists.get(c, []) == [(p, scores[p]) for p in best]
+
+
+def test_lift_without_orders_is_one(spark):
+    orders, views, _ = shop(spark)
+    assert R.learn_view_lift(orders.limit(0), views) == 1
+    assert R.learn_view_lift(orders, views.limit(0)) == 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
+def test_recommendations_reach_the_most_ordered_products(spark, data_root, folder):
+    rates = R.recommendation_hit_rate(spark, f"{data_root}/{folder}").first()
+    _, [expected] = duckdb_rows(f"{data_root}/{folder}", Q.MOST_ORDERED_HITS)
+    assert (rates["customers"], rates["baseline_hits"]) == expected
+    assert rates["hit_rate"] >= rates["baseline_hit_rate"] > 0.2
+    assert rates["hit_rate"] == rates["hits"] / rates["customers"]
+
+
+def test_nothing_ordered_is_recommended(spark, sf001):
+    found = R.recommend_free_products(spark, sf001)
+    orders = spark.read.parquet(f"{sf001}/free_orders.parquet")
+    assert found.join(orders, ["cust_id", "free_prd_id"], "left_semi").count() == 0
+    assert found.groupBy("cust_id").count().where("count != 5").count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_also_viewed_equals_the_statement(spark, data_root, folder):
+    assert_same_rows(R.also_viewed_products(spark, f"{data_root}/{folder}"), f"{data_root}/{folder}", Q.ALSO_VIEWED)
+
+
+def test_a_customer_of_very_many_products_is_split(spark, tmp_path):
+    pick = random.Random(1)
+    views = [(1, p, "x", START) for p in range(300)] + [(pick.randrange(2, 40), pick.randrange(300), "x", START) for _ in range(600)]
+    spark.createDataFrame(views, VIEWS).write.parquet(str(tmp_path / "detail_page_views.parquet"))
+    catalog = [(p, p % 3) for p in range(300)] + [(1, 1)]
+    spark.createDataFrame(catalog, "free_prd_id long, status int").write.parquet(str(tmp_path / "product_status.parquet"))
+    found = {(r["free_prd_id"], r["rank"]): tuple(r)[2:] for r in R.also_viewed_products(spark, str(tmp_path), 3, block=32).collect()}
+    viewers = {p: {c for c, q, *_ in views if q == p} for p in range(300)}
+    expected = {}
+    for a in range(300):
+        both = [(len(viewers[a] & viewers[b]), b) for b in range(1, 300, 3) if b != a]
+        best = sorted((-n / len(viewers[a] | viewers[b]), -n, b) for n, b in both if n)[:3]
+        expected |= {(a, rank): (b, -n, -share) for rank, (share, n, b) in enumerate(best, 1)}
+    assert found == expected
