@@ -1,8 +1,8 @@
 """Running counts over the incoming access-log stream.
 
-Both jobs emit the counts each micro-batch changed (update mode) into an
-:class:`UpsertLog`, so the table read back after any number of stops and
-restarts equals a batch count over every line taken so far.
+Both jobs write what each micro-batch adds into a :class:`CountLog`, so the table
+read back after any number of stops and restarts equals a batch count over every
+line taken so far, and the streams keep no counts in memory.
 """
 
 from __future__ import annotations
@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyworks.functions.timefmt import parse_access_time
+from tallyworks.functions.timefmt import parse_access_time, utc_hour
 from tallyworks.sources.access_logs import parse_lines, status_is
 from tallyworks.streaming.landing import OPEN_FILE_SUFFIX
-from tallyworks.streaming.sources import UpsertLog, start_with_state_partitions, without_redeliveries
+from tallyworks.streaming.sources import CountLog, start_with_state_partitions, without_redeliveries
 
 NOT_FOUND = 404
 # Lines arriving more than this long after their request are not counted.
@@ -22,17 +22,17 @@ LATENESS_LIMIT_HOURS = 48
 
 
 def _start(
-    frame: DataFrame, log: UpsertLog, checkpoint_dir: str, available_now: bool, state_partitions: int | None
+    frame: DataFrame, log: CountLog, checkpoint_dir: str, available_now: bool, state_partitions: int | None
 ) -> StreamingQuery:
-    writer = frame.writeStream.outputMode("update").foreachBatch(log.write_batch).option(
+    writer = frame.writeStream.outputMode("append").foreachBatch(log.write_batch).option(
         "checkpointLocation", checkpoint_dir
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return start_with_state_partitions(frame.sparkSession, writer.start, state_partitions)
 
 
-def uri_counts_log(table_dir: str) -> UpsertLog:
-    return UpsertLog(table_dir, ["request_uri"], ["total"])
+def uri_counts_log(table_dir: str) -> CountLog:
+    return CountLog(table_dir, "request_uri", "STRING", "total")
 
 
 def set_aside_bad_lines(
@@ -66,10 +66,10 @@ def count_uris(
     """
     completed = stream.where(~F.col("file_name").endswith(OPEN_FILE_SUFFIX))
     good = parse_lines(completed, ["request_uri"]).where(F.col("reason").isNull())
-    counts = without_redeliveries(good).groupBy("request_uri").agg(F.count(F.lit(1)).alias("total"))
+    counted = without_redeliveries(good).select("request_uri")
     quarantine_dir = quarantine_dir or f"{table_dir.rstrip('/')}_bad"
     return [
-        _start(counts, uri_counts_log(table_dir), checkpoint_dir, available_now, state_partitions),
+        _start(counted, uri_counts_log(table_dir), checkpoint_dir, available_now, state_partitions),
         set_aside_bad_lines(
             stream, quarantine_dir, f"{checkpoint_dir.rstrip('/')}_bad", available_now, state_partitions
         ),
@@ -77,11 +77,11 @@ def count_uris(
 
 
 def read_uri_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    return uri_counts_log(table_dir).read(spark, "request_uri STRING, total BIGINT")
+    return uri_counts_log(table_dir).read(spark)
 
 
-def not_found_log(table_dir: str) -> UpsertLog:
-    return UpsertLog(table_dir, ["hour"], ["not_found"])
+def not_found_log(table_dir: str) -> CountLog:
+    return CountLog(table_dir, "hour", "TIMESTAMP", "not_found")
 
 
 def count_not_found_by_hour(
@@ -94,8 +94,8 @@ def count_not_found_by_hour(
     """Start the running count of 404 answers per UTC request hour.
 
     A line is dropped when it arrived more than 48 hours after its request, judged
-    by that line alone: a wrong clock elsewhere drops nothing. The state holds one
-    number per hour.
+    by that line alone: a client's wrong clock drops nothing else. Positions of lines
+    are remembered for the same 48 hours of arrival time.
     """
     completed = stream.where(~F.col("file_name").endswith(OPEN_FILE_SUFFIX))
     good = parse_lines(completed, ["time_local", "status"]).where(F.col("reason").isNull())
@@ -105,10 +105,10 @@ def count_not_found_by_hour(
         & (F.col("arrived_at") <= F.col("requested_at") + F.expr(f"INTERVAL {LATENESS_LIMIT_HOURS} HOURS"))
         & status_is(NOT_FOUND)
     )
-    hourly = without_redeliveries(on_time).groupBy(F.window("requested_at", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("not_found"))
-    result = hourly.select(F.col("w.start").alias("hour"), "not_found")
-    return _start(result, not_found_log(table_dir), checkpoint_dir, available_now, state_partitions)
+    unique = without_redeliveries(on_time, f"{LATENESS_LIMIT_HOURS} hours")
+    hours = unique.select(utc_hour(F.col("requested_at")).alias("hour"))
+    return _start(hours, not_found_log(table_dir), checkpoint_dir, available_now, state_partitions)
 
 
 def read_not_found_by_hour(spark: SparkSession, table_dir: str) -> DataFrame:
-    return not_found_log(table_dir).read(spark, "hour TIMESTAMP, not_found BIGINT")
+    return not_found_log(table_dir).read(spark)

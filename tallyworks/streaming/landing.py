@@ -1,23 +1,30 @@
 """Continuous landing of incoming access-log lines into day and hour folders.
 
 Lines are written unchanged, as UTF-8 text, under ``dt=<yyyyMMdd>/hr=<HH>`` of
-their UTC arrival time; a file holds at most ``max_lines_per_file`` lines. Lines
-of files still open (``.log.tmp``) are not taken. The file sink records every
-committed file in its own log, so after a stop and restart from the checkpoint
-no line is lost or written twice.
+their UTC arrival time. A file ends before it would pass its cap of lines or bytes;
+the next one goes to the folder ``roll=<n>`` inside the hour's. Lines of files still
+open (``.log.tmp``) are not taken. The file sink records every committed file in its
+own log, so after a stop and restart from the checkpoint no line is lost or written twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.functions.timefmt import utc_day_text, utc_hour_text
+from tallyworks.session import ship_code_by_value
 from tallyworks.streaming.sources import start_with_state_partitions, without_redeliveries
 
 OPEN_FILE_SUFFIX = ".log.tmp"
 MAX_LINES_PER_FILE = 10_000
+MAX_BYTES_PER_FILE = 1_000_000
+LANDED = "value STRING, dt STRING, hr STRING, roll STRING"
 
 
 def landing_rows(stream: DataFrame) -> DataFrame:
@@ -31,6 +38,31 @@ def landing_rows(stream: DataFrame) -> DataFrame:
     )
 
 
+def roll_files(rows: DataFrame, max_lines: int, max_bytes: int) -> DataFrame:
+    """Add ``roll``, the number of the file that a task writes a line to within the line's hour.
+
+    Running totals decide where a file ends: with its line feed, a line that would take
+    it past ``max_bytes``, or past ``max_lines``, starts the next one. A single line that
+    is longer than the cap has a file of its own.
+    """
+    ship_code_by_value()
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files: dict[tuple[str, str], tuple[int, int, int]] = {}
+        for batch in batches:
+            sizes = pc.binary_length(batch.column("value")).fill_null(0).to_pylist()
+            rolls = []
+            for hour, size in zip(zip(*(batch.column(c).to_pylist() for c in ("dt", "hr")), strict=True), sizes, strict=True):
+                roll, lines, filled = files.get(hour, (0, 0, 0))
+                if lines and (lines == max_lines or filled + size + 1 > max_bytes):
+                    roll, lines, filled = roll + 1, 0, 0
+                files[hour] = roll, lines + 1, filled + size + 1
+                rolls.append(str(roll))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rolls, pa.string())], [*batch.schema.names, "roll"])
+
+    return rows.mapInArrow(number, LANDED)
+
+
 def land_access_lines(
     stream: DataFrame,
     out_dir: str,
@@ -38,6 +70,7 @@ def land_access_lines(
     available_now: bool = True,
     processing_time: str = "1 minute",
     max_lines_per_file: int = MAX_LINES_PER_FILE,
+    max_bytes_per_file: int = MAX_BYTES_PER_FILE,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start landing the stream under ``out_dir``; returns the running query.
@@ -46,10 +79,9 @@ def land_access_lines(
     default the number of cores); it is fixed by the first start of a checkpoint.
     """
     writer = (
-        landing_rows(stream)
+        roll_files(landing_rows(stream), max_lines_per_file, max_bytes_per_file)
         .writeStream.format("text")
-        .partitionBy("dt", "hr")
-        .option("maxRecordsPerFile", max_lines_per_file)
+        .partitionBy("dt", "hr", "roll")
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
     )
@@ -64,7 +96,7 @@ def read_landed(spark: SparkSession, out_dir: str) -> DataFrame:
     split on line feeds only, as the sink writes them, so a carriage return inside
     a line stays part of it.
     """
-    landed = spark.read.schema("value STRING, dt STRING, hr STRING").option("lineSep", "\n").text(out_dir)
+    landed = spark.read.schema(LANDED).option("lineSep", "\n").text(out_dir)
     return landed.select("dt", "hr", F.col("value").alias("line"))
 
 
@@ -74,15 +106,15 @@ def landed_as_lines(spark: SparkSession, out_dir: str, day: str | None = None) -
 
     The day filter prunes the ``dt=`` folders. Every landed line is its own line
     (copies were dropped while landing), so ``line_no`` is a position id unique
-    within the read; ``file_name`` is ``<hr>/<landed file>`` so it ends in ``.log``
+    within the read; ``file_name`` is ``<hr>/<roll>/<landed file>`` so it ends in ``.log``
     like a completed collector file.
     """
-    landed = spark.read.schema("value STRING, dt STRING, hr STRING").option("lineSep", "\n").text(out_dir)
+    landed = spark.read.schema(LANDED).option("lineSep", "\n").text(out_dir)
     if day is not None:
         landed = landed.where(F.col("dt") == F.lit(day))
     return landed.select(
         F.col("dt").alias("log_day"),
-        F.concat(F.col("hr"), F.lit("/"), F.col("_metadata.file_name"), F.lit(".log")).alias("file_name"),
+        F.concat_ws("/", "hr", "roll", F.concat(F.col("_metadata.file_name"), F.lit(".log"))).alias("file_name"),
         F.monotonically_increasing_id().alias("line_no"),
         F.lit(None).cast("timestamp").alias("arrived_at"),
         F.col("value").alias("line"),

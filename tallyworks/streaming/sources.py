@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyworks.functions.timefmt import utc_day_text
 from tallyworks.session import checkpoint_ready
-from tallyworks.sources.access_logs import LANDED_SCHEMA
+from tallyworks.sources.access_logs import COMPLETED_SUFFIX, LANDED_SCHEMA
 
-# How long after a line was taken a re-delivered copy of it is still recognised.
-REDELIVERY_WINDOW = "30 days"
+# How far a line may arrive behind the newest one and still be taken.
+ORDER_DELAY = "30 days"
 
 
 def access_line_stream(spark: SparkSession, incoming_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -24,25 +25,41 @@ def access_line_stream(spark: SparkSession, incoming_dir: str, max_files_per_tri
     return reader.parquet(f"{incoming_dir.rstrip('/')}/*")
 
 
-def raw_line_stream(spark: SparkSession, log_dir: str, pattern: str = "*.log") -> DataFrame:
-    """Lines of rotated access-log files as a stream: ``file_name``, ``line``.
+def log_file_stream(spark: SparkSession, log_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of rotated log files under ``log_dir/<folder>/`` as a stream, in the columns of :func:`access_line_stream`.
 
-    Spark takes each new file once, when it appears, so only rotated (complete,
-    no longer appended) files should match ``pattern``.
+    Each file is taken once, when it appears; files still open (``.log.tmp``) are left
+    out. A file is read whole, which its size cap allows, so ``line_no`` is the true place
+    of a line: a file that is delivered again elsewhere gives the same positions. The hour
+    of arrival comes from the file's name.
     """
-    text = spark.readStream.text(f"{log_dir.rstrip('/')}/{pattern}")
-    return text.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
-
-
-def without_redeliveries(stream: DataFrame) -> DataFrame:
-    """Drop re-delivered copies of a line (same file and line number).
-
-    The state is bounded by when the stream took a line, not by times in the data.
-    The first delivery of a line is therefore never late, however far behind or
-    ahead its clock is.
+    reader = spark.readStream.option("pathGlobFilter", f"*{COMPLETED_SUFFIX}")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = reader.text(f"{log_dir.rstrip('/')}/*", wholetext=True)
+    name = F.col("_metadata.file_name")
+    hour = F.try_to_timestamp(F.concat(F.substring(name, 1, 13), F.lit(" +0000")), F.lit("yyyy-MM-dd-HH Z"))
+    text = F.regexp_replace("value", r"\n\z", "")
+    lines = files.select(name.alias("file_name"), hour.alias("arrived_at"), F.posexplode(F.split(text, "\n", -1)).alias("at", "line"))
+    return lines.select(
+        utc_day_text(F.col("arrived_at")).alias("log_day"),
+        "file_name",
+        (F.col("at") + 1).cast("long").alias("line_no"),
+        "arrived_at",
+        "line",
+    )
+
+
+def without_redeliveries(stream: DataFrame, delay: str = ORDER_DELAY) -> DataFrame:
+    """Drop re-delivered copies of a line (same file and line number), however late they come.
+
+    A copy has the arrival time of the first delivery. While that is within ``delay`` of
+    the newest arrival time, the line's position is remembered. After that, every line of
+    its age is dropped as a copy, so the memory needed does not grow with the stream's
+    life. Times of requests, which clients set, play no part.
     """
-    taken = stream.withColumn("_taken_at", F.current_timestamp()).withWatermark("_taken_at", REDELIVERY_WINDOW)
-    return taken.dropDuplicatesWithinWatermark(["file_name", "line_no"]).drop("_taken_at")
+    timed = stream.withWatermark("arrived_at", delay)
+    return timed.dropDuplicates(["file_name", "line_no", "arrived_at"])
 
 
 def start_with_state_partitions(
@@ -75,13 +92,13 @@ def run_to_end(query: StreamingQuery | list[StreamingQuery]) -> StreamingQuery |
     return query
 
 
-class UpsertLog:
-    """A result table kept as a log of upserted rows, one folder per micro-batch.
+class CountLog:
+    """A table of counts kept as a log of additions, one folder per micro-batch.
 
-    Every micro-batch writes the rows it changed into ``batch_id=<n>``,
+    Every micro-batch writes what it adds to each key into ``batch_id=<n>``,
     overwriting that folder, so a micro-batch that is run again after a failure
-    writes the same files. The current table is, per key, the row of the latest
-    micro-batch.
+    writes the same files. The current count of a key is the sum over all
+    micro-batches, so the stream itself remembers no counts.
 
     :meth:`compact` writes the current table as a snapshot under
     ``_snapshots/upto=<n>``; later reads take the newest snapshot plus only the
@@ -91,18 +108,20 @@ class UpsertLog:
 
     SNAPSHOTS = "_snapshots"
 
-    def __init__(self, table_dir: str, keys: Sequence[str], values: Sequence[str]):
+    def __init__(self, table_dir: str, key: str, kind: str, total: str):
         self.table_dir = table_dir.rstrip("/")
-        self.keys = list(keys)
-        self.values = list(values)
+        self.key, self.total = key, total
+        self.schema = f"{key} {kind}, {total} BIGINT"
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.select(*self.keys, *self.values).write.mode("overwrite").parquet(f"{self.table_dir}/batch_id={batch_id}")
+        """Add the rows of a micro-batch, each one to the count of its key."""
+        counts = batch.groupBy(self.key).agg(F.count(F.lit(1)).alias(self.total))
+        counts.write.mode("overwrite").parquet(f"{self.table_dir}/batch_id={batch_id}")
 
-    def _latest_snapshot(self, spark: SparkSession, schema: str) -> tuple[DataFrame | None, int]:
+    def _latest_snapshot(self, spark: SparkSession) -> tuple[DataFrame | None, int]:
         root = f"{self.table_dir}/{self.SNAPSHOTS}"
         try:
-            snapshots = spark.read.schema(f"{schema}, upto BIGINT").parquet(root)
+            snapshots = spark.read.schema(f"{self.schema}, upto BIGINT").parquet(root)
             upto = snapshots.select("upto").agg(F.max("upto")).first()[0]
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
@@ -112,30 +131,29 @@ class UpsertLog:
             return None, -1
         return snapshots.where(F.col("upto") == F.lit(upto)).drop("upto"), int(upto)
 
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The current table: the latest row of every key."""
-        base, upto = self._latest_snapshot(spark, schema)
-        log = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(self.table_dir)
-        rows = log.where(F.col("batch_id") > F.lit(upto))
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current count of every key."""
+        base, upto = self._latest_snapshot(spark)
+        log = spark.read.schema(f"{self.schema}, batch_id BIGINT").parquet(self.table_dir)
+        rows = log.where(F.col("batch_id") > F.lit(upto)).select(self.key, self.total)
         if base is not None:
-            rows = base.withColumn("batch_id", F.lit(upto).cast("bigint")).unionByName(rows)
-        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*self.values), F.col("batch_id")).alias("_v"))
-        return latest.select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in self.values])
+            rows = base.unionByName(rows)
+        return rows.groupBy(self.key).agg(F.sum(self.total).alias(self.total))
 
-    def compact(self, spark: SparkSession, schema: str) -> int:
+    def compact(self, spark: SparkSession) -> int:
         """Write the current table as a snapshot up to the newest micro-batch; returns that batch id.
 
         Run it between micro-batches (for example from the job that reads the
         table); a snapshot that already exists for the same batch is rewritten
         with the same rows.
         """
-        log = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(self.table_dir)
+        log = spark.read.schema(f"{self.schema}, batch_id BIGINT").parquet(self.table_dir)
         newest = log.select("batch_id").agg(F.max("batch_id")).first()[0]
         if newest is None:
             return -1
         # The snapshot is computed once into the checkpoint folder, so writing it
         # never reads from the folder it replaces.
         checkpoint_ready(spark)
-        current = self.read(spark, schema).checkpoint(eager=True)
+        current = self.read(spark).checkpoint(eager=True)
         current.write.mode("overwrite").parquet(f"{self.table_dir}/{self.SNAPSHOTS}/upto={newest}")
         return int(newest)

@@ -10,7 +10,7 @@ import pytest
 
 from tallyworks.sources.access_logs import LANDED_SCHEMA
 from tallyworks.streaming import counts, landing
-from tallyworks.streaming.sources import access_line_stream, run_to_end
+from tallyworks.streaming.sources import CountLog, access_line_stream, log_file_stream, run_to_end
 
 T0 = dt.datetime(2024, 3, 1, 22, 30)
 
@@ -71,19 +71,25 @@ def test_landing_every_line_once(spark, tmp_path):
 
 
 def test_landing_rolls_files(spark, tmp_path):
-    import os
-
-    rows = [("20240301", "a.log", i, T0, f"line {i}") for i in range(1, 26)]
+    sizes = [5, 90, 300, 5, 5, 40, 99, 100, 101, *[7] * 30]
+    rows = [("20240301", "a.log", i, T0, "é" * (n // 2) + "x" * (n % 2)) for i, n in enumerate(sizes)]
     incoming = str(tmp_path / "in")
     spark.createDataFrame(rows, LANDED_SCHEMA).coalesce(1).write.parquet(f"{incoming}/batch-0")
     out = str(tmp_path / "out")
     run_to_end(
-        landing.land_access_lines(access_line_stream(spark, incoming), out, str(tmp_path / "cp"), max_lines_per_file=10)
+        landing.land_access_lines(
+            access_line_stream(spark, incoming),
+            out,
+            str(tmp_path / "cp"),
+            max_lines_per_file=10,
+            max_bytes_per_file=100,
+            state_partitions=1,
+        )
     )
-    folder = tmp_path / "out" / "dt=20240301" / "hr=22"
-    files = [f for f in os.listdir(folder) if f.endswith(".txt")]
-    sizes = sorted(len((folder / f).read_text().splitlines()) for f in files)
-    assert sum(sizes) == 25 and max(sizes) <= 10
+    files = [f.read_bytes() for f in (tmp_path / "out" / "dt=20240301" / "hr=22").rglob("*.txt")]
+    assert sorted(len(line) for f in files for line in f.splitlines()) == sorted(sizes)
+    assert all(len(f) <= 100 and f.count(b"\n") <= 10 or f.count(b"\n") == 1 for f in files)
+    assert len(files) <= 14
 
 
 def test_uri_counts_equal_batch_count(spark, tmp_path):
@@ -113,30 +119,33 @@ def test_restart_without_new_files_adds_nothing(spark, tmp_path, restarts):
     assert sorted(map(tuple, counts.read_uri_counts(spark, table).collect())) == before
 
 
-def test_raw_line_stream_reads_rotated_files_once(spark, tmp_path):
-    from tallyworks.streaming.sources import raw_line_stream
+def test_landing_from_log_files_delivered_again(spark, tmp_path):
+    logs, out, cp = tmp_path / "logs", str(tmp_path / "out"), str(tmp_path / "cp")
 
-    logs = tmp_path / "logs"
-    logs.mkdir()
-    (logs / "a.log").write_text("l1\nl2\n")
-    (logs / "b.log.tmp").write_text("open\n")
-    out = str(tmp_path / "out")
-
-    def run():
-        q = (
-            raw_line_stream(spark, str(logs))
-            .writeStream.format("parquet")
-            .option("checkpointLocation", str(tmp_path / "cp"))
-            .trigger(availableNow=True)
-            .start(out)
-        )
-        run_to_end(q)
+    def deliver(folder, name, text):
+        (logs / folder).mkdir(parents=True, exist_ok=True)
+        (logs / folder / name).write_text(text)
 
+    run = lambda: run_to_end(landing.land_access_lines(log_file_stream(spark, str(logs)), out, cp))
+    deliver("one", "2023-05-17-09.1.log", "l1\n\nl1\n")
+    deliver("one", "2023-05-17-10.1.log.tmp", "open\n")
     run()
-    (logs / "c.log").write_text("l3\n")
+    deliver("two", "2023-05-17-09.1.log", "l1\n\nl1\n")
+    deliver("two", "2023-05-17-10.1.log", "l1\rx\nend")
     run()
-    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
-    assert got == [("a.log", "l1"), ("a.log", "l2"), ("c.log", "l3")]
+    run()
+    found = sorted(map(tuple, landing.read_landed(spark, out).collect()))
+    assert found == [("20230517", "09", ""), ("20230517", "09", "l1"), ("20230517", "09", "l1"), ("20230517", "10", "end"), ("20230517", "10", "l1\rx")]
+
+
+def test_a_copy_delivered_after_weeks_lands_once(spark, tmp_path):
+    incoming, out, cp = (str(tmp_path / name) for name in ("in", "out", "cp"))
+    old = ("20240301", "a.log", 1, T0, "old")
+    later = [("20240401", "b.log", i, T0 + dt.timedelta(days=31 + i), f"new {i}") for i in range(3)]
+    for i, rows in enumerate([[old], later[:1], later[1:], [old, later[2]], [old]]):
+        spark.createDataFrame(rows, LANDED_SCHEMA).write.parquet(f"{incoming}/batch-{i}")
+        run_to_end(landing.land_access_lines(access_line_stream(spark, incoming), out, cp))
+    assert sorted(r["line"] for r in landing.read_landed(spark, out).collect()) == ["new 0", "new 1", "new 2", "old"]
 
 
 def test_landing_keeps_carriage_returns_inside_lines(spark, tmp_path):
@@ -177,20 +186,19 @@ def test_streams_over_whole_table_equal_batch_statement(spark, odd, tmp_path, st
     assert_same_rows(result, odd, getattr(Q, sql))
 
 
-def test_compacted_upsert_log_reads_the_same(spark, tmp_path):
-    from tallyworks.streaming.sources import UpsertLog
-
-    log = UpsertLog(str(tmp_path / "t"), ["k"], ["v"])
-    schema = "k STRING, v BIGINT"
-    log.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
-    log.write_batch(spark.createDataFrame([("a", 2)], schema), 1)
-    before = sorted(map(tuple, log.read(spark, schema).collect()))
-    assert log.compact(spark, schema) == 1
-    assert sorted(map(tuple, log.read(spark, schema).collect())) == before == [("a", 2), ("b", 1)]
-    log.write_batch(spark.createDataFrame([("b", 5), ("c", 1)], schema), 2)
-    assert sorted(map(tuple, log.read(spark, schema).collect())) == [("a", 2), ("b", 5), ("c", 1)]
-    plan = log.read(spark, schema)._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan
+def test_compacted_count_log_reads_the_same(spark, tmp_path):
+    log = CountLog(str(tmp_path / "t"), "k", "STRING", "n")
+    rows = lambda text: spark.createDataFrame([(k,) for k in text], "k string")
+    read = lambda: sorted(map(tuple, log.read(spark).collect()))
+    log.write_batch(rows("aab"), 0)
+    log.write_batch(rows("a"), 1)
+    log.write_batch(rows("a"), 1)  # run again after a failure
+    assert read() == [("a", 3), ("b", 1)]
+    assert log.compact(spark) == 1
+    assert read() == [("a", 3), ("b", 1)]
+    log.write_batch(rows("bc"), 2)
+    assert read() == [("a", 3), ("b", 2), ("c", 1)]
+    assert "PartitionFilters" in log.read(spark)._jdf.queryExecution().executedPlan().toString()
 
 
 def test_reports_run_on_landed_output(spark, odd, tmp_path):
@@ -235,10 +243,7 @@ def test_compacting_a_landed_day_keeps_every_line(spark, tmp_path):
 
 
 def test_compacting_an_empty_log_does_nothing(spark, tmp_path):
-    from tallyworks.streaming.sources import UpsertLog
-
-    log = UpsertLog(str(tmp_path / "t"), ["k"], ["v"])
-    schema = "k STRING, v BIGINT"
-    log.write_batch(spark.createDataFrame([], schema), 0)
-    assert log.compact(spark, schema) in (-1, 0)
-    assert log.read(spark, schema).count() == 0
+    log = CountLog(str(tmp_path / "t"), "k", "STRING", "n")
+    log.write_batch(spark.createDataFrame([], "k string"), 0)
+    assert log.compact(spark) in (-1, 0)
+    assert log.read(spark).count() == 0
