@@ -7,7 +7,7 @@ DataFrames of a whole Arrow batch, never one row at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -159,3 +159,19 @@ def merge_by_key(
     partial = df.mapInPandas(read, schema).withColumn(slot, F.spark_partition_id() % fan_in)
     partial = partial.repartition(*keys, slot).drop(slot).sortWithinPartitions(*keys).mapInPandas(merge_sorted, schema)
     return partial.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(merge_sorted, schema)
+
+
+def generate_rows(df: DataFrame, generator: Callable[..., Iterable[tuple]], schema: str, columns: Sequence[str]) -> DataFrame:
+    """Turn each row into any number of rows with a caller's generator, run as a table function.
+
+    ``generator`` gets the values of ``columns`` and yields tuples of ``schema``. Each of
+    them is returned with all columns of the row it came from.
+    """
+    ship_code_by_value()
+
+    class Rows:
+        def eval(self, *values):
+            yield from generator(*values)
+
+    table = F.udtf(Rows, returnType=schema, useArrow=True)
+    return df.lateralJoin(table(*[F.col(column).outer() for column in columns]))
