@@ -3,8 +3,9 @@
 Of every 9 consecutive five-word hashes of a text the least is kept. A passage of
 13 words holds 9 such hashes, so two texts that share the passage keep the same
 one of them, whatever stands around it. Documents and items are joined on the
-kept hashes, and each hit is extended along both texts to find which windows of
-13 words they really share. Everything runs as DataFrame functions.
+kept hashes. Each hit is then extended to whole windows of 13 words: those of the
+document are looked up among the benchmark's by hashes of all their words.
+Everything runs as DataFrame functions, on rows that hold no more than one text.
 """
 
 from __future__ import annotations
@@ -73,53 +74,40 @@ def longest_word(words: Column) -> Column:
     return F.xxhash64(F.array(F.array_max(sized)["word"]))
 
 
-def shared_windows(docs: DataFrame, kept: DataFrame, items: DataFrame, gram: int) -> DataFrame:
+def windows_of(words: Column, length: Column) -> Column:
+    """Every run of ``length`` words: its ``place``, ``length``, and 96 bits that stand for the words."""
+    places = F.filter(F.sequence(F.lit(0), F.size(words)), lambda place: place + length <= F.size(words))
+
+    def window(place: Column) -> Column:
+        return bound(
+            F.slice(words, place + 1, length),
+            lambda some: F.struct(
+                place.alias("place"), length.alias("length"), F.xxhash64(some).alias("window"), F.hash(some).alias("window_check")
+            ),
+        )
+
+    return F.transform(places, window)
+
+
+def shared_windows(docs: DataFrame, kept: DataFrame, items: DataFrame) -> DataFrame:
     """Places where documents and items share whole windows: ``key``, ``check``, ``item_id``, ``place``, ``length``.
 
     ``kept`` has the distinct fingerprints ``prints`` of every document. ``items``
     has ``item_id``, ``words``, its fingerprints ``prints`` and ``length``, the
     words in a window of that item. Several texts may share an ``item_id``, also null.
     """
-    prints = items.select(F.explode("prints").alias("print")).distinct()
+    prints = items.select(F.explode("prints").alias("print"), "length").distinct()
     hits = kept.select("key", "check", F.explode("prints").alias("print")).join(prints, "print")
-    hits = hits.groupBy("key", "check").agg(F.collect_set("print").alias("found"))
+    hits = hits.groupBy("key", "check").agg(F.collect_set("length").alias("lengths"))
     texts = docs.select(*named_key(), "text").join(hits, ["key", "check"]).dropDuplicates(["key", "check"])
-    texts = texts.select("key", "check", "found", words_of(F.col("text")).alias("words"))
-    # Only places whose hash the benchmark has are taken out of the arrays.
-    numbered = F.transform(
-        gram_hashes(F.col("words"), gram), lambda value, at: F.struct(at.alias("doc_at"), value.alias("print"))
-    )
-    at_hits = F.filter(numbered, lambda place: F.array_contains("found", place["print"]))
-    found = texts.select("key", "check", F.col("words").alias("doc_words"), F.inline(at_hits))
-    item_places = items.select(
-        "item_id",
-        F.xxhash64("words").alias("item_text"),
-        "words",
-        "length",
-        "prints",
-        F.posexplode(gram_hashes(F.col("words"), gram)).alias("item_at", "print"),
-    ).where(F.array_contains("prints", F.col("print"))).drop("prints")
-    lines = found.join(item_places, "print")
-    lines = lines.withColumn("shift", F.col("doc_at") - F.col("item_at"))
-    lines = lines.dropDuplicates(["key", "check", "item_id", "item_text", "shift"])
-    # Lay the item along the document at that shift and compare word by word.
-    doc_from, item_from = F.greatest("shift", F.lit(0)), F.greatest(-F.col("shift"), F.lit(0))
-    both = F.least(F.size("doc_words") - doc_from, F.size("words") - item_from)
-    equal = F.zip_with(
-        F.slice("doc_words", doc_from + 1, both), F.slice("words", item_from + 1, both), lambda a, b: a == b
-    )
-    starts = bound(
-        equal,
-        lambda equal: F.filter(
-            F.sequence(F.lit(0), F.size(equal) - F.col("length")),
-            lambda i: F.forall(F.slice(equal, i + 1, F.col("length")), lambda same: same),
-        ),
-    )
-    return (
-        lines.where(both >= F.col("length"))
-        .select("key", "check", "item_id", "length", doc_from.alias("doc_from"), F.explode(starts).alias("at"))
-        .select("key", "check", "item_id", "length", (F.col("doc_from") + F.col("at")).alias("place"))
+    every = bound(
+        words_of(F.col("text")),
+        lambda words: F.flatten(F.transform("lengths", lambda length: windows_of(words, length))),
     )
+    # From here on a window is a few numbers, so what a document takes grows with its words only.
+    windows = texts.select("key", "check", F.inline(every))
+    wanted = items.select("item_id", F.inline(windows_of(F.col("words"), F.col("length")))).drop("place").distinct()
+    return windows.join(wanted, ["length", "window", "window_check"]).select("key", "check", "item_id", "length", "place")
 
 
 def compare_with_benchmark(docs: DataFrame, benchmark: DataFrame, share: float) -> DataFrame:
@@ -142,9 +130,7 @@ def compare_with_benchmark(docs: DataFrame, benchmark: DataFrame, share: float)
     scanned = keep(scanned.select("doc_id", "key", "check", "scan.n_words", "scan.prints"), "winnowed")
     # A shorter item has no full window to choose from, so its longest word is looked up instead.
     singles = docs.select(*named_key(), F.array_distinct(gram_hashes(words_of(F.col("text")), 1)).alias("prints"))
-    shared = shared_windows(docs, scanned, long_items, GRAM).unionByName(
-        shared_windows(docs, singles, short_items, 1)
-    )
+    shared = shared_windows(docs, scanned, long_items).unionByName(shared_windows(docs, singles, short_items))
     shared = keep(shared.distinct(), "shared-windows")
 
     keys = ["key", "check"]
@@ -170,6 +156,7 @@ def compare_with_benchmark(docs: DataFrame, benchmark: DataFrame, share: float)
         )
     )
 
+
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, share: float = 0.05) -> DataFrame:
     """What each document shares with the benchmark, one row per input row.
 
