@@ -117,8 +117,7 @@ TOO_LONG_FOR_PHONE = FEATURES.index("over 15 digits")
 
 def span_features(text: str, pieces: int) -> list[bool]:
     """What describes a candidate span of so many pieces as a whole, in the order of FEATURES."""
-    digits = digits_of(text) if len(text) <= 64 else "0" * 64
-    groups = re.split(r"[ -]", text) if len(text) <= 64 else [text]
+    digits, groups = digits_of(text), re.split(r"[ -]", text)
     four = text.count(".") == 3 and re.fullmatch(r"[0-9.]+", text) is not None and ".." not in text
     return [
         True,
@@ -126,7 +125,7 @@ def span_features(text: str, pieces: int) -> list[bool]:
         "(" in text and ")" in text,
         text.count("@") == 1,
         "@" in text and DOMAIN.fullmatch(text.partition("@")[2]) is not None,
-        any(c.isalpha() for c in text[:64]),
+        any(map(str.isalpha, text)),
         four,
         four and is_address(text.strip(".")),
         len(digits) >= 12 and passes_luhn(digits),
@@ -264,14 +263,21 @@ def regrouped(text: str, spans: set[Span], random: np.random.Generator) -> tuple
     return varied, moved
 
 
-def learn_spans(docs: DataFrame, sample: int = 1_000) -> SegmentField:
-    """Train the field on the runs of up to ``sample`` documents with an ``@`` or four digits, chosen by a hash of the id."""
-    chosen = docs.select("doc_id", "text").where(F.col("text").rlike("@|[0-9]{4}") & (F.length("text") < 100_000))
+def learn_spans(docs: DataFrame, sample: int = 1_000, longest_text: int = 100_000) -> SegmentField:
+    """Train the field on the runs of up to ``sample`` documents with an ``@`` or four digits, chosen by a hash of the id.
+
+    They are read on the driver, so texts of ``longest_text`` characters or more are not
+    used to learn from. Spans are later searched for in all texts, of any length.
+    """
+    chosen = docs.select("doc_id", "text").where(F.col("text").rlike("@|[0-9]{4}") & (F.length("text") < longest_text))
     return learn_from_texts((row["text"] for row in spread_sample(chosen, sample).select("text").toLocalIterator()), 4 * sample)
 
 
-def learn_from_texts(texts: Iterable[str], most: int) -> SegmentField:
-    """Train the field on up to ``most`` runs of the texts, and up to a quarter as many with numbers in other groups."""
+def learn_from_texts(texts: Iterable[str], most: int, longest_run: int = 2 * MOST_DIGITS) -> SegmentField:
+    """Train the field on up to ``most`` runs of the texts, and up to a quarter as many with numbers in other groups.
+
+    Runs of more than ``longest_run`` pieces, such as tables of numbers, are not learnt from.
+    """
     random = np.random.default_rng(5)
     written, varied = [], []
     for text in texts:
@@ -282,7 +288,7 @@ def learn_from_texts(texts: Iterable[str], most: int) -> SegmentField:
         ):
             if len(examples) >= bound:
                 continue
-            runs = [run for run in piece_runs(source) if len(run) <= 2 * MOST_DIGITS]
+            runs = [run for run in piece_runs(source) if len(run) <= longest_run]
             examples += [found for run in runs if (found := labelled_run(source, run, known))]
     field = SegmentField()
     field.learn(written[:most] + varied[: most // 4])
