@@ -16,13 +16,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.timefmt import day_to_date, run_time_text, utc_day_text
-from tallyworks.session import new_run_dir
-from tallyworks.sinks import RunTable, arrange_by_size, replace_partitions
+from tallyworks.session import new_run_dir, unique_name
+from tallyworks.sinks import RunTable
 from tallyworks.sources.tables import read_table
 
 DEFAULT_DAY = "20240306"
@@ -231,12 +230,6 @@ def interest_scores_daily_upsert(
 
 # Current order status ------------------------------------------------------------------
 
-# Hash buckets of the current-status table; choose so that one bucket holds
-# roughly one task's worth of rows (about 1 GB) at the table's size.
-STATUS_BUCKETS = 16
-STATUS_TABLE_SCHEMA = "ord_id BIGINT, ord_status INT, updated_at TIMESTAMP, bucket INT"
-
-
 def latest_status(records: DataFrame) -> DataFrame:
     """Newest non-NULL status per order; at equal times the larger status wins.
 
@@ -248,33 +241,35 @@ def latest_status(records: DataFrame) -> DataFrame:
     return best.select("ord_id", F.col("m.ord_status").alias("ord_status"), F.col("m.updated_at").alias("updated_at"))
 
 
-def merge_status_batch(spark: SparkSession, table_dir: str, batch: DataFrame, buckets: int = STATUS_BUCKETS) -> None:
+def _status_parts(table_dir: str) -> RunTable:
+    return RunTable(table_dir, "ord_id BIGINT, ord_status INT, updated_at TIMESTAMP", "part")
+
+
+def merge_status_batch(spark: SparkSession, table_dir: str, batch: DataFrame, most_parts: int = 16) -> None:
     """Upsert a batch of status records into the current-status table at ``table_dir``.
 
-    The table is partitioned by a hash bucket of ``ord_id``. Only the buckets the
-    batch touches are read, merged with the batch and replaced (atomically, at job
-    commit); the rest of the table is not rewritten.
+    The batch is stored as a part of its own, with one row per order, so it writes no more
+    than its own size. Reading takes each order's newest row over all parts. When there
+    are more than ``most_parts``, they are merged into one. Each step takes effect at once
+    or not at all, so a run that is lost at any point changes nothing.
     """
-    keyed = batch.select("ord_id", "ord_status", "updated_at").withColumn(
-        "bucket", F.pmod(F.xxhash64("ord_id"), F.lit(buckets)).cast("int")
-    )
-    try:
-        current = spark.read.schema(STATUS_TABLE_SCHEMA).parquet(table_dir)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        combined = keyed
-    else:
-        touched = [r[0] for r in keyed.select("bucket").distinct().collect()]
-        combined = current.where(F.col("bucket").isin(touched)).unionByName(keyed)
-    merged = latest_status(combined).withColumn("bucket", F.pmod(F.xxhash64("ord_id"), F.lit(buckets)).cast("int"))
-    replace_partitions(arrange_by_size(merged, F.col("bucket")), table_dir, ["bucket"])
+    table, part = _status_parts(table_dir), unique_name("part")
+    table.replace(latest_status(batch).withColumn("part", F.lit(part)), [part])
+    parts = [row["part"] for row in table.read(spark).select("part").distinct().collect()]
+    if len(parts) > most_parts:
+        merge_status_parts(spark, table_dir, parts)
+
+
+def merge_status_parts(spark: SparkSession, table_dir: str, parts: Sequence[str]) -> None:
+    """Replace ``parts`` of the current-status table by one with the newest row of each order."""
+    table, part = _status_parts(table_dir), unique_name("part")
+    merged = latest_status(table.read(spark).where(F.col("part").isin(list(parts))))
+    table.replace(merged.withColumn("part", F.lit(part)), [part, *parts])
 
 
 def read_status_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current-status table: ``ord_id``, ``ord_status``, ``updated_at``."""
-    table = spark.read.schema(STATUS_TABLE_SCHEMA).parquet(table_dir)
-    return table.select("ord_id", "ord_status", "updated_at")
+    return latest_status(_status_parts(table_dir).read(spark))
 
 
 def merge_order_status(
@@ -295,7 +290,7 @@ def merge_order_status(
         # A range of the stored column, which the scan can use to skip row groups.
         start, end = (F.timestamp_seconds(F.lit(n * seconds)) for n in (p, p + 1))
         merge_status_batch(spark, table_dir, details.where((F.col("updated_at") >= start) & (F.col("updated_at") < end)))
-    return read_status_table(spark, table_dir)
+    return read_status_table(spark, table_dir) if periods else latest_status(details)
 
 
 def status_changes(records: DataFrame) -> DataFrame:

@@ -112,6 +112,22 @@ def test_status_merge_replay_changes_nothing(spark, tmp_path):
     assert first == [(1, 2, t + dt.timedelta(hours=1)), (2, 2, t), (3, 4, t)]
 
 
+def test_status_parts_are_merged_without_change(spark, tmp_path):
+    table, t = str(tmp_path / "status"), dt.datetime(2024, 3, 1)
+    batch = lambda *rows: spark.createDataFrame(list(rows), "ord_id long, ord_status int, updated_at timestamp")
+    read = lambda: sorted(map(tuple, S.read_status_table(spark, table).collect()))
+    expected = {}
+    for i in range(7):
+        row = (i % 3, 1 + i % 4, t + dt.timedelta(hours=i % 5))
+        S.merge_status_batch(spark, table, batch(row), most_parts=2)
+        expected[row[0]] = max(expected.get(row[0], row), row, key=lambda r: (r[2], r[1]))
+        assert read() == sorted(expected.values())
+    parts = S._status_parts(table).read(spark).select("part").distinct().count()
+    assert parts <= 2
+    S.merge_status_batch(spark, table, batch())
+    assert read() == sorted(expected.values())
+
+
 def test_scores_read_only_the_day_folder_of_partitioned_views(spark, sf001, tmp_path):
     root = tmp_path / "lake"
     for name in ("free_orders", "order_details", "product_status"):
