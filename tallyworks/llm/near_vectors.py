@@ -25,6 +25,14 @@ from tallyworks.sources.tables import read_table
 BLOCK = 16  # components that are added at a time
 
 
+def unit_rows(vectors: np.ndarray) -> np.ndarray:
+    """Vectors of length 1 in the same directions. They are scaled first, so that no square is lost or too large."""
+    vectors = vectors.astype(np.float64)
+    # A power of two changes no digit of an entry.
+    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def principal_axes(vectors: DataFrame, sample: int = 10_000) -> dict[int, np.ndarray]:
     """For each vector length, an orthogonal matrix whose first columns hold most of the variation.
 
@@ -33,8 +41,7 @@ def principal_axes(vectors: DataFrame, sample: int = 10_000) -> dict[int, np.nda
     axes = {}
     for (size,) in vectors.select(F.size("embedding")).distinct().collect():
         rows = vectors.where(F.size("embedding") == size).select("embedding").limit(sample).toPandas()
-        unit = np.stack(rows["embedding"]).astype(np.float64)
-        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+        unit = unit_rows(np.stack(rows["embedding"]))
         axes[size] = np.linalg.eigh(unit.T @ unit)[1][:, ::-1]
     return axes
 
@@ -89,8 +96,7 @@ def compare_tiles(nodes: DataFrame, axes: dict[int, np.ndarray], threshold: floa
 
     def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            unit = [np.array(v.as_py(), dtype=np.float64) for v in batch.column("embedding")]
-            unit = [v / np.linalg.norm(v / np.abs(v).max()) / np.abs(v).max() for v in unit]
+            unit = [unit_rows(np.array([v.as_py()]))[0] for v in batch.column("embedding")]
             turned = [v @ axes[len(v)] for v in unit]
             cells = pa.array([int(v[0] // width) for v in turned], pa.int32())
             columns = [batch.column(c) for c in ("node", "label", "copies")]
@@ -98,7 +104,8 @@ def compare_tiles(nodes: DataFrame, axes: dict[int, np.ndarray], threshold: floa
                 [*columns, pa.array(turned, pa.list_(pa.float64())), cells], ["node", "label", "copies", "turned", "cell"]
             )
 
-    turned = map_batches(nodes, turn, "node long, label int, copies long, turned array<double>, cell int")
+    label = nodes.schema["label"].dataType.simpleString()
+    turned = map_batches(nodes, turn, f"node long, label {label}, copies long, turned array<double>, cell int")
     turned = keep(turned.withColumn("size", F.size("turned")), "turned-vectors")
     keys = ["label", "size", "cell"]
     counts = turned.groupBy(*keys).agg(F.ceil(F.count("*") / tile).alias("tiles"))

@@ -104,7 +104,8 @@ def find_secrets(docs: DataFrame, ledger: DataFrame, rules: list[Rule] = RULES)
     One row per input row: ``doc_id``; ``n_assign``, ``n_access`` and ``n_hex``, the
     spans of those base rules; ``base_sha256`` of their list; and ``spans``, those of
     all rules, as ``kind:start:end`` in order of start, then rule. What other
-    versions of the rules have found is left out.
+    versions of the rules have found is left out, and what two runs side by side
+    have both entered counts once.
     """
     names = F.array(*[F.lit(rule.name) for rule in rules])
     of_rules = F.transform(
@@ -114,7 +115,7 @@ def find_secrets(docs: DataFrame, ledger: DataFrame, rules: list[Rule] = RULES)
         ),
     )
     entries = ledger.select("blob", of_rules.alias("spans")).where(F.size("spans") > 0)
-    entries = entries.groupBy("blob").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    entries = entries.groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_list("spans"))).alias("spans"))
     blob = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("blob")
     found = docs.select("doc_id", blob).join(entries, "blob", "left")
     spans = F.array_sort(F.coalesce("spans", F.array().cast("array<struct<start:int,kind:int,end:int>>")))
@@ -132,7 +133,24 @@ def find_secrets(docs: DataFrame, ledger: DataFrame, rules: list[Rule] = RULES)
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
-def document_secrets(spark: SparkSession, root: str) -> DataFrame:
-    """Secrets in every document, to remove them before training and to have them revoked."""
+def update_ledger(docs: DataFrame, ledger_dir: str, rules: list[Rule] = RULES) -> DataFrame:
+    """Scan the texts of ``docs`` that the ledger in ``ledger_dir`` lacks, enter them, and return the whole ledger.
+
+    The folder is started if it is absent. New entries are added at once when all are
+    written, so a run that fails leaves the ledger as it was.
+    """
+    spark = docs.sparkSession
+    # An empty addition makes sure that there is a ledger to read.
+    spark.createDataFrame([], LEDGER_SCHEMA).write.mode("append").parquet(ledger_dir)
+    scan_unseen(docs, spark.read.schema(LEDGER_SCHEMA).parquet(ledger_dir), rules).write.mode("append").parquet(ledger_dir)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_dir)
+
+
+def document_secrets(spark: SparkSession, root: str, ledger_dir: str | None = None) -> DataFrame:
+    """Secrets in every document, to remove them before training and to have them revoked.
+
+    With ``ledger_dir``, only texts that no earlier run has entered there are scanned.
+    """
     docs = read_documents(spark, root)
-    return find_secrets(docs, keep(scan_unseen(docs), "secret-ledger"))
+    ledger = update_ledger(docs, ledger_dir) if ledger_dir else keep(scan_unseen(docs), "secret-ledger")
+    return find_secrets(docs, ledger)

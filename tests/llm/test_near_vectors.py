@@ -39,6 +39,12 @@ def test_groups_equal_all_pairs(spark, tile):
     assert group_near_vectors(table.limit(0)).count() == 0
 
 
+def test_text_labels_and_very_small_or_large_entries(spark):
+    rows = [(1, [1e-200, 2e-200], "a"), (2, [1e200, 2e200], "a"), (3, [1.0, 2.0], "b"), (4, [5e-324, 0.0], "b"), (5, [3.0, 0.0], "b")]
+    found = group_near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string"))
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found.collect()} == {1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (1, 4), 5: (1, 4)}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(60)]
     star = [(100, i) for i in range(101, 160)]
