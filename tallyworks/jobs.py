@@ -10,7 +10,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.plans import access_log, customers, databases, layouts, people, recommend, salaries, scoring, warehouse, words
+from tallyworks.plans import (
+    access_log,
+    completion,
+    customers,
+    databases,
+    json_files,
+    layouts,
+    people,
+    recommend,
+    salaries,
+    scoring,
+    visits,
+    warehouse,
+    words,
+)
 
 DEFAULT_JOB = "top_words"
 
@@ -75,12 +89,21 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         "product_funnel": scoring.product_funnel,
         "product_status_conflicts": scoring.product_status_conflicts,
         "recommend_free_products": recommend.recommend_free_products,
+        "recommendation_hit_rate": recommend.recommendation_hit_rate,
+        "also_viewed_products": recommend.also_viewed_products,
+        "order_completion_times": completion.order_completion_times,
         "orders_without_status": scoring.orders_without_status,
         "orphan_status_records": scoring.orphan_status_records,
         "orders_for_unlisted_products": scoring.orders_for_unlisted_products,
         "word_document_frequency": words.word_document_frequency,
         "broken_links": access_log.broken_links,
         "landed_file_sizes": access_log.landed_file_sizes,
+        "server_errors_by_path": access_log.server_errors_by_path,
+        "log_rankings_from_files": access_log.log_rankings_from_files,
+        "client_visits": visits.client_visits,
+        "request_bursts": visits.request_bursts,
+        "cart_items_from_requests": visits.cart_items_from_requests,
+        "json_files_field_report": json_files.json_files_field_report,
         "word_relevance": words.word_relevance,
         "viewers_without_orders": customers.viewers_without_orders,
         "customer_retention": customers.customer_retention,
