@@ -255,7 +255,8 @@ def merge_status_batch(spark: SparkSession, table_dir: str, batch: DataFrame, mo
     """
     table, part = _status_parts(table_dir), unique_name("part")
     table.replace(latest_status(batch).withColumn("part", F.lit(part)), [part])
-    parts = [row["part"] for row in table.read(spark).select("part").distinct().collect()]
+    # A part is written once, and named a second time by the run that merges it into another.
+    parts = [row["part"] for row in table.runs(spark).groupBy("part").count().where("count = 1").collect()]
     if len(parts) > most_parts:
         merge_status_parts(spark, table_dir, parts)
 

@@ -82,9 +82,12 @@ class RunTable:
         covered = df.sparkSession.createDataFrame([(p,) for p in partitions], f"{self.column} {self.kind}")
         covered.coalesce(1).write.parquet(f"{self.path}/runs/run={run}")
 
+    def runs(self, spark: SparkSession) -> DataFrame:
+        """Every partition that some finished ``run`` has replaced, one row for each time."""
+        return spark.read.schema(f"{self.column} {self.kind}, run string").parquet(f"{self.path}/runs")
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows of all partitions."""
-        runs = spark.read.schema(f"{self.column} {self.kind}, run string").parquet(f"{self.path}/runs")
-        newest = runs.groupBy(self.column).agg(F.max("run").alias("run"))
+        newest = self.runs(spark).groupBy(self.column).agg(F.max("run").alias("run"))
         rows = spark.read.schema(f"{self.schema}, run string, {self.column} {self.kind}").parquet(f"{self.path}/rows")
         return rows.join(newest, [self.column, "run"]).drop("run")
