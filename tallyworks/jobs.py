@@ -17,6 +17,7 @@ from tallyworks.plans import (
     databases,
     json_files,
     layouts,
+    pages,
     people,
     recommend,
     salaries,
@@ -100,6 +101,7 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         "landed_file_sizes": access_log.landed_file_sizes,
         "server_errors_by_path": access_log.server_errors_by_path,
         "log_rankings_from_files": access_log.log_rankings_from_files,
+        "page_importance": pages.page_importance,
         "client_visits": visits.client_visits,
         "request_bursts": visits.request_bursts,
         "cart_items_from_requests": visits.cart_items_from_requests,
@@ -107,6 +109,7 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         "word_relevance": words.word_relevance,
         "viewers_without_orders": customers.viewers_without_orders,
         "customer_retention": customers.customer_retention,
+        "views_leading_to_orders": customers.views_leading_to_orders,
         "status_changes_per_day": scoring.status_changes_per_day,
         "warehouse_lookup": warehouse.warehouse_lookup,
         "warehouse_row_count": warehouse.warehouse_row_count,

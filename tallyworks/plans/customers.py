@@ -1,8 +1,8 @@
-"""How customers come back: product pages viewed on several days, and returns by day of first view."""
+"""What customers do over time: pages viewed on several days, returns by day of first view, and views before an order."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.plans.scoring import PAIR, ordered_pairs_of
@@ -56,3 +56,49 @@ def customer_retention(spark: SparkSession, root: str) -> DataFrame:
         "customers",
         F.coalesce("returned", F.lit(0)).cast("bigint").alias("returned"),
     )
+
+
+def views_leading_to_orders(spark: SparkSession, root: str) -> DataFrame:
+    """For each order, how often the customer looked at the product before ordering it, and when first and last.
+
+    A view leads to the next order that the customer places for the product, at the same
+    moment or later; of several orders placed at once, to the one with the smallest
+    ``ord_id``. Views of one moment count once. An order without views has 0 and no times.
+
+    Every customer and product is searched day by day, so a pair with very many views is
+    spread over tasks. Views after a day's last order go on to the next day that has one.
+    """
+    orders = read_table(spark, root, "free_orders").select("ord_id", *PAIR, "ord_time")
+    views = read_table(spark, root, "detail_page_views")
+    moments = orders.select(*PAIR, F.col("ord_time").alias("at"), "ord_id", F.lit(False).alias("viewed")).unionByName(
+        views.select(*PAIR, F.col("view_time").alias("at"), F.lit(None).cast("bigint").alias("ord_id"), F.lit(True).alias("viewed"))
+    )
+    moments = moments.where("cust_id IS NOT NULL AND free_prd_id IS NOT NULL AND at IS NOT NULL")
+    moments = moments.groupBy(*PAIR, "at").agg(F.min("ord_id").alias("ord_id"), F.max("viewed").alias("viewed"))
+
+    order = F.when(F.col("ord_id").isNotNull(), F.struct("at", "ord_id"))
+    from_now_on = Window.partitionBy(*PAIR, "day").orderBy(F.desc("at"))
+    placed = moments.withColumn("day", utc_date(F.col("at"))).withColumn("next_order", F.min(order).over(from_now_on))
+    seen = F.when(F.col("viewed"), F.col("at"))
+    parts = placed.groupBy(*PAIR, "day", "next_order").agg(
+        F.count(seen).alias("views"), F.min(seen).alias("first_view"), F.max(seen).alias("last_view")
+    )
+    # A day has one row here, however many orders and views it holds.
+    rest = [F.max(F.when(F.col("next_order").isNull(), F.col(name))).alias(name) for name in ("views", "first_view", "last_view")]
+    days = parts.groupBy(*PAIR, "day").agg(F.min("next_order").alias("next_order"), *rest)
+    later_days = Window.partitionBy(*PAIR).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.withColumn("next_order", F.min("next_order").over(later_days))
+    led = parts.unionByName(carried).where("next_order IS NOT NULL").select("next_order.ord_id", "views", "first_view", "last_view")
+
+    all_orders = orders.select("ord_id", F.struct(*PAIR, "ord_time").alias("order"))
+    return (
+        all_orders.unionByName(led, allowMissingColumns=True)
+        .groupBy("ord_id")
+        .agg(
+            F.max("order").alias("order"),
+            F.coalesce(F.sum("views"), F.lit(0)).alias("views"),
+            F.min("first_view").alias("first_view"),
+            F.max("last_view").alias("last_view"),
+        )
+        .select("ord_id", "order.*", "views", "first_view", "last_view")
+    )

@@ -28,3 +28,16 @@ SELECT first_day, CAST(return_day - first_day AS INTEGER) AS days_later, return_
           WHERE f.first_day = grid.first_day AND s.day = grid.return_day) AS BIGINT) AS returned
 FROM grid
 """
+
+VIEWS_LEADING_TO_ORDERS = """
+WITH orders AS (SELECT DISTINCT ord_id, cust_id, free_prd_id, ord_time FROM free_orders),
+first_orders AS (SELECT cust_id, free_prd_id, ord_time, min(ord_id) AS ord_id FROM orders GROUP BY ALL),
+led AS (
+    SELECT o.ord_id, v.view_time
+    FROM (SELECT DISTINCT cust_id, free_prd_id, view_time FROM detail_page_views) v
+    ASOF JOIN first_orders o ON v.cust_id = o.cust_id AND v.free_prd_id = o.free_prd_id AND v.view_time <= o.ord_time
+)
+SELECT ord_id, cust_id, free_prd_id, ord_time, CAST(count(view_time) AS BIGINT) AS views,
+    min(view_time) AS first_view, max(view_time) AS last_view
+FROM orders LEFT JOIN led USING (ord_id) GROUP BY ALL
+"""
