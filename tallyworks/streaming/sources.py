@@ -31,13 +31,14 @@ def log_file_stream(spark: SparkSession, log_dir: str, max_files_per_trigger: in
     Each file is taken once, when it appears; files still open (``.log.tmp``) are left
     out. A file is read whole, which its size cap allows, so ``line_no`` is the true place
     of a line: a file that is delivered again elsewhere gives the same positions. The hour
-    of arrival comes from the file's name.
+    of arrival comes from the file's name. Files may be compressed since (``.log.gz``); this
+    does not change their lines' positions.
     """
-    reader = spark.readStream.option("pathGlobFilter", f"*{COMPLETED_SUFFIX}")
+    reader = spark.readStream.option("pathGlobFilter", f"*{COMPLETED_SUFFIX}{{,.gz}}")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.text(f"{log_dir.rstrip('/')}/*", wholetext=True)
-    name = F.col("_metadata.file_name")
+    name = F.regexp_replace("_metadata.file_name", r"\.gz$", "")
     hour = F.try_to_timestamp(F.concat(F.substring(name, 1, 13), F.lit(" +0000")), F.lit("yyyy-MM-dd-HH Z"))
     text = F.regexp_replace("value", r"\n\z", "")
     lines = files.select(name.alias("file_name"), hour.alias("arrived_at"), F.posexplode(F.split(text, "\n", -1)).alias("at", "line"))

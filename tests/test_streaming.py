@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import json
 from collections import Counter
 
@@ -138,6 +139,20 @@ def test_landing_from_log_files_delivered_again(spark, tmp_path):
     assert found == [("20230517", "09", ""), ("20230517", "09", "l1"), ("20230517", "09", "l1"), ("20230517", "10", "end"), ("20230517", "10", "l1\rx")]
 
 
+def test_landing_from_compressed_log_files(spark, tmp_path):
+    logs, out, cp = tmp_path / "logs", str(tmp_path / "out"), str(tmp_path / "cp")
+    run = lambda: run_to_end(landing.land_access_lines(log_file_stream(spark, str(logs)), out, cp))
+    (logs / "one").mkdir(parents=True)
+    (logs / "one" / "2023-05-17-09.1.log").write_text("l1\nl1\n")
+    run()
+    (logs / "one" / "2023-05-17-09.1.log.gz").write_bytes(gzip.compress(b"l1\nl1\n"))
+    (logs / "one" / "2023-05-17-10.1.log.gz").write_bytes(gzip.compress(b"l2\n\nl3"))
+    (logs / "one" / "2023-05-17-11.1.log.tmp.gz").write_bytes(gzip.compress(b"open\n"))
+    run()
+    found = sorted(map(tuple, landing.read_landed(spark, out).collect()))
+    assert found == [("20230517", "09", "l1"), ("20230517", "09", "l1"), ("20230517", "10", ""), ("20230517", "10", "l2"), ("20230517", "10", "l3")]
+
+
 def test_a_copy_delivered_after_weeks_lands_once(spark, tmp_path):
     incoming, out, cp = (str(tmp_path / name) for name in ("in", "out", "cp"))
     old = ("20240301", "a.log", 1, T0, "old")
