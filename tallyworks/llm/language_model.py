@@ -2,9 +2,10 @@
 
 The network predicts the most frequent words and "any other word"; which other
 word it is follows from the corpus counts. Every training document takes part in
-both. Each task trains its own copy of the network on its documents, all from the
-same start, and the copies are averaged, weighted by their words. A document's
-state is carried on to its end, so its probability is that of the whole text.
+both. The network learns in rounds, each on another share of the documents: every task
+trains its own copy on the documents it holds, all from the same start, and the copies
+are averaged, weighted by their words. A document's state is carried on to its end, so
+its probability is that of the whole text.
 """
 
 from __future__ import annotations
@@ -19,10 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm import recurrent
-from tallyworks.llm.tables import fold, keep, map_batches, read_documents, spread_sample
+from tallyworks.llm.tables import fold, keep, map_batches, read_documents
 
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
-PARAMETER, WORD_COUNT, WORDS = range(3)  # what a row of a task's results tells
+END_OF_TEXT = b""  # stands among the counted words for the ends of texts
+MOST_COUNTED = 200_000  # different words that a task holds before it hands on their counts
+RATES = (0.02, 0.005)  # of learning, one for each round
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -35,25 +38,29 @@ class LanguageModel:
 
     ``numbers`` gives frequent words their numbers, from 1 on; 0 is the end of a
     text. The network knows the first ones, ``counts`` covers all of them and, at
-    its end, the words without a number.
+    its end, the words without a number. ``words`` and ``distinct`` are the number of
+    all words and of different ones; ``corpus`` holds the count ``n`` of every ``word``.
     """
 
     numbers: dict[bytes, int]
     parameters: dict[str, np.ndarray]
     counts: np.ndarray
-    words: int = 0
+    words: int
+    distinct: int
+    corpus: DataFrame
 
-    @property
-    def unknown(self) -> int:
-        """The number of all other words: past the last, and never one that the network keeps for a frequent word."""
-        return max(recurrent.OTHER, len(self.numbers) + 1)
 
-    def number(self, text: str | None) -> tuple[np.ndarray, list[bytes]]:
-        """The numbers of a text's words and its end, and the words that have none (they get ``unknown``)."""
-        words, unknown = words_of(text), self.unknown
-        numbers = [self.numbers.get(word, unknown) for word in words]
-        rare = [word for word, number in zip(words, numbers, strict=True) if number == unknown]
-        return np.array([*numbers, recurrent.END], dtype=np.int32), rare
+def number_of_others(numbers: dict[bytes, int]) -> int:
+    """The number of all words without one: past the last, and never one that the network keeps for a frequent word."""
+    return max(recurrent.OTHER, len(numbers) + 1)
+
+
+def number_words(text: str | None, numbers: dict[bytes, int]) -> tuple[np.ndarray, list[bytes]]:
+    """The numbers of a text's words and its end, and the words that have none."""
+    words, other = words_of(text), number_of_others(numbers)
+    found = [numbers.get(word, other) for word in words]
+    rare = [word for word, number in zip(words, found, strict=True) if number == other]
+    return np.array([*found, recurrent.END], dtype=np.int32), rare
 
 
 def for_network(numbers: np.ndarray) -> np.ndarray:
@@ -61,84 +68,66 @@ def for_network(numbers: np.ndarray) -> np.ndarray:
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word occurs in the texts of a task."""
+    """How often words and ends occur in the texts of a task; a word may be in several rows."""
     counts = Counter()
+
+    def counted() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
+
     for batch in batches:
         for text in batch.column("text"):
             counts.update(words_of(text.as_py()))
-    yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
-
+            counts[END_OF_TEXT] += 1
+            if len(counts) > MOST_COUNTED:
+                yield counted()
+                counts.clear()
+    yield counted()
+
+
+def first_model(docs: DataFrame, frequent: int) -> LanguageModel:
+    """Count all words of ``docs``, number the ``frequent`` ones, and let a new network predict them as often as they occur."""
+    corpus = keep(map_batches(docs.select("text"), count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
+    totals = corpus.agg(F.sum("n"), F.count("*"), F.sum(F.when(F.col("word") == F.lit(END_OF_TEXT), F.col("n")))).first()
+    words, distinct, ends = (value or 0 for value in totals)
+    ranked = corpus.where(F.col("word") != F.lit(END_OF_TEXT)).orderBy(F.desc("n"), "word").limit(frequent).toArrow()
+    numbers = {word: i + 1 for i, word in enumerate(ranked.column("word").to_pylist())}
+    counts = np.zeros(number_of_others(numbers) + 1)
+    counts[: len(numbers) + 1] = [ends, *ranked.column("n").to_pylist()]
+    counts[-1] = words - counts.sum()
+    parameters = recurrent.new_parameters()
+    if words:
+        recurrent.lean_on_counts(parameters, np.append(counts[: recurrent.OTHER], counts[recurrent.OTHER :].sum()))
+    return LanguageModel(numbers, parameters, counts, words, distinct, corpus)
 
-def first_model(docs: DataFrame, sample: int, frequent: int, window: int = 32_768) -> LanguageModel:
-    """Word numbers by frequency and a first network, both from up to ``sample`` documents.
 
-    The network starts from at most ``sample`` windows of up to ``window`` words, cut from
-    anywhere in these texts. They are what the driver gets, as numbers, however long texts are.
-    """
-    texts = keep(spread_sample(docs, sample).select("doc_id", "text"), "first-texts")
-    counts = map_batches(texts, count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    ranked = counts.orderBy(F.desc("n"), "word").limit(frequent).select("word").toArrow()
-    model = LanguageModel({word: i + 1 for i, word in enumerate(ranked.column("word").to_pylist())}, {}, np.zeros(0))
-    model.counts = np.zeros(model.unknown + 1)
+def train_round(docs: DataFrame, numbers: dict[bytes, int], start: dict[str, np.ndarray], rate: float) -> dict[str, np.ndarray]:
+    """Train a copy of the network in every task, and average the copies."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trainer, words = recurrent.Trainer(start, rate), 0
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                numbers = for_network(model.number(text.as_py())[0])
-                places = range(0, len(numbers), window)
-                columns = [[doc_id] * len(places), list(places), [numbers[at : at + window].tobytes() for at in places]]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()), strict=True)], ["doc_id", "at", "numbers"])
-
-    windows = map_batches(texts, cut, "doc_id long, at long, numbers binary")
-    chosen = windows.orderBy(F.xxhash64("doc_id", "at"), "doc_id", "at").limit(sample).select("numbers").toArrow()
-    numbered = [np.frombuffer(numbers, dtype=np.int16) for numbers in chosen.column("numbers").to_pylist()]
-    parameters = recurrent.new_parameters()
-    if numbered:
-        recurrent.lean_on_counts(parameters, np.bincount(np.concatenate(numbered), minlength=recurrent.OTHER + 1))
-    trainer = recurrent.Trainer(parameters, rate=0.01)
-    trainer.learn(numbered)
-    model.parameters = trainer.parameters
-    return model
+            texts = [for_network(number_words(text.as_py(), numbers)[0]) for text in batch.column("text")]
+            trainer.learn(texts)
+            words += sum(map(len, texts))
+        if words:
+            values = np.append(recurrent.pack(trainer.parameters).astype(np.float64), 1) * words
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values)), pa.int32()), pa.array(values)], ["place", "value"])
 
+    parts = map_batches(docs.select("text"), train, "place int, value double")
+    sums = parts.groupBy("place").agg(F.sum("value").alias("value")).toPandas().sort_values("place")["value"].to_numpy()
+    return recurrent.unpack(sums[:-1] / sums[-1]) if len(sums) else start
 
-def learn_model(docs: DataFrame, sample: int = 1_000, frequent: int = 65_536) -> LanguageModel:
-    """Train on every document in ``docs``.
 
-    A ``sample`` only decides which ``frequent`` words are counted inside the
-    tasks, and where training starts.
-    """
-    first = first_model(docs, sample, frequent)
+def learn_model(docs: DataFrame, frequent: int = 65_536) -> LanguageModel:
+    """Count the words of every document in ``docs``, and train on each document once.
 
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer = recurrent.Trainer(first.parameters, rate=0.002)
-        counts, texts = np.zeros(len(first.counts)), 0
-        for batch in batches:
-            numbered = [first.number(text.as_py())[0] for text in batch.column("text")]
-            if numbered:
-                counts += np.bincount(np.concatenate(numbered), minlength=len(counts))
-            trainer.learn([for_network(numbers) for numbers in numbered])
-            texts += len(numbered)
-        if texts:
-            words = counts.sum()
-            values = recurrent.pack(trainer.parameters).astype(np.float64) * words
-            seen = np.flatnonzero(counts)
-            kinds = np.repeat([PARAMETER, WORD_COUNT, WORDS], [len(values), len(seen), 1])
-            places = np.concatenate([np.arange(len(values)), seen, [0]])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(kinds, pa.int32()), pa.array(places, pa.int32()), pa.array(np.concatenate([values, counts[seen], [words]]))],
-                ["kind", "place", "value"],
-            )
-
-    parts = map_batches(docs.select("text"), train, "kind int, place int, value double")
-    found = parts.groupBy("kind", "place").agg(F.sum("value").alias("value")).toPandas()
-    if found.empty:
-        return first
-    by_kind = {kind: rows.sort_values("place") for kind, rows in found.groupby("kind")}
-    words = float(by_kind[WORDS]["value"].iloc[0])
-    counts = first.counts.copy()
-    counts[by_kind[WORD_COUNT]["place"]] = by_kind[WORD_COUNT]["value"]
-    parameters = recurrent.unpack(by_kind[PARAMETER]["value"].to_numpy() / words)
-    return LanguageModel(first.numbers, parameters, counts, int(words))
+    The ``frequent`` words are counted inside the tasks; others are looked up in the corpus.
+    """
+    model = first_model(docs, frequent)
+    share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(len(RATES)))
+    for i, rate in enumerate(RATES):
+        model.parameters = train_round(docs.where(share == i), model.numbers, model.parameters, rate)
+    return model
 
 
 SCORED = (
@@ -154,13 +143,14 @@ def read_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     weights[-1] = 0  # stands for all rare words
     seen = model.counts > 0
     seen[-1] = False
+    numbers_of, parameters = model.numbers, model.parameters
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbered = [model.number(text.as_py()) for text in batch.column("text")]
+            numbered = [number_words(text.as_py(), numbers_of) for text in batch.column("text")]
             numbers = [n for n, _ in numbered]
             other = [n >= recurrent.OTHER for n in numbers]
-            network = recurrent.log_probabilities(model.parameters, [for_network(n) for n in numbers]) / np.log(10)
+            network = recurrent.log_probabilities(parameters, [for_network(n) for n in numbers]) / np.log(10)
             columns = [
                 pa.array([len(n) for n in numbers], pa.int64()),
                 pa.array([int(o.sum()) for o in other], pa.int64()),
@@ -188,15 +178,14 @@ def score_documents(docs: DataFrame, held_out) -> DataFrame:
     model = learn_model(docs.where("training"))
     read = keep(read_texts(docs, model).withColumn("row", F.monotonically_increasing_id()), "read-texts")
 
-    rare = read.select("row", "training", F.explode("rare").alias("word")).select("row", "training", F.xxhash64("word").alias("word"))
-    counts = keep(rare.where("training").groupBy("word").agg(F.count("*").alias("n")), "rare-words")
+    rare = read.select("row", F.explode("rare").alias("word")).select("row", F.xxhash64("word").alias("word"))
+    counts = model.corpus.select(F.xxhash64("word").alias("word"), "n")
     sums = rare.join(counts, "word", "left").groupBy("row")
     sums = sums.agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("rare_sum"), F.count("n").alias("rare_known"))
 
     network_words = model.counts[: recurrent.OTHER]
-    distinct = int((model.counts[:-1] > 0).sum()) + counts.count()
-    all_mass = float(np.log10(model.words + 0.1 * (distinct + 1)))
-    outside = model.words - network_words.sum(), distinct - (network_words > 0).sum()
+    all_mass = float(np.log10(model.words + 0.1 * (model.distinct + 1)))
+    outside = model.words - network_words.sum(), model.distinct - (network_words > 0).sum()
     other_mass = float(np.log10(outside[0] + 0.1 * (outside[1] + 1)))
     rare_sum = F.coalesce("rare_sum", F.lit(0.0))
     return read.drop("rare").join(sums, "row", "left").select(
