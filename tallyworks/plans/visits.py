@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.timefmt import parse_access_time
@@ -17,6 +17,9 @@ from tallyworks.sources.tables import read_table
 
 HOUR = 3_600
 
+# Stretches of time in which bursts are searched apart. Longer ones copy fewer requests, shorter ones part a busy client's more finely.
+WINDOWS_IN_STRETCH = 4
+
 
 def timed_requests(spark: SparkSession, root: str) -> DataFrame:
     """``client``, ``second`` (since 1970) and ``request_uri`` of every good line that has all three."""
@@ -61,17 +64,23 @@ def join_close(spans: DataFrame, keys: list[str], pause: int) -> DataFrame:
     return joined.drop("number")
 
 
+def stretches(second: Column, width: int) -> Column:
+    """The stretches of time that need to see a request: its own and, within ``width`` seconds of its start, the one before."""
+    length = WINDOWS_IN_STRETCH * width
+    return F.array_distinct(F.array(F.floor(second / length), F.floor((second - width) / length)))
+
+
 def request_bursts(spark: SparkSession, root: str, window_minutes: int = 10) -> DataFrame:
     """Each client's densest burst: the most requests that any ``window_minutes`` hold, and when they first do.
 
     One row per client: ``requests`` (all of them), ``peak`` and ``peak_start``. A request
-    exactly one window after the first is outside. Time is cut into stretches of one window,
-    each of which also sees the next, so a busy client is searched by many tasks.
+    exactly one window after the first is outside. Time is cut into stretches of a few windows,
+    each of which also sees the first window of the next, so a busy client is searched by many tasks.
     """
     width = window_minutes * 60
     seconds = timed_requests(spark, root).groupBy("client", "second").agg(F.count(F.lit(1)).alias("requests"))
-    stretch = F.floor(F.col("second") / width)
-    placed = seconds.withColumn("own", stretch).withColumn("stretch", F.explode(F.array(stretch, stretch - 1)))
+    seen_by = stretches(F.col("second"), width)
+    placed = seconds.withColumn("own", F.get(seen_by, F.lit(0))).withColumn("stretch", F.explode(seen_by))
     ahead = Window.partitionBy("client", "stretch").orderBy("second").rangeBetween(0, width - 1)
     counted = placed.withColumn("held", F.sum("requests").over(ahead)).where("own = stretch")
     best = F.max(F.struct("held", (-F.col("second")).alias("earliest"))).alias("best")

@@ -8,6 +8,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyworks.functions.tokens import split_tokens
 from tallyworks.operators.user_functions import generate_rows
@@ -75,6 +76,26 @@ def test_bursts_equal_counting_from_every_request(spark, busy):
     assert {r["client"]: tuple(r)[1:] for r in visits.request_bursts(spark, root).collect()} == expected
 
 
+def test_few_requests_are_searched_twice(spark):
+    length = visits.WINDOWS_IN_STRETCH * 600
+    found = spark.range(-length, 2 * length).select("id", visits.stretches(F.col("id"), 600).alias("seen")).collect()
+    assert all(r["seen"] == ([r["id"] // length, r["id"] // length - 1] if r["id"] % length < 600 else [r["id"] // length]) for r in found)
+
+
+def test_bursts_across_stretches(spark, tmp_path):
+    length = visits.WINDOWS_IN_STRETCH * 600
+    near = [-length - 1, -length, -600, -599, -1, 0, 1, 598, 599, 600, length - 600, length - 1, length, length + 598, length + 599]
+    for name, seconds in {"some": near, "twice": near * 2}.items():
+        (root := tmp_path / name).mkdir()
+        epoch = dt.datetime(1970, 1, 1)
+        time = lambda second: f"{epoch + dt.timedelta(seconds=second):%d/%b/%Y:%H:%M:%S +0000}"
+        store_lines(spark, root, [{"remote_addr": "", "time_local": time(s), "request_uri": ""} for s in seconds])
+        held = {s: sum(s <= t < s + 600 for t in seconds) for s in seconds}
+        start = min(s for s in held if held[s] == max(held.values()))
+        expected = ("", len(seconds), max(held.values()), epoch + dt.timedelta(seconds=start))
+        assert [tuple(r) for r in visits.request_bursts(spark, str(root)).collect()] == [expected]
+
+
 def test_cart_items():
     items = lambda body: list(visits.cart_items(body))
     assert items('{"cart":[{"sku":7,"qty":2},{"sku":7,"qty":1},{"qty":-3,"sku":0,"x":[]}]}') == [(7, 2), (7, 1), (0, -3)]
