@@ -26,8 +26,13 @@ def wrap_object(line: Column) -> Column:
 
 def is_wrapped_object(line: Column, entries: Column) -> Column:
     """Whether ``line`` is one complete JSON object, given the entries read from :func:`wrap_object`."""
-    bare = F.btrim(line, F.lit(" \t\r\n"))
-    one = (F.size(entries) == 2) & F.get(entries, 0).isNotNull() & bare.startswith("{") & bare.endswith("}")
+
+    def in_braces(text: Column) -> Column:
+        return text.startswith("{") & text.endswith("}")
+
+    # Trimming goes through the whole line, so only lines that don't have their braces at the ends are trimmed.
+    braces = in_braces(line) | in_braces(F.btrim(line, F.lit(" \t\r\n")))
+    one = (F.size(entries) == 2) & F.get(entries, 0).isNotNull() & braces
     return F.coalesce(one, F.lit(False))
 
 

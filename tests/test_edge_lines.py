@@ -45,6 +45,15 @@ def test_only_one_complete_object_is_good(spark):
     assert persons == OBJECTS
 
 
+def test_blanks_around_an_object_are_no_part_of_it(spark, capsys):
+    good = ['{"request_uri":"/"}', ' \t{"request_uri":"/"}\r\n', '{"request_uri":"/"} ', '\r{"request_uri":"/"}']
+    bad = ["{", "}", "{}}", '\u00a0{"request_uri":"/"}', '{"request_uri":"/"}\f', '[{"request_uri":"/"}]', None]
+    parsed = parse_lines(spark.createDataFrame([(line,) for line in good + bad], "line string"), ["request_uri"])
+    assert [r["reason"] for r in parsed.collect()] == [None] * len(good) + ["not_json"] * len(bad)
+    parsed.explain()
+    assert "StartsWith(line#" in capsys.readouterr().out  # the line as it is comes before the trimmed one
+
+
 def test_status_is_a_number_or_digits(spark):
     values = {"404": 404, '"404"': 404, "-7": -7, '"-7"': None, "404.0": None, "4e2": None, "[404]": None, "true": None, '"+404"': None, '"404\\n"': None, '"404 "': None, "null": None}
     lines = spark.createDataFrame([(f'{{"request_uri":"/a","status":{v}}}',) for v in values], "line string")
